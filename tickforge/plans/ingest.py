@@ -61,3 +61,85 @@ def tick_publish(spark: SparkSession, base: str) -> DataFrame:
 
 def trade_ingest(spark: SparkSession, base: str) -> DataFrame:
     return ingest.ingest_trades(tables.trade_frames(spark, base), tables.symbol_watch(spark, base))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating
+# what each query returns; the tests compare the Spark results with it.
+
+DECODED_TICKS_CTE = """
+src AS (
+  SELECT "partition", "offset", "timestamp" AS log_ts,
+         CASE WHEN json_valid(try(decode(value))) THEN try(decode(value)) END AS j
+  FROM tick_log
+),
+decoded AS (
+  SELECT "partition", "offset",
+    CASE WHEN json_type(j, '$.symbol') = 'VARCHAR' THEN json_extract_string(j, '$.symbol') END AS symbol,
+    CASE WHEN json_type(j, '$.price') IN ('DOUBLE', 'UBIGINT', 'BIGINT')
+         THEN CAST(json_extract_string(j, '$.price') AS DOUBLE) END AS price,
+    CASE WHEN json_type(j, '$.volume') IN ('DOUBLE', 'UBIGINT', 'BIGINT')
+         THEN CAST(json_extract_string(j, '$.volume') AS DOUBLE) END AS volume,
+    CASE WHEN json_type(j, '$.timestamp') IN ('UBIGINT', 'BIGINT')
+         THEN CAST(json_extract_string(j, '$.timestamp') AS BIGINT) END AS "timestamp",
+    log_ts
+  FROM src
+),
+decoded_t AS (
+  SELECT *, epoch_ms("timestamp") AS event_time FROM decoded
+)"""
+
+VALID_TICKS_CTE = DECODED_TICKS_CTE + """,
+valid AS (
+  SELECT "partition", "offset", symbol, price,
+         CASE WHEN isfinite(volume) THEN volume END AS volume, "timestamp", event_time, log_ts
+  FROM decoded_t
+  WHERE symbol IS NOT NULL AND isfinite(price)
+)"""
+
+TICK_DECODE_SQL = f"""WITH {DECODED_TICKS_CTE}
+SELECT "partition", "offset", symbol, price, volume, "timestamp", event_time, log_ts FROM decoded_t"""
+
+TICK_EVENT_TIME_SQL = f"""WITH {DECODED_TICKS_CTE}
+SELECT "partition", "offset", "timestamp", event_time FROM decoded_t"""
+
+TICK_VALID_SQL = f"""WITH {VALID_TICKS_CTE}
+SELECT * FROM valid"""
+
+TICK_LOOKBACK_SQL = f"""WITH {VALID_TICKS_CTE}
+SELECT "partition", "offset", symbol, price, volume, event_time, log_ts FROM valid
+WHERE event_time >= TIMESTAMP '2026-03-31 00:00:00' - INTERVAL 120 MINUTE"""
+
+TIME_BUCKET_SQL = f"""WITH {VALID_TICKS_CTE}
+SELECT "partition", "offset", symbol, event_time,
+       epoch_ms(("timestamp" // 3600000) * 3600000) AS bucket_start,
+       epoch_ms(("timestamp" // 3600000) * 3600000 + 3600000) AS bucket_end
+FROM valid WHERE "timestamp" IS NOT NULL"""
+
+WATCHLIST_FILTER_SQL = f"""WITH {VALID_TICKS_CTE}
+SELECT "partition", "offset", symbol, price, volume, event_time FROM valid
+WHERE lower(symbol) IN (SELECT lower(symbol) FROM symbol_watch)"""
+
+TRADE_NORMALIZE_SQL = r"""WITH f AS (
+  SELECT received_at, CASE WHEN json_valid(message) THEN json_extract(message, '$.data') END AS d
+  FROM trade_frames
+),
+nums AS (
+  SELECT received_at, d,
+    CASE WHEN json_type(d, '$.p') IN ('DOUBLE', 'UBIGINT', 'BIGINT') THEN CAST(json_extract_string(d, '$.p') AS DOUBLE)
+         WHEN json_type(d, '$.p') = 'VARCHAR'
+          AND regexp_full_match(regexp_replace(json_extract_string(d, '$.p'), '^\s+|\s+$', '', 'g'),
+              '[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:nan|inf|infinity))')
+         THEN CAST(regexp_replace(json_extract_string(d, '$.p'), '^\s+|\s+$', '', 'g') AS DOUBLE) END AS price,
+    CASE WHEN json_type(d, '$.q') IN ('DOUBLE', 'UBIGINT', 'BIGINT') THEN CAST(json_extract_string(d, '$.q') AS DOUBLE)
+         WHEN json_type(d, '$.q') = 'VARCHAR'
+          AND regexp_full_match(regexp_replace(json_extract_string(d, '$.q'), '^\s+|\s+$', '', 'g'),
+              '[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:nan|inf|infinity))')
+         THEN CAST(regexp_replace(json_extract_string(d, '$.q'), '^\s+|\s+$', '', 'g') AS DOUBLE) END AS volume
+  FROM f
+  WHERE json_type(d) = 'OBJECT' AND CAST(d AS VARCHAR) <> '{}'
+)
+SELECT received_at,
+       CASE WHEN json_type(d, '$.s') = 'VARCHAR' THEN json_extract_string(d, '$.s') END AS symbol,
+       price, volume,
+       CASE WHEN json_type(d, '$.E') IN ('UBIGINT', 'BIGINT') THEN CAST(json_extract_string(d, '$.E') AS BIGINT) END AS "timestamp"
+FROM nums WHERE price IS NOT NULL AND volume IS NOT NULL"""
