@@ -69,6 +69,21 @@ def compare(result, sql: str, tables_dir: str, key: list[str], rounded: dict[str
         return problems
     if len(actual) != len(expected):
         problems.append(f"row count {len(actual)} != {len(expected)}")
+    if not key:
+        from collections import Counter
+
+        a_sorted, e_sorted = sorted(actual, key=repr), sorted(expected, key=repr)
+        if len(a_sorted) == len(e_sorted) and all(
+            close(x, y, rel, abs_) for a, e in zip(a_sorted, e_sorted) for x, y in zip(a, e)
+        ):
+            return problems
+        missing = Counter(expected) - Counter(actual)
+        extra = Counter(actual) - Counter(expected)
+        if missing:
+            problems.append(f"{sum(missing.values())} rows missing, e.g. {list(missing)[:max_report]}")
+        if extra:
+            problems.append(f"{sum(extra.values())} extra rows, e.g. {list(extra)[:max_report]}")
+        return problems
     idx = [cols.index(k) for k in key]
     a_rows = {tuple(r[i] for i in idx): r for r in actual}
     e_rows = {tuple(r[i] for i in idx): r for r in expected}

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickforge.operators import alerts
-from tickforge.plans.ingest import decoded
+from tickforge.plans.ingest import DECODED_TICKS_CTE, decoded
 from tickforge.sources import tables
 
 
@@ -33,3 +33,24 @@ def alerts_volume_up(spark: SparkSession, base: str) -> DataFrame:
 
 def alert_messages(spark: SparkSession, base: str) -> DataFrame:
     return alerts.alert_messages(alerts_match(spark, base))
+
+
+# Reference SQL (DuckDB) for the alert queries.
+
+RULES_SCAN_SQL = "SELECT id, user_id, symbol, alert_type, \"condition\", target_value, is_active, created_at FROM alert_rules"
+
+ALERTS_MATCH_SQL = f"""WITH {DECODED_TICKS_CTE}
+SELECT d."partition", d."offset", r.id AS rule_id, d.symbol, d.price, d.volume, d."timestamp",
+  r.user_id, r.alert_type, r."condition", r.target_value, r.is_active, r.created_at
+FROM decoded d JOIN alert_rules r ON d.symbol = r.symbol
+WHERE coalesce(r.is_active, true) AND (
+     (r.alert_type = 'PRICE' AND r."condition" = 'UP' AND NOT isnan(d.price) AND d.price >= r.target_value)
+  OR (r.alert_type = 'PRICE' AND r."condition" = 'DOWN' AND NOT isnan(d.price) AND d.price <= r.target_value)
+  OR (r.alert_type = 'VOLUME' AND r."condition" = 'UP' AND NOT isnan(d.volume) AND d.volume >= r.target_value))"""
+
+ALERTS_PRICE_UP_SQL = f"""SELECT "partition", "offset", rule_id, symbol, price, target_value FROM ({ALERTS_MATCH_SQL})
+WHERE alert_type = 'PRICE' AND "condition" = 'UP'"""
+ALERTS_PRICE_DOWN_SQL = f"""SELECT "partition", "offset", rule_id, symbol, price, target_value FROM ({ALERTS_MATCH_SQL})
+WHERE alert_type = 'PRICE' AND "condition" = 'DOWN'"""
+ALERTS_VOLUME_UP_SQL = f"""SELECT "partition", "offset", rule_id, symbol, volume, target_value FROM ({ALERTS_MATCH_SQL})
+WHERE alert_type = 'VOLUME' AND "condition" = 'UP'"""

@@ -76,7 +76,7 @@ def top_symbols(spark: SparkSession, base: str, n: int = defaults.TOP_SYMBOLS) -
 # so that halves round away from zero on the decimal value, as in Spark.
 
 
-def _bars_cte(width_ms: int) -> str:
+def _bars_cte(width_ms: int, tick_filter: str = "TRUE") -> str:
     return VALID_TICKS_CTE + f""",
 bars AS (
   SELECT symbol, ("timestamp" // {width_ms}) * {width_ms} AS b,
@@ -84,7 +84,7 @@ bars AS (
     arg_max(price, ("timestamp", "partition", "offset")) AS "close",
     max(price) AS high, min(price) AS low, sum(volume) AS volume, count(*) AS trade_count,
     avg(price) AS avg_price, sum(price * volume) AS pv, stddev_samp(price) AS sd
-  FROM valid WHERE "timestamp" IS NOT NULL GROUP BY 1, 2
+  FROM valid WHERE "timestamp" IS NOT NULL AND {tick_filter} GROUP BY 1, 2
 )"""
 
 
@@ -92,8 +92,8 @@ def _round(expr: str, scale: int) -> str:
     return f"CAST(round(CAST({expr} AS DECIMAL(38, 12)), {scale}) AS DOUBLE)"
 
 
-def _candles_sql(width_ms: int, label: str) -> str:
-    return f"""WITH {_bars_cte(width_ms)}
+def candles_sql(width_ms: int, label: str, tick_filter: str = "TRUE") -> str:
+    return f"""WITH {_bars_cte(width_ms, tick_filter)}
 SELECT symbol, '{label}' AS "interval", epoch_ms(b) AS open_time, epoch_ms(b + {width_ms}) AS close_time,
   "open", high, low, "close", volume, trade_count, avg_price,
   {_round('(high - low) / nullif(low, 0) * 100', 4)} AS high_low_pct,
@@ -110,12 +110,12 @@ SELECT symbol, '{label}' AS window_label, epoch_ms(b) AS window_start, epoch_ms(
 FROM bars"""
 
 
-OHLCV_1H_SQL = _candles_sql(3_600_000, "1h")
-OHLCV_4H_SQL = _candles_sql(14_400_000, "4h")
+OHLCV_1H_SQL = candles_sql(3_600_000, "1h")
+OHLCV_4H_SQL = candles_sql(14_400_000, "4h")
 MARKET_STATS_1H_SQL = _stats_sql(3_600_000, "1h")
 MARKET_STATS_4H_SQL = _stats_sql(14_400_000, "4h")
-BARS_MULTI_INTERVAL_SQL = f"{OHLCV_1H_SQL}\nUNION ALL\n{OHLCV_4H_SQL}"
-STATS_MULTI_INTERVAL_SQL = f"{MARKET_STATS_1H_SQL}\nUNION ALL\n{MARKET_STATS_4H_SQL}"
+BARS_MULTI_INTERVAL_SQL = f"SELECT * FROM ({OHLCV_1H_SQL})\nUNION ALL\nSELECT * FROM ({OHLCV_4H_SQL})"
+STATS_MULTI_INTERVAL_SQL = f"SELECT * FROM ({MARKET_STATS_1H_SQL})\nUNION ALL\nSELECT * FROM ({MARKET_STATS_4H_SQL})"
 CANDLE_CHANGES_SQL = f"""SELECT symbol, "interval", open_time, high_low_pct, close_change_pct FROM ({OHLCV_1H_SQL})"""
 VWAP_SQL = f"""SELECT symbol, window_start AS bucket_start, vwap FROM ({MARKET_STATS_1H_SQL})"""
 VOLATILITY_SQL = f"""SELECT symbol, window_start AS bucket_start, volatility FROM ({MARKET_STATS_1H_SQL})"""

@@ -19,6 +19,9 @@ from tickforge import defaults
 from tickforge.functions.columns import MS_PER_DAY, MS_PER_MINUTE, ms_to_ts, to_epoch_ms
 from tickforge.operators import alerts, bars, ingest, storage
 from tickforge.plans.ingest import decoded, valid
+from tickforge.plans import alerts as alerts_plans
+from tickforge.plans import bars as bars_plans
+from tickforge.plans import storage as storage_plans
 from tickforge.plans.storage import write_lake
 from tickforge.sources import tables
 from tickforge.sources.sinks import ServingTable, read_lake_dataset, write_lake_dataset
@@ -192,3 +195,24 @@ def run_counts(spark: SparkSession, base: str) -> DataFrame:
         F.col("candles_1h").alias("stats_1h"), F.col("candles_4h").alias("stats_4h"),
         "profiles", "alerts_matched",
     )
+
+
+# Reference SQL (DuckDB) for the batch jobs, with the default as_of and lookback:
+# the refresh cutoff is 2026-03-30 20:00 UTC (22:00 floored to 4 hours).
+
+BATCH_BACKFILL_SQL = storage_plans.KEYED_UPSERT_SQL
+
+_SINCE_CUTOFF = '"timestamp" >= 1774900800000'
+BATCH_INCREMENTAL_SQL = storage_plans.upsert_sql(
+    f"SELECT * FROM ({bars_plans.candles_sql(3_600_000, '1h', _SINCE_CUTOFF)})\nUNION ALL\n"
+    f"SELECT * FROM ({bars_plans.candles_sql(14_400_000, '4h', _SINCE_CUTOFF)})"
+)
+
+RUN_COUNTS_SQL = f"""SELECT
+  (WITH {bars_plans.VALID_TICKS_CTE} SELECT count(*) FROM valid) AS valid_ticks,
+  (SELECT count(*) FROM ({bars_plans.OHLCV_1H_SQL})) AS candles_1h,
+  (SELECT count(*) FROM ({bars_plans.OHLCV_4H_SQL})) AS candles_4h,
+  (SELECT count(*) FROM ({bars_plans.OHLCV_1H_SQL})) AS stats_1h,
+  (SELECT count(*) FROM ({bars_plans.OHLCV_4H_SQL})) AS stats_4h,
+  (SELECT count(*) FROM ({bars_plans.SYMBOL_PROFILES_SQL})) AS profiles,
+  (SELECT count(*) FROM ({alerts_plans.ALERTS_MATCH_SQL})) AS alerts_matched"""

@@ -9,7 +9,7 @@ from tickforge import defaults
 from tickforge.functions.columns import to_epoch_ms
 from tickforge.operators import forecast
 from tickforge.operators.series import price_history
-from tickforge.plans.ingest import decoded, valid
+from tickforge.plans.ingest import VALID_TICKS_CTE, decoded, valid
 from tickforge.plans.series import market_points_of
 from tickforge.functions.columns import is_finite, ms_to_ts, position_key
 
@@ -63,3 +63,36 @@ def forecast_points(spark: SparkSession, base: str) -> DataFrame:
 def forecast_series(spark: SparkSession, base: str, as_of=defaults.AS_OF, lookback_ms=defaults.SERIES_LOOKBACK_MS, predictor=forecast.last_value) -> DataFrame:
     history = price_history(market_points_of(valid(spark, base)), to_epoch_ms(as_of), lookback_ms, defaults.SERIES_STEP_MS, None, predictor)
     return history.select("symbol", "bucket_time", "real_price", "predicted_price")
+
+
+# Reference SQL (DuckDB) for the forecast queries.
+
+def _round(expr: str, scale: int) -> str:
+    return f"CAST(round(CAST({expr} AS DECIMAL(38, 12)), {scale}) AS DOUBLE)"
+
+
+_SCORED_CTE = VALID_TICKS_CTE + """,
+scored AS (
+  SELECT *, price * (1.0::DOUBLE + volume / 10000.0::DOUBLE) AS p FROM valid
+)"""
+
+FORECAST_TICKS_SQL = f"""WITH {_SCORED_CTE}
+SELECT "partition", "offset", symbol, price, volume, event_time,
+  CASE WHEN volume IS NULL THEN price ELSE {_round('p', 4)} END AS predicted_price,
+  CASE WHEN volume IS NULL THEN 'UNKNOWN' WHEN p > price * 1.0001::DOUBLE THEN 'STRONG UP'
+       WHEN p > price THEN 'UP' ELSE 'DOWN' END AS trend,
+  CASE WHEN volume IS NULL THEN 0.0 ELSE least(0.99::DOUBLE, 0.5::DOUBLE + volume * 0.00001::DOUBLE) END AS confidence_score
+FROM scored"""
+
+FORECAST_FALLBACK_SQL = f"""WITH {VALID_TICKS_CTE}
+SELECT "partition", "offset", symbol, price, volume, price AS predicted_price, 'UNKNOWN' AS trend, 0.0 AS confidence_score
+FROM decoded_t WHERE symbol IS NOT NULL AND price IS NULL
+UNION ALL
+SELECT "partition", "offset", symbol, price, volume, price, 'UNKNOWN', 0.0 FROM valid WHERE volume IS NULL"""
+
+FORECAST_POINTS_SQL = f"""WITH f AS ({FORECAST_TICKS_SQL})
+SELECT 'ml_predictions' AS measurement, symbol, trend AS trend_direction, event_time,
+  arg_max(price, ("partition", "offset")) AS current_price,
+  arg_max(predicted_price, ("partition", "offset")) AS predicted_price,
+  arg_max(confidence_score, ("partition", "offset")) AS confidence
+FROM f WHERE event_time IS NOT NULL GROUP BY symbol, trend, event_time"""

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickforge.plans.ingest import DECODED_TICKS_CTE
 from tickforge.sources.log import stream_file_log
 from tickforge.sources.tables import RuleLoader, table_path
 from tickforge.streaming import streams
@@ -61,3 +62,9 @@ def stream_latest_price(spark: SparkSession, base: str) -> DataFrame:
     run = new_run_dir(spark, "latest")
     _run(streams.start_latest_price(_log(spark, base), f"{run}/updates", f"{run}/checkpoint", streams.CATCH_UP_TRIGGER))
     return streams.read_latest_prices(spark, f"{run}/updates")
+
+
+# Reference SQL (DuckDB): the tick feed after the whole log has streamed.
+
+STREAM_TICKS_SQL = f"""WITH {DECODED_TICKS_CTE}
+SELECT "partition", "offset", symbol, price, volume, "timestamp" FROM decoded"""

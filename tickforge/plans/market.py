@@ -78,3 +78,21 @@ def detail(spark, base, symbol: str = DEFAULT_COIN, as_of=defaults.AS_OF, live_u
 
 def coin_detail(spark, base, symbol: str = DEFAULT_COIN, as_of=defaults.AS_OF, live_until=None, minutes: int = defaults.CHART_RANGE_MINUTES) -> DataFrame:
     return detail(spark, base, symbol, as_of, live_until, minutes).points
+
+
+# Reference SQL (DuckDB) for the board queries, with the default window,
+# an empty search text and the default order (current_price, descending).
+
+MARKET_SUMMARY_SQL = f"""SELECT symbol AS id, replace(symbol, 'USDT', '') AS name, lower(symbol) AS symbol,
+  CAST(round(CAST(sparkline[-1] AS DECIMAL(38, 12)), 2) AS DOUBLE) AS current_price,
+  CASE WHEN sparkline[1] > 0 THEN (sparkline[-1] - sparkline[1]) / sparkline[1] * 100 ELSE 0.0 END AS price_change_pct,
+  sparkline
+FROM ({series_plans.SPARKLINE_SQL})"""
+MARKET_OVERVIEW_SQL = MARKET_SUMMARY_SQL
+MARKET_BREADTH_SQL = f"""SELECT count(*) AS symbols, count(*) FILTER (WHERE price_change_pct > 0) AS gainers,
+  count(*) FILTER (WHERE price_change_pct < 0) AS losers, coalesce(avg(price_change_pct), 0.0) AS mean_change
+FROM ({MARKET_SUMMARY_SQL})"""
+MARKET_SEARCH_SQL = f"SELECT id, name, symbol, current_price, price_change_pct FROM ({MARKET_SUMMARY_SQL})"
+MARKET_SORTED_SQL = f"""SELECT row_number() OVER (ORDER BY current_price DESC, id COLLATE "C") AS position,
+  id, name, current_price, price_change_pct FROM ({MARKET_SUMMARY_SQL})"""
+MARKET_PAGE_SQL = f"SELECT * FROM ({MARKET_SORTED_SQL}) WHERE position BETWEEN 1 AND 10"

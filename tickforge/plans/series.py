@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickforge import defaults
 from tickforge.functions.columns import to_epoch_ms
 from tickforge.operators import series
-from tickforge.plans.ingest import valid
+from tickforge.plans.ingest import VALID_TICKS_CTE, valid
 
 
 def market_points_of(ticks: DataFrame) -> DataFrame:
@@ -82,3 +82,66 @@ def series_merge(spark, base, as_of=defaults.AS_OF, live_until=None, symbol=None
         points = points.where(F.col("symbol") == F.upper(F.lit(symbol)))
     live = series.live_updates(points, as_of_ms, until_ms, defaults.POLL_MS, defaults.LATEST_LOOKBACK_MS)
     return series.series_merge(history, live, buffer)
+
+
+# Reference SQL (DuckDB) for the series queries, with the default as_of
+# (2026-03-31 00:00 UTC, epoch ms 1774915200000) and windows.
+
+_AS_OF_MS = 1_774_915_200_000
+
+POINTS_CTE = VALID_TICKS_CTE + """,
+points AS (
+  SELECT symbol, "timestamp" AS ms, event_time,
+    arg_max_null(price, ("partition", "offset")) AS price, arg_max_null(volume, ("partition", "offset")) AS volume
+  FROM valid WHERE "timestamp" IS NOT NULL GROUP BY symbol, "timestamp", event_time
+)"""
+
+
+def _window_cte(lookback_ms: int, step_ms: int = 60_000) -> str:
+    return POINTS_CTE + f""",
+win AS (
+  SELECT *, (ms // {step_ms}) * {step_ms} AS b, least((ms // {step_ms}) * {step_ms} + {step_ms}, {_AS_OF_MS}) AS label
+  FROM points WHERE ms >= {_AS_OF_MS - lookback_ms} AND ms < {_AS_OF_MS}
+)"""
+
+
+def _round(expr: str, scale: int) -> str:
+    return f"CAST(round(CAST({expr} AS DECIMAL(38, 12)), {scale}) AS DOUBLE)"
+
+
+POINTS_DEDUP_SQL = f"WITH {POINTS_CTE} SELECT symbol, event_time, price, volume FROM points"
+MARKET_POINTS_SQL = f"WITH {POINTS_CTE} SELECT 'market_data' AS measurement, symbol, event_time, price, volume FROM points"
+SERIES_SCAN_SQL = f"""WITH {_window_cte(7_200_000)}
+SELECT symbol, event_time, 'price' AS field, price AS value FROM win WHERE price IS NOT NULL"""
+ACTIVE_SYMBOLS_SQL = f"WITH {_window_cte(7_200_000)} SELECT DISTINCT symbol FROM win"
+DOWNSAMPLE_LAST_SQL = f"""WITH {_window_cte(7_200_000)}
+SELECT symbol, epoch_ms(label) AS time, arg_max(price, ms) AS price FROM win GROUP BY symbol, b, label"""
+PRICE_HISTORY_SQL = f"""WITH {_window_cte(7_200_000)}
+SELECT symbol, epoch_ms(label) AS bucket_time, strftime(epoch_ms(label), '%H:%M:%S') AS time,
+  {_round('avg(price)', 2)} AS real_price, {_round('avg(price)', 2)} AS predicted_price
+FROM win GROUP BY symbol, b, label"""
+SPARKLINE_SQL = f"""SELECT symbol, list(price ORDER BY time) AS sparkline FROM ({DOWNSAMPLE_LAST_SQL}) GROUP BY symbol"""
+LATEST_PRICE_SQL = f"""WITH {_window_cte(10_000)}
+SELECT symbol, epoch_ms(max(ms)) AS event_time, strftime(epoch_ms(max(ms)), '%H:%M:%S') AS time,
+  {_round('arg_max(price, ms)', 2)} AS real_price, {_round('arg_max(price, ms)', 2)} AS predicted_price
+FROM win GROUP BY symbol"""
+SERIES_INDEX_SQL = f"""SELECT symbol, bucket_time, real_price,
+  row_number() OVER (PARTITION BY symbol ORDER BY bucket_time) - 1 AS idx FROM ({PRICE_HISTORY_SQL})"""
+SERIES_TAIL_SQL = f"""SELECT symbol, bucket_time, real_price, idx FROM ({SERIES_INDEX_SQL})
+QUALIFY idx >= count(*) OVER (PARTITION BY symbol) - 2000"""
+SERIES_SCRUB_SQL = f"""SELECT symbol, bucket_time, idx, real_price,
+  max(CASE WHEN idx = 0 THEN real_price END) OVER (PARTITION BY symbol) AS price_at_i
+FROM ({SERIES_INDEX_SQL}) WHERE idx BETWEEN 0 AND 0"""
+RANGE_STATS_SQL = f"""WITH t AS (
+  SELECT * FROM ({SERIES_INDEX_SQL}) QUALIFY idx >= count(*) OVER (PARTITION BY symbol) - 1800
+)
+SELECT symbol, max(nullif(real_price, 0)) AS high, min(nullif(real_price, 0)) AS low,
+  arg_max(real_price, idx) AS current_price, count(*) AS point_count,
+  CASE WHEN count(*) < 2 THEN 0.0
+       ELSE (arg_max(real_price, idx) - arg_min(real_price, idx)) / nullif(arg_min(real_price, idx), 0) * 100 END AS change_pct
+FROM t GROUP BY symbol"""
+FORECAST_SERIES_SQL = f"SELECT symbol, bucket_time, real_price, predicted_price FROM ({PRICE_HISTORY_SQL})"
+STREAM_LATEST_PRICE_SQL = f"""WITH {POINTS_CTE}
+SELECT symbol, epoch_ms(max(ms)) AS event_time, strftime(epoch_ms(max(ms)), '%H:%M:%S') AS time,
+  {_round('arg_max(price, ms)', 2)} AS real_price, {_round('arg_max(price, ms)', 2)} AS predicted_price
+FROM points GROUP BY symbol"""

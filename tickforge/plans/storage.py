@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tickforge import defaults
 from tickforge.functions.columns import to_epoch_ms
 from tickforge.operators import bars, storage
+from tickforge.plans import bars as bars_plans
 from tickforge.plans.ingest import valid
 from tickforge.sources import tables
 from tickforge.sources.sinks import ServingTable, write_lake_dataset
@@ -94,3 +95,47 @@ def lake_write(spark: SparkSession, base: str, as_of=defaults.AS_OF) -> DataFram
     profiles = bars.symbol_profiles(ticks, tables.profile_store(spark, base), to_epoch_ms(as_of))
     lake = new_run_dir(spark, "lake")
     return write_lake(spark, lake, ticks, bars.candles_from(aggs), bars.stats_from(aggs), profiles)
+
+
+# Reference SQL (DuckDB) for the serving-table queries.
+
+TABLE_CONFORM_SQL = """SELECT id, symbol, "interval", open_time,
+  coalesce(created_at, TIMESTAMPTZ '2026-03-31 00:00:00+00') AS created_at, reason IS NULL AS valid, reason
+FROM (
+  SELECT *, CASE
+    WHEN symbol IS NULL OR "interval" IS NULL OR open_time IS NULL THEN 'null_key'
+    WHEN length(symbol) > 20 OR length("interval") > 5 THEN 'too_long'
+    WHEN count(*) OVER (PARTITION BY symbol, "interval", open_time) > 1 THEN 'duplicate_key' END AS reason
+  FROM candle_store)"""
+
+
+def upsert_sql(new_sql: str) -> str:
+    cols = 'symbol, "interval", open_time, close_time, "open", high, low, "close", volume, trade_count, avg_price'
+    return f"""WITH new AS ({new_sql}),
+stored AS (
+  SELECT * FROM candle_store
+  QUALIFY row_number() OVER (PARTITION BY symbol, "interval", open_time ORDER BY created_at DESC NULLS LAST, id DESC) = 1
+)
+SELECT {cols}, 'new' AS origin FROM new
+UNION ALL
+SELECT {cols}, 'stored' AS origin FROM stored s
+WHERE NOT EXISTS (SELECT 1 FROM new n WHERE n.symbol = s.symbol AND n."interval" = s."interval" AND n.open_time = s.open_time)"""
+
+
+KEYED_UPSERT_SQL = upsert_sql(bars_plans.BARS_MULTI_INTERVAL_SQL)
+SERVING_APPEND_SQL = f"""SELECT id, symbol, "interval", open_time, "open", high, low, "close", volume, trade_count, 'stored' AS origin
+FROM candle_store
+UNION ALL
+SELECT NULL::BIGINT, symbol, "interval", open_time, "open", high, low, "close", volume, trade_count, 'new'
+FROM ({bars_plans.BARS_MULTI_INTERVAL_SQL})"""
+PROFILE_UPSERT_SQL = f"""WITH new AS ({bars_plans.SYMBOL_PROFILES_SQL})
+SELECT symbol, last_price, volume_total, price_change_pct, updated_at, 'new' AS origin FROM new
+UNION ALL
+SELECT symbol, last_price, volume_total, price_change_pct, updated_at, 'stored' FROM profile_store
+WHERE symbol NOT IN (SELECT symbol FROM new)"""
+LAKE_WRITE_SQL = f"""SELECT 'raw/kafka_prices' AS dataset, (WITH {bars_plans.VALID_TICKS_CTE} SELECT count(*) FROM valid) AS rows
+UNION ALL SELECT 'processed/ohlcv_1h', (SELECT count(*) FROM ({bars_plans.OHLCV_1H_SQL}))
+UNION ALL SELECT 'processed/ohlcv_4h', (SELECT count(*) FROM ({bars_plans.OHLCV_4H_SQL}))
+UNION ALL SELECT 'processed/market_stats_1h', (SELECT count(*) FROM ({bars_plans.OHLCV_1H_SQL}))
+UNION ALL SELECT 'processed/market_stats_4h', (SELECT count(*) FROM ({bars_plans.OHLCV_4H_SQL}))
+UNION ALL SELECT 'processed/symbol_profiles', (SELECT count(*) FROM ({bars_plans.SYMBOL_PROFILES_SQL}))"""

@@ -26,15 +26,13 @@ def write_lake_dataset(df: DataFrame, path: str, time_col: str, sort_cols=("symb
     """
     obs = Observation(f"rows_{abs(hash(path))}")
     dated = df.withColumn(LAKE_PARTITION, utc_date(ts_to_ms(time_col)))
-    dated = dated.observe(obs, F.count(F.lit(1)).alias("rows"))
     # Range partitioning samples the keys, so one busy day or one hot symbol is
-    # split over several tasks, and each task writes few, sorted files.
-    writer = (
-        dated.repartitionByRange(LAKE_PARTITION, *sort_cols, time_col)
-        .sortWithinPartitions(LAKE_PARTITION, *sort_cols, time_col)
-        .write.mode("overwrite")
-        .partitionBy(LAKE_PARTITION)
+    # split over several tasks, and each task writes few, sorted files. The
+    # count is observed above the exchange, so the sampling job doesn't count.
+    ranged = dated.repartitionByRange(LAKE_PARTITION, *sort_cols, time_col).sortWithinPartitions(
+        LAKE_PARTITION, *sort_cols, time_col
     )
+    writer = ranged.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").partitionBy(LAKE_PARTITION)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
