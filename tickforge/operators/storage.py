@@ -32,23 +32,33 @@ def latest_stored(stored: DataFrame, key: Sequence[str], written: str = "created
     return stored.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
 
 
-def keyed_upsert(stored: DataFrame, new: DataFrame, key: Sequence[str], columns: Sequence[str], written: str | None = "created_at") -> DataFrame:
+def keyed_upsert(
+    stored: DataFrame, new: DataFrame, key: Sequence[str], columns: Sequence[str],
+    written: str | None = "created_at", written_at_ms: int | None = None,
+) -> DataFrame:
     """New rows replace stored rows with the same key; other stored rows stay.
 
     Stored rows are first reduced to one per key (latest ``written``, then
     greatest id). Result: ``columns`` + origin ('new' or 'stored'), one row
-    per key in either input. Upserting the same new rows again changes nothing.
+    per key in either input, plus the stored table's ``id`` and ``written``
+    columns so the next merge can still pick among repeats: stored rows keep
+    theirs, new rows get a NULL id and ``written_at_ms`` (NULL if not given).
+    Upserting the same new rows again changes nothing.
     """
     old = stored if written is None else latest_stored(stored, key, written)
-    both = new.select(*columns, F.lit("new").alias("origin"), F.lit(0).alias("_prio")).unionByName(
-        old.select(*columns, F.lit("stored").alias("origin"), F.lit(1).alias("_prio"))
+    kept = [c for c in ("id", written) if c is not None and c in stored.columns and c not in columns]
+    fresh = {"id": F.lit(None).cast("long")}
+    if written is not None:
+        fresh[written] = ms_to_ts(written_at_ms) if written_at_ms is not None else F.lit(None).cast("timestamp")
+    both = new.select(*columns, *[fresh[c].alias(c) for c in kept], F.lit("new").alias("origin"), F.lit(0).alias("_prio")).unionByName(
+        old.select(*columns, *kept, F.lit("stored").alias("origin"), F.lit(1).alias("_prio"))
     )
     w = Window.partitionBy(*key).orderBy("_prio")
     return both.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank", "_prio")
 
 
-def upsert_candles(stored: DataFrame, new: DataFrame) -> DataFrame:
-    return keyed_upsert(stored, new, CANDLE_KEY, CANDLE_SERVING_COLUMNS)
+def upsert_candles(stored: DataFrame, new: DataFrame, written_at_ms: int | None = None) -> DataFrame:
+    return keyed_upsert(stored, new, CANDLE_KEY, CANDLE_SERVING_COLUMNS, "created_at", written_at_ms)
 
 
 def upsert_profiles(stored: DataFrame, new: DataFrame) -> DataFrame:

@@ -64,6 +64,12 @@ class BatchResult:
     counts: dict
 
 
+def _stored(spark: SparkSession, table: ServingTable, schema: str) -> DataFrame:
+    """The table's current rows, or an empty table of the stored schema before its first write."""
+    current = table.read()
+    return current if current is not None else spark.createDataFrame([], schema)
+
+
 def _merge_stats(table: ServingTable, stats: DataFrame) -> DataFrame:
     stored = table.read()
     if stored is None:
@@ -85,11 +91,13 @@ def backfill(
     ticks = read_lake_dataset(spark, f"{lake}/raw/kafka_prices")
     aggs = bars.bar_aggregates(ticks, defaults.BAR_WIDTHS).checkpoint()
     totals = bars.symbol_totals(ticks).checkpoint()
-    profiles = bars.profiles_from_totals(totals, stores.profiles.read(), as_of_ms)
+    stored_profiles = _stored(spark, stores.profiles, tables.PROFILE_STORE_SCHEMA)
+    profiles = bars.profiles_from_totals(totals, stored_profiles, as_of_ms)
     candles, stats = bars.candles_from(aggs), bars.stats_from(aggs)
-    merged_candles = stores.candles.replace(storage.upsert_candles(stores.candles.read(), candles))
+    stored_candles = _stored(spark, stores.candles, tables.CANDLE_STORE_SCHEMA)
+    merged_candles = stores.candles.replace(storage.upsert_candles(stored_candles, candles, as_of_ms))
     merged_stats = _merge_stats(stores.stats, stats)
-    merged_profiles = stores.profiles.replace(storage.upsert_profiles(stores.profiles.read(), profiles))
+    merged_profiles = stores.profiles.replace(storage.upsert_profiles(stored_profiles, profiles))
     lake_rows = write_lake(spark, lake, None, candles, stats, profiles, raw_rows=raw_rows)
     report = bars.report_from_totals(totals)
     rows = _lake_counts(lake_rows)
@@ -135,13 +143,13 @@ def refresh(
     aggs = bars.bar_aggregates(ticks, defaults.BAR_WIDTHS).checkpoint()
     fresh = aggs.where(F.col("bucket_ms") >= F.lit(cutoff))
     candles, stats = bars.candles_from(fresh), bars.stats_from(fresh)
-    merged_candles = stores.candles.replace(storage.upsert_candles(stores.candles.read(), candles))
+    merged_candles = stores.candles.replace(storage.upsert_candles(_stored(spark, stores.candles, tables.CANDLE_STORE_SCHEMA), candles, as_of_ms))
     merged_stats = _merge_stats(stores.stats, stats)
 
     hourly = merged_candles.where(F.col("interval") == "1h")
     volumes = hourly.groupBy("symbol").agg(F.sum("volume").alias("volume_total"))
     totals = bars.symbol_totals(ticks.where(F.col("timestamp") >= F.lit(cutoff)))
-    stored_profiles = stores.profiles.read()
+    stored_profiles = _stored(spark, stores.profiles, tables.PROFILE_STORE_SCHEMA)
     latest = totals.where("timed_ticks > 0").select("symbol", "last_price")
     fresh_profiles = bars.profile_change(latest.join(volumes, "symbol", "left"), stored_profiles).select(
         "symbol", "last_price", "volume_total", "price_change_pct", ms_to_ts(as_of_ms).alias("updated_at")

@@ -21,18 +21,20 @@ from tickforge.sources.sinks import ServingTable, write_lake_dataset
 from tickforge.workdir import new_run_dir
 
 
-def keyed_upsert(spark: SparkSession, base: str) -> DataFrame:
+def keyed_upsert(spark: SparkSession, base: str, as_of=defaults.AS_OF) -> DataFrame:
     """Merge fresh 1h and 4h candles into the stored candle table and write it."""
     new = bars.candles_from(bars.bar_aggregates(valid(spark, base), defaults.BAR_WIDTHS))
     table = ServingTable(spark, new_run_dir(spark, "candles"), seed=tables.candle_store(spark, base))
-    return table.replace(storage.upsert_candles(table.read(), new))
+    merged = table.replace(storage.upsert_candles(table.read(), new, to_epoch_ms(as_of)))
+    return merged.select(*storage.CANDLE_SERVING_COLUMNS, "origin")
 
 
 def profile_upsert(spark: SparkSession, base: str, as_of=defaults.AS_OF) -> DataFrame:
     stored = tables.profile_store(spark, base)
     fresh = bars.symbol_profiles(valid(spark, base), stored, to_epoch_ms(as_of))
     table = ServingTable(spark, new_run_dir(spark, "profiles"), seed=stored)
-    return table.replace(storage.upsert_profiles(table.read(), fresh))
+    merged = table.replace(storage.upsert_profiles(table.read(), fresh))
+    return merged.select("symbol", "last_price", "volume_total", "price_change_pct", "updated_at", "origin")
 
 
 def serving_append(spark: SparkSession, base: str) -> DataFrame:
