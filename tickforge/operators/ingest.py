@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickforge.functions.columns import floor_ms, is_finite, ms_to_ts, MS_PER_MINUTE
-from tickforge.functions.json import is_number, is_string, json_object, kind, member, typed_member
+from tickforge.functions.json import json_object, kind, member, typed_member
 
 TICK_JSON_SCHEMA = "symbol string, price double, volume double, timestamp long"
 
@@ -120,24 +120,27 @@ def watchlist(ticks: DataFrame, watch: DataFrame) -> DataFrame:
 _DECIMAL_TEXT = r"^[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:nan|inf|infinity))$"
 
 
-def _strip(c: Column) -> Column:
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+def _member_facts(data: Column, name: str) -> list[Column]:
+    """JSON type, number value and white-space-stripped text of one member."""
+    value = member(data, name)
+    return [
+        kind(value).alias(f"{name}_kind"),
+        F.try_variant_get(value, "$", "double").alias(f"{name}_num"),
+        F.regexp_replace(F.try_variant_get(value, "$", "string"), r"^\s+|\s+$", "").alias(f"{name}_text"),
+    ]
 
 
-def _trade_number(value: Column) -> Column:
+def _trade_number(name: str) -> Column:
     """A JSON number, or a string holding a decimal number, as a double; else NULL."""
-    text = _strip(F.try_variant_get(value, "$", "string"))
+    k, num, text = F.col(f"{name}_kind"), F.col(f"{name}_num"), F.col(f"{name}_text")
     bare = F.lower(F.regexp_replace(text, r"^[+-]", ""))
-    negative = text.startswith("-")
     from_text = (
         F.when(bare == "nan", F.lit(float("nan")))
-        .when(bare.isin("inf", "infinity"), F.when(negative, F.lit(float("-inf"))).otherwise(F.lit(float("inf"))))
+        .when(bare.isin("inf", "infinity"), F.when(text.startswith("-"), F.lit(float("-inf"))).otherwise(F.lit(float("inf"))))
         .otherwise(text.try_cast("double"))
     )
-    return (
-        F.when(is_number(value), F.try_variant_get(value, "$", "double"))
-        .when(is_string(value) & text.rlike(_DECIMAL_TEXT), from_text)
-    )
+    is_num = k.isin("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE") | k.startswith("DECIMAL")
+    return F.when(is_num, num).when((k == "STRING") & text.rlike(_DECIMAL_TEXT), from_text)
 
 
 def normalize_trades(frames: DataFrame) -> DataFrame:
@@ -152,14 +155,20 @@ def normalize_trades(frames: DataFrame) -> DataFrame:
         "received_at", member(F.col("_doc"), "data").alias("_data")
     )
     data = F.col("_data")
-    with_numbers = staged.where(kind(data).startswith("OBJECT<") & (kind(data) != F.lit("OBJECT<>"))).select(
-        "received_at",
+    # Facts come out of a one-element inline(), so the filter below cannot be
+    # pushed under it and re-parse each frame once per predicate.
+    facts = F.struct(
+        kind(data).alias("data_kind"),
         typed_member(data, "s", "string").alias("symbol"),
-        _trade_number(member(data, "p")).alias("price"),
-        _trade_number(member(data, "q")).alias("volume"),
         typed_member(data, "E", "integer").alias("timestamp"),
+        *_member_facts(data, "p"),
+        *_member_facts(data, "q"),
+    )
+    exploded = staged.select("received_at", F.inline(F.array(facts)))
+    trades = exploded.where(F.col("data_kind").startswith("OBJECT<") & (F.col("data_kind") != "OBJECT<>")).select(
+        "received_at", "symbol", _trade_number("p").alias("price"), _trade_number("q").alias("volume"), "timestamp"
     )
-    return with_numbers.where(F.col("price").isNotNull() & F.col("volume").isNotNull())
+    return trades.where(F.col("price").isNotNull() & F.col("volume").isNotNull())
 
 
 def encode_ticks(ticks: DataFrame, *keep: str) -> DataFrame:

@@ -17,7 +17,7 @@ from tickforge.workdir import new_run_dir
 
 
 def _log(spark: SparkSession, base: str) -> DataFrame:
-    return stream_file_log(spark, base, glob="tick_log.parquet")
+    return stream_file_log(spark, base, glob="tick_log.parquet", spread_to=spark.sparkContext.defaultParallelism)
 
 
 def _run(query) -> None:

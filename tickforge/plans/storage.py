@@ -17,7 +17,7 @@ from tickforge.operators import bars, storage
 from tickforge.plans import bars as bars_plans
 from tickforge.plans.ingest import valid
 from tickforge.sources import tables
-from tickforge.sources.sinks import ServingTable, write_lake_dataset
+from tickforge.sources.sinks import ServingTable, read_lake_dataset, write_lake_dataset
 from tickforge.workdir import new_run_dir
 
 
@@ -82,21 +82,26 @@ def write_lake(
     rows = {"raw/kafka_prices": raw_rows}
     for label in ("1h", "4h"):
         rows[f"processed/ohlcv_{label}"] = write_lake_dataset(
-            candles.where(F.col("interval") == label), f"{lake}/processed/ohlcv_{label}", "open_time", dynamic=dynamic
+            candles.where(F.col("interval") == label), f"{lake}/processed/ohlcv_{label}", "open_time", dynamic=dynamic, cluster=True
         )
         rows[f"processed/market_stats_{label}"] = write_lake_dataset(
-            stats.where(F.col("window_label") == label), f"{lake}/processed/market_stats_{label}", "window_start", dynamic=dynamic
+            stats.where(F.col("window_label") == label), f"{lake}/processed/market_stats_{label}", "window_start",
+            dynamic=dynamic, cluster=True,
         )
-    rows["processed/symbol_profiles"] = write_lake_dataset(profiles, f"{lake}/processed/symbol_profiles", "updated_at", dynamic=dynamic)
+    rows["processed/symbol_profiles"] = write_lake_dataset(
+        profiles, f"{lake}/processed/symbol_profiles", "updated_at", dynamic=dynamic, cluster=True
+    )
     return spark.createDataFrame([(name, rows[name]) for name in LAKE_DATASETS], "dataset string, rows long")
 
 
 def lake_write(spark: SparkSession, base: str, as_of=defaults.AS_OF) -> DataFrame:
-    ticks = valid(spark, base)
-    aggs = bars.bar_aggregates(ticks, defaults.BAR_WIDTHS)
-    profiles = bars.symbol_profiles(ticks, tables.profile_store(spark, base), to_epoch_ms(as_of))
+    """Write the six lake datasets; the log is decoded once, into the raw dataset."""
     lake = new_run_dir(spark, "lake")
-    return write_lake(spark, lake, ticks, bars.candles_from(aggs), bars.stats_from(aggs), profiles)
+    raw_rows = write_lake_dataset(valid(spark, base), f"{lake}/raw/kafka_prices", "event_time")
+    ticks = read_lake_dataset(spark, f"{lake}/raw/kafka_prices")
+    aggs = bars.bar_aggregates(ticks, defaults.BAR_WIDTHS).checkpoint()
+    profiles = bars.symbol_profiles(ticks, tables.profile_store(spark, base), to_epoch_ms(as_of))
+    return write_lake(spark, lake, None, bars.candles_from(aggs), bars.stats_from(aggs), profiles, raw_rows=raw_rows)
 
 
 # Reference SQL (DuckDB) for the serving-table queries.

@@ -34,17 +34,27 @@ def read_kafka_log(spark: SparkSession, servers: str, topic: str, start_timestam
     return spark.read.format("kafka").options(**kafka_log_options(servers, topic, True, start_timestamp_ms)).load()
 
 
-def stream_kafka_log(spark: SparkSession, servers: str, topic: str) -> DataFrame:
-    return spark.readStream.format("kafka").options(**kafka_log_options(servers, topic, False)).load()
+def stream_kafka_log(spark: SparkSession, servers: str, topic: str, min_partitions: int | None = None) -> DataFrame:
+    """The tick topic as a stream; ``min_partitions`` splits offset ranges over more tasks than topic partitions."""
+    options = kafka_log_options(servers, topic, False)
+    if min_partitions:
+        options["minPartitions"] = str(min_partitions)
+    return spark.readStream.format("kafka").options(**options).load()
 
 
-def stream_file_log(spark: SparkSession, directory: str, glob: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_file_log(
+    spark: SparkSession, directory: str, glob: str = "*.parquet", max_files_per_trigger: int | None = None, spread_to: int | None = None
+) -> DataFrame:
     """Log records from Parquet files landing in ``directory``, as a stream.
 
     Every file already there counts as new on the first run; progress is kept
     in the query's checkpoint, so a restart neither repeats nor skips files.
+    ``spread_to`` round-robins each micro-batch over that many tasks before
+    decoding, for logs landing as a few large files (a Kafka source gets the
+    same from its ``minPartitions`` option).
     """
     reader = spark.readStream.schema(LOG_SCHEMA).option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(directory)
+    stream = reader.parquet(directory)
+    return stream.repartition(spread_to) if spread_to else stream

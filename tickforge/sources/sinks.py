@@ -17,22 +17,23 @@ from tickforge.functions.columns import ts_to_ms, utc_date
 LAKE_PARTITION = "date"
 
 
-def write_lake_dataset(df: DataFrame, path: str, time_col: str, sort_cols=("symbol",), dynamic: bool = False) -> int:
+def write_lake_dataset(df: DataFrame, path: str, time_col: str, sort_cols=("symbol",), dynamic: bool = False, cluster: bool = False) -> int:
     """Write one lake dataset partitioned by UTC date of ``time_col``; return its row count.
 
+    Tick-sized data is written by the tasks that produced it, with no
+    shuffle: a log split covers a short stretch of time, so each task writes
+    one or two date folders, its rows sorted by (symbol, time). ``cluster``
+    gathers each date into one task first, for aggregated datasets whose
+    days are small (symbols x buckets), so each date folder holds one file.
     ``dynamic`` rewrites only the dates present in ``df``; otherwise the whole
-    dataset is replaced. The count is observed during the write, not by a
-    second job.
+    dataset is replaced. The row count is observed during the write.
     """
     obs = Observation(f"rows_{abs(hash(path))}")
     dated = df.withColumn(LAKE_PARTITION, utc_date(ts_to_ms(time_col)))
-    # Range partitioning samples the keys, so one busy day or one hot symbol is
-    # split over several tasks, and each task writes few, sorted files. The
-    # count is observed above the exchange, so the sampling job doesn't count.
-    ranged = dated.repartitionByRange(LAKE_PARTITION, *sort_cols, time_col).sortWithinPartitions(
-        LAKE_PARTITION, *sort_cols, time_col
-    )
-    writer = ranged.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").partitionBy(LAKE_PARTITION)
+    if cluster:
+        dated = dated.repartition(LAKE_PARTITION)
+    ordered = dated.sortWithinPartitions(LAKE_PARTITION, *sort_cols, time_col)
+    writer = ordered.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").partitionBy(LAKE_PARTITION)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)

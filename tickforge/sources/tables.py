@@ -40,26 +40,29 @@ def read_table(spark: SparkSession, base: str, name: str, schema: str | None = N
     return reader.parquet(table_path(base, name))
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin a scan that yields fewer splits than the cluster has cores.
+def spread(df: DataFrame, order: tuple[str, ...], min_partitions: int | None = None) -> DataFrame:
+    """Split a scan that yields fewer splits than the cluster has cores.
 
     JSON decoding is the costliest step per record; a log stored as a few
-    large row groups would otherwise decode in a few tasks. The split count
-    is known at planning time, and a scan of many files is left alone.
+    large row groups would otherwise decode in a few tasks. Rows are range
+    partitioned in log order, so each task still holds a contiguous stretch
+    of time: bucketed aggregates pre-aggregate better on the map side and
+    date-partitioned writes produce few files per task. The split count is
+    known at planning time, and a scan of many files is left alone.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
+        return df.repartitionByRange(target, *order)
     return df
 
 
 def tick_log(spark: SparkSession, base: str) -> DataFrame:
     """The tick topic as a bounded table of log records (Kafka source columns)."""
-    return spread(read_table(spark, base, "tick_log", LOG_SCHEMA))
+    return spread(read_table(spark, base, "tick_log", LOG_SCHEMA), ("partition", "offset"))
 
 
 def trade_frames(spark: SparkSession, base: str) -> DataFrame:
-    return spread(read_table(spark, base, "trade_frames", FRAME_SCHEMA))
+    return spread(read_table(spark, base, "trade_frames", FRAME_SCHEMA), ("received_at",))
 
 
 def candle_store(spark: SparkSession, base: str) -> DataFrame:
