@@ -3,9 +3,9 @@
 A backfill decodes the log once: the valid ticks are written as the raw
 lake dataset and every aggregate then reads that columnar copy, pruned to
 the columns it needs. The bar aggregate for both widths and the per-symbol
-totals are checkpointed (reliably, under spark.checkpoint.dir), so the
-serving tables, lake datasets and report reuse them without recomputing,
-and a lost executor costs a stage, not the run.
+totals are written once to a work folder under spark.checkpoint.dir and read
+back, so the serving tables, lake datasets and report reuse them without
+recomputing, and a lost executor costs a stage, not the run.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from tickforge.plans import bars as bars_plans
 from tickforge.plans import storage as storage_plans
 from tickforge.plans.storage import write_lake
 from tickforge.sources import tables
-from tickforge.sources.sinks import ServingTable, read_lake_dataset, write_lake_dataset
+from tickforge.sources.sinks import ServingTable, materialize, read_lake_dataset, write_lake_dataset
 from tickforge.workdir import new_run_dir
 
 STATS_SERVING_COLUMNS = [
@@ -86,11 +86,12 @@ def backfill(
     rules: DataFrame | None = None, show_report: bool = True,
 ) -> BatchResult:
     """Rebuild candles, statistics and profiles from the whole log and merge them."""
+    work = new_run_dir(spark, "backfill-work")
     raw = ingest.valid_ticks(ingest.decode_ticks(log))
     raw_rows = write_lake_dataset(raw, f"{lake}/raw/kafka_prices", "event_time")
     ticks = read_lake_dataset(spark, f"{lake}/raw/kafka_prices")
-    aggs = bars.bar_aggregates(ticks, defaults.BAR_WIDTHS).checkpoint()
-    totals = bars.symbol_totals(ticks).checkpoint()
+    aggs = materialize(bars.bar_aggregates(ticks, defaults.BAR_WIDTHS), f"{work}/bar_aggregates")
+    totals = materialize(bars.symbol_totals(ticks), f"{work}/symbol_totals")
     stored_profiles = _stored(spark, stores.profiles, tables.PROFILE_STORE_SCHEMA)
     profiles = bars.profiles_from_totals(totals, stored_profiles, as_of_ms)
     candles, stats = bars.candles_from(aggs), bars.stats_from(aggs)
@@ -138,9 +139,10 @@ def refresh(
     cutoff = refresh_cutoff(as_of_ms, lookback_minutes)
     day_start = cutoff - cutoff % MS_PER_DAY
     recent_log = log.where(F.col("timestamp") >= ms_to_ts(day_start - MAX_CLOCK_SKEW_MS))
+    work = new_run_dir(spark, "refresh-work")
     ticks = ingest.valid_ticks(ingest.decode_ticks(recent_log)).where(F.col("timestamp") >= F.lit(day_start))
-    ticks = ticks.checkpoint()
-    aggs = bars.bar_aggregates(ticks, defaults.BAR_WIDTHS).checkpoint()
+    ticks = materialize(ticks, f"{work}/ticks")
+    aggs = materialize(bars.bar_aggregates(ticks, defaults.BAR_WIDTHS), f"{work}/bar_aggregates")
     fresh = aggs.where(F.col("bucket_ms") >= F.lit(cutoff))
     candles, stats = bars.candles_from(fresh), bars.stats_from(fresh)
     merged_candles = stores.candles.replace(storage.upsert_candles(_stored(spark, stores.candles, tables.CANDLE_STORE_SCHEMA), candles, as_of_ms))
@@ -182,27 +184,25 @@ def batch_incremental(spark: SparkSession, base: str, as_of=defaults.AS_OF, look
 
 
 def run_counts(spark: SparkSession, base: str) -> DataFrame:
-    """One row of the counts a backfill reports, computed without writing anything."""
-    ticks = valid(spark, base)
-    by_width = bars.bar_aggregates(ticks, defaults.BAR_WIDTHS).groupBy().agg(
-        F.count_if(F.col("width_min") == 60).alias("candles_1h"),
-        F.count_if(F.col("width_min") == 240).alias("candles_4h"),
-    )
-    tick_counts = ticks.groupBy().agg(
+    """One row of the counts a backfill reports, without touching the serving tables.
+
+    The log is decoded once into a work table; the counts then read that
+    columnar copy. The seven numbers come back to the driver as one row.
+    """
+    work = new_run_dir(spark, "counts-work")
+    ticks = materialize(decoded(spark, base), f"{work}/decoded")
+    good = ingest.valid_ticks(ticks)
+    by_width = bars.bar_aggregates(good, defaults.BAR_WIDTHS).groupBy("width_min").count()
+    per_width = {r["width_min"]: r["count"] for r in by_width.collect()}
+    tick_counts = good.agg(
         F.count(F.lit(1)).alias("valid_ticks"),
         F.count_distinct(F.when(F.col("timestamp").isNotNull(), F.col("symbol"))).alias("profiles"),
-    )
-    matched = alerts.match_alerts(decoded(spark, base), tables.alert_rules(spark, base)).groupBy().agg(
-        F.count(F.lit(1)).alias("alerts_matched")
-    )
-    # Three one-row aggregates joined on a constant key.
-    one = F.lit(1).alias("_one")
-    row = tick_counts.select("*", one).join(by_width.select("*", one), "_one").join(matched.select("*", one), "_one")
-    return row.select(
-        "valid_ticks", "candles_1h", "candles_4h",
-        F.col("candles_1h").alias("stats_1h"), F.col("candles_4h").alias("stats_4h"),
-        "profiles", "alerts_matched",
-    )
+    ).first()
+    matched = alerts.match_alerts(ticks, tables.alert_rules(spark, base)).count()
+    c1, c4 = per_width.get(60, 0), per_width.get(240, 0)
+    row = (tick_counts["valid_ticks"], c1, c4, c1, c4, tick_counts["profiles"], matched)
+    schema = "valid_ticks long, candles_1h long, candles_4h long, stats_1h long, stats_4h long, profiles long, alerts_matched long"
+    return spark.createDataFrame([row], schema)
 
 
 # Reference SQL (DuckDB) for the batch jobs, with the default as_of and lookback:

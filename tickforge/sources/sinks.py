@@ -40,6 +40,16 @@ def write_lake_dataset(df: DataFrame, path: str, time_col: str, sort_cols=("symb
     return int(obs.get["rows"])
 
 
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet under ``path`` and read it back: computed once, lineage cut.
+
+    ``path`` must be on shared storage (a run folder under spark.checkpoint.dir),
+    so the result outlives any executor.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def read_lake_dataset(spark: SparkSession, path: str) -> DataFrame:
     """A lake dataset with exactly the columns written (the date partition dropped)."""
     return spark.read.parquet(path).drop(LAKE_PARTITION)
