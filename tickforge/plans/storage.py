@@ -99,7 +99,8 @@ def lake_write(spark: SparkSession, base: str, as_of=defaults.AS_OF) -> DataFram
     lake = new_run_dir(spark, "lake")
     raw_rows = write_lake_dataset(valid(spark, base), f"{lake}/raw/kafka_prices", "event_time")
     ticks = read_lake_dataset(spark, f"{lake}/raw/kafka_prices")
-    aggs = materialize(bars.bar_aggregates(ticks, defaults.BAR_WIDTHS), f"{lake}/_work/bar_aggregates")
+    work = new_run_dir(spark, "lake-work")
+    aggs = materialize(bars.bar_aggregates(ticks, defaults.BAR_WIDTHS), f"{work}/bar_aggregates")
     profiles = bars.symbol_profiles(ticks, tables.profile_store(spark, base), to_epoch_ms(as_of))
     return write_lake(spark, lake, None, bars.candles_from(aggs), bars.stats_from(aggs), profiles, raw_rows=raw_rows)
 
