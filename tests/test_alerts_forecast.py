@@ -85,3 +85,33 @@ def test_pandas_model_agrees_with_native_forecast(spark, sf001):
         | (F.abs(F.col("predicted_price") - F.col("p2")) > 1.0001e-4 + 1e-9 * F.abs(F.col("p2")))
     )
     assert bad.count() == 0
+
+
+def test_nan_target_never_fires(spark, decoded):
+    r = rules(spark, [(1, 1, "BTCUSDT", "PRICE", "DOWN", float("nan"), True), (2, 1, "BTCUSDT", "VOLUME", "UP", float("nan"), True)])
+    assert alerts.match_alerts(decoded, r).count() == 0
+
+
+def test_messages_decode_to_their_matches(spark, odd):
+    from tickforge.plans import alerts as alert_plans
+
+    matches = alert_plans.alerts_match(spark, odd).collect()
+    messages = alert_plans.alert_messages(spark, odd).collect()
+    assert len(messages) == len(matches)
+
+    def from_match(m):
+        d = m.asDict()
+        d["id"] = d.pop("rule_id")
+        d["created_at"] = None if d["created_at"] is None else d["created_at"].strftime("%Y-%m-%dT%H:%M:%S.%f")[:-3] + "Z"
+        for k in ("partition", "offset"):
+            d.pop(k)
+        return tuple(sorted((k, "NaN" if isinstance(v, float) and v != v else v) for k, v in d.items() if v is not None))
+
+    def from_message(msg):
+        d = json.loads(msg.value)
+        assert msg.key == str(d["id"])
+        return tuple(sorted((k, "NaN" if isinstance(v, float) and v != v else v) for k, v in d.items()))
+
+    from collections import Counter
+
+    assert Counter(from_match(m) for m in matches) == Counter(from_message(m) for m in messages)

@@ -128,3 +128,17 @@ def test_lookback_and_buckets(spark):
     buckets = ingest.time_buckets(ticks, 60).orderBy("offset").select(
         F.unix_millis("bucket_start").alias("s"), F.unix_millis("bucket_end").alias("e")).collect()
     assert [(r.s, r.e) for r in buckets] == [(ms(0), ms(1)), (ms(1), ms(2)), (ms(2), ms(3))]
+
+
+def test_ingested_records_decode_to_the_tracked_ticks(spark, odd):
+    from tickforge.plans import ingest as ingest_plans
+
+    kept = ingest_plans.trade_ingest(spark, odd)
+    ticks = ingest.watchlist(ingest_plans.trade_normalize(spark, odd), spark.read.parquet(f"{odd}/symbol_watch.parquet"))
+    as_log = kept.select(
+        F.lit("trade_ticks").alias("topic"), F.lit(0).alias("partition"), F.monotonically_increasing_id().alias("offset"),
+        F.col("received_at").alias("timestamp"), F.lit(0).alias("timestampType"), "key", "value")
+    back = ingest.decode_ticks(as_log).select("symbol", "price", "volume", "timestamp")
+    want = ticks.select("symbol", "price", "volume", "timestamp")
+    assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
+    assert kept.where(F.col("key").cast("string") != F.get_json_object(F.col("value").cast("string"), "$.symbol")).count() == 0

@@ -34,7 +34,8 @@ def rule_fires(price: Column, volume: Column, alert_type: Column, condition: Col
     """The three rule kinds; NULL and NaN operands never fire (NaN sorts high in Spark)."""
     price_ok = price.isNotNull() & ~F.isnan(price)
     volume_ok = volume.isNotNull() & ~F.isnan(volume)
-    return (
+    target_ok = ~F.isnan(target)
+    return target_ok & (
         ((alert_type == "PRICE") & (condition == "UP") & price_ok & (price >= target))
         | ((alert_type == "PRICE") & (condition == "DOWN") & price_ok & (price <= target))
         | ((alert_type == "VOLUME") & (condition == "UP") & volume_ok & (volume >= target))

@@ -43,7 +43,7 @@ ALERTS_MATCH_SQL = f"""WITH {DECODED_TICKS_CTE}
 SELECT d."partition", d."offset", r.id AS rule_id, d.symbol, d.price, d.volume, d."timestamp",
   r.user_id, r.alert_type, r."condition", r.target_value, r.is_active, r.created_at
 FROM decoded d JOIN alert_rules r ON d.symbol = r.symbol
-WHERE coalesce(r.is_active, true) AND (
+WHERE coalesce(r.is_active, true) AND NOT isnan(r.target_value) AND (
      (r.alert_type = 'PRICE' AND r."condition" = 'UP' AND NOT isnan(d.price) AND d.price >= r.target_value)
   OR (r.alert_type = 'PRICE' AND r."condition" = 'DOWN' AND NOT isnan(d.price) AND d.price <= r.target_value)
   OR (r.alert_type = 'VOLUME' AND r."condition" = 'UP' AND NOT isnan(d.volume) AND d.volume >= r.target_value))"""
