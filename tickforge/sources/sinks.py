@@ -104,6 +104,32 @@ def jdbc_append(df: DataFrame, url: str, table: str, options: Mapping[str, str])
     df.write.format("jdbc").options(url=url, dbtable=table, **options).mode("append").save()
 
 
+def jdbc_upsert(df: DataFrame, url: str, table: str, key: list[str], options: Mapping[str, str]) -> None:
+    """Keyed upsert into a JDBC table: stage the rows, then one MERGE in one transaction.
+
+    The staging table is written by the executors through Spark's JDBC
+    writer; the MERGE runs once, on the driver, through the JDBC driver.
+    """
+    staging = f"{table}_staging"
+    df.write.format("jdbc").options(url=url, dbtable=staging, **options).mode("overwrite").save()
+    jvm = df.sparkSession.sparkContext._jvm
+    props = jvm.java.util.Properties()
+    for k in ("user", "password"):
+        if k in options:
+            props.setProperty(k, options[k])
+    if "driver" in options:
+        jvm.java.lang.Class.forName(options["driver"])
+    conn = jvm.java.sql.DriverManager.getConnection(url, props)
+    try:
+        conn.setAutoCommit(False)
+        stmt = conn.createStatement()
+        stmt.executeUpdate(jdbc_upsert_statement(table, staging, key, df.columns))
+        conn.commit()
+        stmt.close()
+    finally:
+        conn.close()
+
+
 def jdbc_upsert_statement(table: str, staging: str, key: list[str], columns: list[str]) -> str:
     """A standard SQL MERGE from a staging table into ``table`` on ``key``.
 

@@ -70,9 +70,19 @@ def start_point_ingest(log_stream: DataFrame, out: str, checkpoint: str, trigger
     return _start(writer, checkpoint, trigger, "point_ingest")
 
 
-def read_market_points(spark: SparkSession, point_log: str) -> DataFrame:
-    """The market_data point table: one row per (symbol, millisecond), last write wins."""
-    return to_market_points(dedup_points(spark.read.parquet(point_log).select(*POINT_LOG_COLUMNS)))
+def read_market_points(spark: SparkSession, point_log: str, start_ms: int | None = None, end_ms: int | None = None) -> DataFrame:
+    """The market_data point table: one row per (symbol, millisecond), last write wins.
+
+    With a time range [start_ms, end_ms), the date partitions outside it are
+    pruned and the millisecond filter is pushed into the Parquet scan, so a
+    chart over two hours reads two hours of points, not the whole table.
+    """
+    log = spark.read.parquet(point_log)
+    if start_ms is not None:
+        log = log.where((F.col("date") >= utc_date(F.lit(start_ms))) & (F.col("timestamp") >= F.lit(start_ms)))
+    if end_ms is not None:
+        log = log.where((F.col("date") <= utc_date(F.lit(end_ms))) & (F.col("timestamp") < F.lit(end_ms)))
+    return to_market_points(dedup_points(log.select(*POINT_LOG_COLUMNS)))
 
 
 # -- forecasts -------------------------------------------------------------------
