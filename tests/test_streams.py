@@ -68,3 +68,14 @@ def test_stream_equals_batch_for_ticks_and_latest_price(spark, tmp_path):
     _run(streams.start_latest_price(stream_file_log(spark, str(logdir)), latest, str(tmp_path / "c2"), streams.CATCH_UP_TRIGGER))
     got = {r.symbol: (r.real_price, r.time) for r in streams.read_latest_prices(spark, latest).collect()}
     assert got == {"BTCUSDT": (120.0, "01:00:00"), "ETHUSDT": (6.0, "00:40:00"), "SHIBUSDT": (0.0, "00:30:00"), "XRPUSDT": (0.0, "00:45:00")}
+
+
+def test_alert_stream_publishes_exactly_the_batch_messages(spark, odd):
+    from collections import Counter
+
+    from tickforge.plans import alerts as alert_plans
+    from tickforge.plans import live
+
+    streamed = Counter((r.key, r.value) for r in live.stream_alerts(spark, odd).collect())
+    batch = Counter((r.key, r.value) for r in alert_plans.alert_messages(spark, odd).collect())
+    assert streamed == batch

@@ -39,15 +39,20 @@ def alert_messages(spark: SparkSession, base: str) -> DataFrame:
 
 RULES_SCAN_SQL = "SELECT id, user_id, symbol, alert_type, \"condition\", target_value, is_active, created_at FROM alert_rules"
 
-ALERTS_MATCH_SQL = f"""WITH {DECODED_TICKS_CTE}
+def alerts_match_sql(ticks_cte: str, ticks: str) -> str:
+    """Rule matches over the tick relation ``ticks`` defined in ``ticks_cte``."""
+    return f"""WITH {ticks_cte}
 SELECT d."partition", d."offset", r.id AS rule_id, d.symbol, d.price, d.volume, d."timestamp",
   r.user_id, r.alert_type, r."condition", r.target_value, r.is_active, r.created_at
-FROM decoded d JOIN alert_rules r ON d.symbol = r.symbol
+FROM {ticks} d JOIN alert_rules r ON d.symbol = r.symbol
 WHERE coalesce(r.is_active, true) AND NOT isnan(r.target_value) AND (
      (r.alert_type = 'PRICE' AND r."condition" = 'UP' AND NOT isnan(d.price) AND d.price >= r.target_value)
   OR (r.alert_type = 'PRICE' AND r."condition" = 'DOWN' AND NOT isnan(d.price) AND d.price <= r.target_value)
   OR (r.alert_type = 'VOLUME' AND r."condition" = 'UP' AND NOT isnan(d.volume) AND d.volume >= r.target_value))"""
 
+
+ALERTS_MATCH_SQL = alerts_match_sql(DECODED_TICKS_CTE, "decoded")
+
 ALERTS_PRICE_UP_SQL = f"""SELECT "partition", "offset", rule_id, symbol, price, target_value FROM ({ALERTS_MATCH_SQL})
 WHERE alert_type = 'PRICE' AND "condition" = 'UP'"""
 ALERTS_PRICE_DOWN_SQL = f"""SELECT "partition", "offset", rule_id, symbol, price, target_value FROM ({ALERTS_MATCH_SQL})
