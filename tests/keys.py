@@ -35,3 +35,14 @@ ROUNDED = {
     "high_low_pct": 4, "close_change_pct": 4, "vwap": 4, "volatility": 4, "price_change_pct": 4,
     "predicted_price": 4, "real_price": 2, "current_price": 2, "total_volume": 2,
 }
+
+# Series forecasts round to cents, tick forecasts to 4 decimals.
+_CENTS = {"predicted_price": 2}
+ROUNDED_BY_QUERY = {
+    name: {**ROUNDED, **_CENTS}
+    for name in ("price_history", "forecast_series", "latest_price", "stream_latest_price")
+}
+
+
+def rounded_for(name: str) -> dict:
+    return ROUNDED_BY_QUERY.get(name, ROUNDED)
