@@ -37,6 +37,68 @@ def test_decode_keeps_only_members_of_the_right_json_type(spark):
     assert got[12] == (None, None, None, None)
 
 
+# Payloads made up for the test: the awkward spellings a producer could emit.
+_AWKWARD_PAYLOADS = [
+    '{"symbol": "A", "price": 1, "volume": 2, "timestamp": 3}',
+    '{"symbol":"A","price":1,"volume":2,"timestamp":3}',
+    '{"symbol" : "A", "price": 1, "volume": 2, "timestamp": 3}',
+    ' {"symbol": "A", "price": 1, "volume": 2, "timestamp": 3}',
+    '{"symbol": "A", "SYMBOL": 7, "price": 1, "volume": 2, "timestamp": 3}',
+    '{"Symbol": "B", "symbol": "A", "price": 1, "volume": 2, "timestamp": 3}',
+    '{"symbol": "A", "Price": "x", "price": 1, "volume": 2, "timestamp": 3}',
+    '{"symbol": "A", "price": 1, "volume": 2, "timestamp": 3, "symbol": "B"}',
+    '{"symbol": "A", "price": 1, "price": 2, "volume": 2, "timestamp": 3}',
+    '{"sym\\u0062ol": 5, "x\\"symbol": "v", "price": 1, "volume": 2, "timestamp": 3}',
+    '{"note": "\\"symbol\\": \\"x", "symbol": 5, "price": 1, "volume": 2, "timestamp": 3}',
+    '{"note": "symbol", "symbol": "A", "price": 1, "volume": 2, "timestamp": 3}',
+    '{"symbol": 5, "meta": {"symbol": "x"}, "price": 1, "volume": 2, "timestamp": 3}',
+    '{"meta": {"symbol": "x"}, "price": 1, "volume": 2, "timestamp": 3}',
+    '[{"symbol": "A", "price": 1, "volume": 2, "timestamp": 3}]',
+    '{"symbol": "A", "price": "1.5", "volume": 2, "timestamp": 3}',
+    '{"symbol": "A", "price": "NaN", "volume": 2, "timestamp": 3}',
+    '{"symbol": "A", "price": "Infinity", "volume": "-INF", "timestamp": 3}',
+    '{"symbol": "A", "price": NaN, "volume": 2, "timestamp": 3}',
+    '{"symbol": "A", "price": 1e400, "volume": 2, "timestamp": 3}',
+    '{"symbol": "A", "price": 0.1234567890123456789012345678901234567890123, "volume": 2, "timestamp": 3}',
+    '{"symbol": "A", "price": 1, "volume": 2, "timestamp": 99999999999999999999}',
+    '{"symbol": "A", "price": 1, "volume": 2, "timestamp": 3.0}',
+    '{"symbol": "A", "price": 1, "volume": 2, "timestamp": "3"}',
+    '{"symbol": "A", "price": true, "volume": [2], "timestamp": {"t": 3}}',
+    "{'symbol': 'A', 'price': 1, 'volume': 2, 'timestamp': 3}",
+    '{"symbol": "A", "price": 1, "volume": 2, "timestamp": 3} trailing',
+    '{"symbol": "A", "price": 01, "volume": 2, "timestamp": 3}',
+    '{"symbol": "A\\nB", "price": 1, "volume": 2, "timestamp": 3}',
+    '{"symbol": "\u00e9\u20ac", "price": -1.5e-7, "volume": 0, "timestamp": 0}',
+    '{"symbol": null, "price": 1, "volume": 2, "timestamp": 3}',
+    '{"symbol": true, "price": 1, "volume": 2, "timestamp": 3}',
+    '{"symbol": ["A"], "price": 1, "volume": 2, "timestamp": 3}',
+    '{"price": 1, "volume": 2, "timestamp": 3, "symbol": "Z"}',
+    '{"symbol": "A", "price": 1, "volume": 2, "timestamp": 9223372036854775807}',
+    '{"symbol": "A", "price": 1, "volume": 2, "timestamp": -9223372036854775808}',
+    '{"symbol": "A", "price": 1', "null", "5", '"str"', "", "{}", None,
+]
+
+
+def test_plain_payloads_read_leniently_give_the_exact_reading(spark):
+    log = log_frame(spark, _AWKWARD_PAYLOADS)
+
+    def rows(**kw):
+        return [repr(r) for r in ingest.decode_ticks(log, **kw).orderBy("offset").collect()]
+
+    assert rows() == rows(check_every_record=True)
+
+
+def test_event_times_beyond_spark_timestamps_decode_as_null(spark):
+    log = log_frame(spark, [
+        '{"symbol": "A", "price": 1, "volume": 1, "timestamp": 9223372036854775807}',
+        '{"symbol": "A", "price": 1, "volume": 1, "timestamp": 9223372036854775}',
+    ])
+    rows = ingest.decode_ticks(log).orderBy("offset").select(
+        "symbol", "timestamp", F.unix_millis("event_time").alias("ms")
+    ).collect()
+    assert [tuple(r) for r in rows] == [("A", None, None), ("A", 9223372036854775, 9223372036854775)]
+
+
 def test_event_time_keeps_milliseconds_in_any_session_zone(spark):
     previous = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")

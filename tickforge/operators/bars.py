@@ -150,7 +150,10 @@ def sorted_positions(df: DataFrame, group: str, order: str) -> DataFrame:
 
     Each group is numbered within itself (a window partitioned by group), and
     groups are offset by the row counts of the groups before them, computed on
-    the small per-group count table. No task ever holds all rows.
+    the small per-group count table. No task ever holds all rows. The offset
+    table joins on the group key the window already partitioned by, so only
+    it moves; adaptive execution broadcasts it instead when its measured size
+    is under the broadcast threshold.
     """
     counts = df.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
     # One row per group: the running total runs over the group count table only.
@@ -158,7 +161,7 @@ def sorted_positions(df: DataFrame, group: str, order: str) -> DataFrame:
         group, (F.sum("_n").over(Window.orderBy(group).rowsBetween(Window.unboundedPreceding, -1))).alias("_before")
     ).fillna(0, ["_before"])
     local = F.row_number().over(Window.partitionBy(group).orderBy(order))
-    return df.withColumn("_local", local).join(F.broadcast(before), group).select(
+    return df.withColumn("_local", local).join(before, group).select(
         (F.col("_before") + F.col("_local")).cast("long").alias("position"), *df.columns
     )
 

@@ -16,6 +16,10 @@ from tickforge.functions.json import json_object, kind, member, typed_member
 
 TICK_JSON_SCHEMA = "symbol string, price double, volume double, timestamp long"
 
+# Spark timestamps hold microseconds in a long, so event milliseconds beyond
+# this magnitude (about 292,000 years) cannot be times; they decode as NULL.
+MAX_EVENT_MS = (2**63 - 1) // 1_000
+
 DECODED_COLUMNS = ["partition", "offset", "symbol", "price", "volume", "timestamp", "event_time", "log_ts"]
 
 
@@ -33,47 +37,102 @@ def log_records(log: DataFrame) -> DataFrame:
     )
 
 
-def decode_ticks(log: DataFrame) -> DataFrame:
-    """Decode every log record's JSON payload into the four tick fields.
+_SYMBOL_KEY = '"symbol"'
 
-    A member counts only with the right JSON type: ``symbol`` a string,
-    ``price`` and ``volume`` numbers (the bare tokens NaN and Infinity
-    included), ``timestamp`` an integer. Anything else, or a payload that is
-    not a JSON object, gives NULL. Every record yields one row.
+
+def _plain_payload(text: Column, loose: Column) -> Column:
+    """True where the lenient reading of a payload is certainly its exact reading.
+
+    ``from_json`` reads the same numbers as the VARIANT reader but is more
+    forgiving about types: it copies a non-string symbol as text, turns the
+    strings "NaN" and "Infinity" into numbers, and may take the one object of
+    a top-level array. None of that can happen when the payload is an object
+    without escapes, its only ``"symbol"`` token is followed by a colon and a
+    quote (a string value), and all four fields came out present and finite
+    (a number of the wrong JSON type comes out NULL). Everything else is
+    checked member by member.
     """
-    parsed = log.select(
-        "partition",
-        "offset",
-        F.col("timestamp").alias("log_ts"),
-        F.col("value").cast("string").alias("_text"),
-    ).withColumn("_doc", F.try_parse_json("_text"))
-    # Payloads the VARIANT parser rejects (bare NaN/Infinity, broken JSON) are
-    # read leniently; broken JSON still comes out as NULL fields.
-    parsed = parsed.withColumn(
-        "_loose",
-        F.when(F.col("_doc").isNull() & F.col("_text").isNotNull(), F.from_json("_text", TICK_JSON_SCHEMA)),
+    at = F.locate(_SYMBOL_KEY, text)
+    after = F.substr(text, at + F.lit(len(_SYMBOL_KEY)), F.lit(3))
+    return (
+        text.startswith("{")
+        & ~text.contains("\\")
+        & (at > 0)
+        & (F.position(F.lit(_SYMBOL_KEY), text, at + F.lit(1)) == 0)
+        & (after.startswith(':"') | after.startswith(': "'))
+        & loose.getField("symbol").isNotNull()
+        & is_finite(loose.getField("price"))
+        & is_finite(loose.getField("volume"))
+        & loose.getField("timestamp").isNotNull()
     )
-    doc, loose = F.col("_doc"), F.col("_loose")
+
+
+def _exact_fields(doc: Column, loose: Column) -> Column:
+    """The four fields read member by member from the VARIANT document.
+
+    Where the VARIANT parser rejected the payload (bare NaN/Infinity tokens,
+    broken JSON) the lenient reading stands; broken JSON gives NULL fields.
+    """
 
     def field(name: str, json_type: str) -> Column:
         return F.when(doc.isNotNull(), typed_member(doc, name, json_type)).otherwise(loose.getField(name))
 
-    # The fields come out of a one-element inline(): filters on them cannot be
-    # pushed below it, so each payload is parsed once, not once per predicate.
-    fields = F.struct(
+    return F.struct(
         field("symbol", "string").alias("symbol"),
         field("price", "number").alias("price"),
         field("volume", "number").alias("volume"),
         field("timestamp", "integer").alias("timestamp"),
     )
-    return parsed.select("partition", "offset", "log_ts", F.inline(F.array(fields))).select(
+
+
+def decode_ticks(log: DataFrame, check_every_record: bool = False) -> DataFrame:
+    """Decode every log record's JSON payload into the four tick fields.
+
+    A member counts only with the right JSON type: ``symbol`` a string,
+    ``price`` and ``volume`` numbers (the bare tokens NaN and Infinity
+    included), ``timestamp`` an integer. Anything else, or a payload that is
+    not a JSON object, gives NULL, as does an integer timestamp too large
+    for a Spark timestamp. Every record yields one row.
+
+    Every payload is read once with ``from_json``; only payloads where that
+    reading could differ from the exact one (escapes, odd types, missing or
+    non-finite fields) are parsed again as VARIANT and checked member by
+    member. ``check_every_record`` parses all of them that way, which gives
+    the same result more slowly.
+    """
+    text = F.col("value").cast("string")
+    # Catalyst keeps the from_json projection apart from the next one, since
+    # its result is used several times; each payload is parsed once.
+    read = log.select(
+        "partition",
+        "offset",
+        F.col("timestamp").alias("log_ts"),
+        text.alias("_text"),
+        F.from_json(text, TICK_JSON_SCHEMA).alias("_loose"),
+    )
+    loose = F.col("_loose")
+    plain = F.lit(False) if check_every_record else _plain_payload(F.col("_text"), loose)
+    checked = read.select(
+        "partition",
+        "offset",
+        "log_ts",
+        "_loose",
+        plain.alias("_plain"),
+        F.when(~plain, F.try_parse_json("_text")).alias("_doc"),
+    )
+    # The fields come out of a one-element inline(): filters on them cannot be
+    # pushed below it, so no payload is read again per predicate.
+    fields = F.when(F.col("_plain"), loose).otherwise(_exact_fields(F.col("_doc"), loose))
+    decoded = checked.select("partition", "offset", "log_ts", F.inline(F.array(fields)))
+    event_ms = F.when(F.col("timestamp").between(-MAX_EVENT_MS, MAX_EVENT_MS), F.col("timestamp"))
+    return decoded.select(
         "partition",
         "offset",
         "symbol",
         "price",
         "volume",
-        "timestamp",
-        ms_to_ts("timestamp").alias("event_time"),
+        event_ms.alias("timestamp"),
+        ms_to_ts(event_ms).alias("event_time"),
         "log_ts",
     )
 
