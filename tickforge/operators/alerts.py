@@ -19,7 +19,9 @@ MATCH_COLUMNS = [
     "partition", "offset", "rule_id", "symbol", "price", "volume", "timestamp",
     "user_id", "alert_type", "condition", "target_value", "is_active", "created_at",
 ]
-DEFAULT_BROADCAST_LIMIT = 1_000_000
+# A broadcast rule row is about 100 bytes, so the limit keeps the copy sent to
+# every executor near 20 MB.
+DEFAULT_BROADCAST_LIMIT = 200_000
 DEFAULT_SALT_BUCKETS = 64
 
 
