@@ -49,8 +49,9 @@ def _plain_payload(text: Column, loose: Column) -> Column:
     a top-level array. None of that can happen when the payload is an object
     without escapes, its only ``"symbol"`` token is followed by a colon and a
     quote (a string value), and all four fields came out present and finite
-    (a number of the wrong JSON type comes out NULL). Everything else is
-    checked member by member.
+    (a price, volume or timestamp of the wrong JSON type comes out NULL, or as
+    NaN or infinity from a string). Everything else is checked member by
+    member.
     """
     at = F.locate(_SYMBOL_KEY, text)
     after = F.substr(text, at + F.lit(len(_SYMBOL_KEY)), F.lit(3))
