@@ -1,3 +1,4 @@
+import pandas as pd
 import json
 
 import pytest
@@ -115,3 +116,13 @@ def test_messages_decode_to_their_matches(spark, odd):
     from collections import Counter
 
     assert Counter(from_match(m) for m in matches) == Counter(from_message(m) for m in messages)
+
+
+def test_a_custom_model_never_sees_missing_values(spark):
+    def strict(price, volume):
+        assert price.notna().all() and volume.notna().all()
+        return pd.DataFrame({"predicted_price": price + 1, "trend": "UP", "confidence_score": 1.0})
+
+    ticks = spark.createDataFrame([(1.0, 2.0), (None, 2.0), (3.0, None), (4.0, 1.0)], "price double, volume double")
+    rows = forecast.score(ticks, forecast.model_forecast(strict)()).collect()
+    assert [(r.predicted_price, r.trend) for r in rows] == [(2.0, "UP"), (None, "UNKNOWN"), (3.0, "UNKNOWN"), (5.0, "UP")]

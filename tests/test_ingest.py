@@ -38,65 +38,48 @@ def test_decode_keeps_only_members_of_the_right_json_type(spark):
 
 
 # Payloads made up for the test: the awkward spellings a producer could emit.
+# Payloads made up for the test, with the (symbol, price, volume, timestamp) they stand for.
+_NOTHING = (None, None, None, None)
 _AWKWARD_PAYLOADS = [
-    '{"symbol": "A", "price": 1, "volume": 2, "timestamp": 3}',
-    '{"symbol":"A","price":1,"volume":2,"timestamp":3}',
-    '{"symbol" : "A", "price": 1, "volume": 2, "timestamp": 3}',
-    ' {"symbol": "A", "price": 1, "volume": 2, "timestamp": 3}',
-    '{"symbol": "A", "SYMBOL": 7, "price": 1, "volume": 2, "timestamp": 3}',
-    '{"Symbol": "B", "symbol": "A", "price": 1, "volume": 2, "timestamp": 3}',
-    '{"symbol": "A", "Price": "x", "price": 1, "volume": 2, "timestamp": 3}',
-    '{"symbol": "A", "price": 1, "volume": 2, "timestamp": 3, "symbol": "B"}',
-    '{"symbol": "A", "price": 1, "price": 2, "volume": 2, "timestamp": 3}',
-    '{"sym\\u0062ol": 5, "x\\"symbol": "v", "price": 1, "volume": 2, "timestamp": 3}',
-    '{"note": "\\"symbol\\": \\"x", "symbol": 5, "price": 1, "volume": 2, "timestamp": 3}',
-    '{"note": "symbol", "symbol": "A", "price": 1, "volume": 2, "timestamp": 3}',
-    '{"symbol": 5, "meta": {"symbol": "x"}, "price": 1, "volume": 2, "timestamp": 3}',
-    '{"meta": {"symbol": "x"}, "price": 1, "volume": 2, "timestamp": 3}',
-    '[{"symbol": "A", "price": 1, "volume": 2, "timestamp": 3}]',
-    '{"symbol": "A", "price": "1.5", "volume": 2, "timestamp": 3}',
-    '{"symbol": "A", "price": "NaN", "volume": 2, "timestamp": 3}',
-    '{"symbol": "A", "price": "Infinity", "volume": "-INF", "timestamp": 3}',
-    '{"symbol": "A", "price": NaN, "volume": 2, "timestamp": 3}',
-    '{"symbol": "A", "price": 1e400, "volume": 2, "timestamp": 3}',
-    '{"symbol": "A", "price": 0.1234567890123456789012345678901234567890123, "volume": 2, "timestamp": 3}',
-    '{"symbol": "A", "price": 1, "volume": 2, "timestamp": 99999999999999999999}',
-    '{"symbol": "A", "price": 1, "volume": 2, "timestamp": 3.0}',
-    '{"symbol": "A", "price": 1, "volume": 2, "timestamp": "3"}',
-    '{"symbol": "A", "price": true, "volume": [2], "timestamp": {"t": 3}}',
-    "{'symbol': 'A', 'price': 1, 'volume': 2, 'timestamp': 3}",
-    '{"symbol": "A", "price": 1, "volume": 2, "timestamp": 3} trailing',
-    '{"symbol": "A", "price": 01, "volume": 2, "timestamp": 3}',
-    '{"symbol": "A\\nB", "price": 1, "volume": 2, "timestamp": 3}',
-    '{"symbol": "\u00e9\u20ac", "price": -1.5e-7, "volume": 0, "timestamp": 0}',
-    '{"symbol": null, "price": 1, "volume": 2, "timestamp": 3}',
-    '{"symbol": true, "price": 1, "volume": 2, "timestamp": 3}',
-    '{"symbol": ["A"], "price": 1, "volume": 2, "timestamp": 3}',
-    '{"price": 1, "volume": 2, "timestamp": 3, "symbol": "Z"}',
-    '{"symbol": "A", "price": 1, "volume": 2, "timestamp": 9223372036854775807}',
-    '{"symbol": "A", "price": 1, "volume": 2, "timestamp": -9223372036854775808}',
-    '{"symbol": "A", "price": 1', "null", "5", '"str"', "", "{}", None,
+    ('{"symbol": "A", "price": NaN, "volume": 2, "timestamp": 3}', ("A", "nan", 2.0, 3)),
+    ('{"symbol": "A", "price": "NaN", "volume": NaN, "timestamp": 3}', ("A", None, "nan", 3)),
+    ('{"symbol": 7, "price": NaN, "volume": 2, "timestamp": 3}', (None, "nan", 2.0, 3)),
+    ('{"symbol": "A", "x": 1, "x": 2, "price": 1, "volume": 2, "timestamp": 3}', ("A", 1.0, 2.0, 3)),
+    ('{"symbol": "A", "price": "1", "volume": {"v": 2}, "timestamp": "3"}', ("A", None, None, None)),
+    ('{"symbol": "A", "price": 1, "volume": 2, "timestamp": 3.5}', ("A", 1.0, 2.0, None)),
+    ('{"symbol": "A\\nB", "price": -1.5e-7, "volume": 0, "timestamp": 0}', ("A\nB", -1.5e-7, 0.0, 0)),
+    ("{'symbol': 'A', 'price': 1, 'volume': 2, 'timestamp': 3}", _NOTHING),
+    ('{"symbol": "A", "price": 1, "volume": 2, "timestamp": 3} trailing', _NOTHING),
+    ('{"symbol": "A", "price": 1, "volume": 2, "timestamp": 3}, {"symbol": "B"}', _NOTHING),
+    ('[{"symbol": "A", "price": 1, "volume": 2, "timestamp": 3}]', _NOTHING),
+    ('{"symbol": "A", "price": 1', _NOTHING), ("null", _NOTHING), ("5", _NOTHING), ("", _NOTHING), ("{}", _NOTHING), (None, _NOTHING),
 ]
 
 
-def test_plain_payloads_read_leniently_give_the_exact_reading(spark):
-    log = log_frame(spark, _AWKWARD_PAYLOADS)
+def test_payloads_are_read_strictly(spark):
+    log = log_frame(spark, [payload for payload, _ in _AWKWARD_PAYLOADS])
+    rows = ingest.decode_ticks(log).orderBy("offset").select("symbol", "price", "volume", "timestamp").collect()
+    plain = lambda row: tuple("nan" if isinstance(v, float) and v != v else v for v in row)
+    assert [plain(r) for r in rows] == [fields for _, fields in _AWKWARD_PAYLOADS]
 
-    def rows(**kw):
-        return [repr(r) for r in ingest.decode_ticks(log, **kw).orderBy("offset").collect()]
 
-    assert rows() == rows(check_every_record=True)
+def test_frames_must_be_whole_json_objects(spark):
+    data = '{"s": "A", "p": "1.5", "q": 2, "E": 3}'
+    frames = spark.createDataFrame(
+        [(f'{{"data": {data}}}',), (f'{{"data": {data}}} trailing',), (f"{{'data': {data}}}",), (f'{{"x": 1, "x": 2, "data": {data}}}',)], "message string"
+    ).withColumn("received_at", F.lit(None).cast("timestamp"))
+    assert [(r.symbol, r.price, r.volume, r.timestamp) for r in ingest.normalize_trades(frames).collect()] == [("A", 1.5, 2.0, 3)] * 2
 
 
-def test_event_times_beyond_spark_timestamps_decode_as_null(spark):
+def test_a_timestamp_beyond_spark_has_no_event_time(spark):
     log = log_frame(spark, [
         '{"symbol": "A", "price": 1, "volume": 1, "timestamp": 9223372036854775807}',
         '{"symbol": "A", "price": 1, "volume": 1, "timestamp": 9223372036854775}',
     ])
-    rows = ingest.decode_ticks(log).orderBy("offset").select(
-        "symbol", "timestamp", F.unix_millis("event_time").alias("ms")
-    ).collect()
-    assert [tuple(r) for r in rows] == [("A", None, None), ("A", 9223372036854775, 9223372036854775)]
+    decoded = ingest.decode_ticks(log).orderBy("offset")
+    rows = decoded.select("timestamp", F.unix_millis("event_time").alias("ms")).collect()
+    assert [tuple(r) for r in rows] == [(9223372036854775807, None), (9223372036854775, 9223372036854775)]
+    assert [r.timestamp for r in ingest.valid_ticks(decoded).select("timestamp").collect()] == [None, 9223372036854775]
 
 
 def test_event_time_keeps_milliseconds_in_any_session_zone(spark):

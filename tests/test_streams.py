@@ -79,3 +79,30 @@ def test_alert_stream_publishes_exactly_the_batch_messages(spark, odd):
     streamed = Counter((r.key, r.value) for r in live.stream_alerts(spark, odd).collect())
     batch = Counter((r.key, r.value) for r in alert_plans.alert_messages(spark, odd).collect())
     assert streamed == batch
+
+
+def test_streams_read_a_log_stored_as_a_folder(spark, tmp_path):
+    """A folder of files and a single file give the same rows; rules that never match give an empty table."""
+    from tickforge.plans import live
+
+    one, many = tmp_path / "one", tmp_path / "many"
+    (many / "tick_log.parquet").mkdir(parents=True)
+    one.mkdir()
+    _write_log(one, "tick_log.parquet", TICKS)
+    _write_log(many / "tick_log.parquet", "part-0.parquet", TICKS[:5])
+    _write_log(many / "tick_log.parquet", "part-1.parquet", TICKS[5:])
+    for base in (one, many):
+        rules(spark, [(1, 1, "BTCUSDT", "PRICE", "UP", 1e9, True)]).write.parquet(str(base / "alert_rules.parquet"))
+    for job in (live.log_stream, live.stream_ticks, live.stream_points, live.stream_forecasts, live.stream_alerts, live.stream_latest_price):
+        a, b = (sorted(map(repr, job(spark, str(base)).drop("offset", "log_ts").collect())) for base in (one, many))
+        assert a == b, job.__name__
+    assert live.stream_alerts(spark, str(one)).columns == ["key", "value"] and a
+
+
+def test_log_tail_resumes_after_a_restart(spark, tmp_path):
+    logdir, out, ckpt = tmp_path / "log", str(tmp_path / "out"), str(tmp_path / "ckpt")
+    logdir.mkdir()
+    for name, ticks in (("a.parquet", TICKS[:6]), ("b.parquet", TICKS[6:])):
+        _write_log(logdir, name, ticks)
+        _run(streams.start_log_tail(stream_file_log(spark, str(logdir)), out, ckpt, streams.CATCH_UP_TRIGGER))
+    assert sorted(r.offset for r in spark.read.parquet(out).collect()) == sorted(t[0] for t in TICKS)

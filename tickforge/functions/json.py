@@ -1,9 +1,8 @@
 """Strict JSON reading and writing with built-in expressions.
 
-Reading goes through Spark's VARIANT type, which keeps each member's JSON
-type, so a quoted number or a numeric symbol can be told apart from the real
-thing. The VARIANT parser rejects the non-standard tokens NaN and Infinity;
-rows it rejects are read again with ``from_json``, which accepts them.
+Members are read as Spark VARIANT values, which keep their JSON type, so a
+quoted number or a numeric symbol can be told apart from the real thing. The
+tokens NaN and Infinity count as numbers, as Python and Jackson write them.
 """
 
 from __future__ import annotations
@@ -17,6 +16,21 @@ _INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 _NUMBER_KINDS = _INTEGER_KINDS + ("FLOAT", "DOUBLE")
 
 
+def read_object(text: str | Column, *names: str) -> Column:
+    """The named members of a JSON object text as a struct of VARIANT values.
+
+    NULL unless the whole text is one JSON object: text before or after it,
+    single quotes and arrays don't count. The text is read inside an outer
+    object whose last member only comes out if nothing before it broke off.
+    """
+    members = ", ".join(f"{n} variant" for n in names)
+    outer = F.from_json(
+        F.concat(F.lit('{"object":'), col_of(text), F.lit(',"complete":true}')),
+        f"object struct<{members}>, complete boolean", {"allowSingleQuotes": "false"},
+    )
+    return F.when(outer["complete"], outer["object"])
+
+
 def member(doc: Column, name: str) -> Column:
     """The member ``name`` of a VARIANT object, as a VARIANT (NULL if absent)."""
     return F.try_variant_get(doc, f"$.{name}", "variant")
@@ -40,12 +54,11 @@ def is_string(value: Column) -> Column:
     return kind(value) == F.lit("STRING")
 
 
-def typed_member(doc: Column, name: str, json_type: str) -> Column:
-    """Member ``name`` when it has the JSON type wanted, else NULL.
+def typed(value: Column, json_type: str) -> Column:
+    """A VARIANT value when it has the JSON type wanted, else NULL.
 
     json_type is 'string', 'number' (read as double) or 'integer' (read as long).
     """
-    value = member(doc, name)
     if json_type == "string":
         return F.when(is_string(value), F.try_variant_get(value, "$", "string"))
     if json_type == "number":

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,10 +58,18 @@ def model_forecast(model: Callable[[pd.Series, pd.Series], pd.DataFrame]) -> Cal
     Rows with a NULL price or volume get the fallback without calling it.
     """
 
+    columns = ["predicted_price", "trend", "confidence_score"]
+
     @pandas_udf(FORECAST_TYPE)
     def _apply(price: pd.Series, volume: pd.Series) -> pd.DataFrame:
-        out = model(price, volume)
-        return out[["predicted_price", "trend", "confidence_score"]]
+        # Spark runs a UDF on every row, also on those whose result a condition discards.
+        known = (price.notna() & volume.notna()).to_numpy()
+        out = pd.DataFrame(None, index=range(len(price)), columns=columns).astype({"predicted_price": float, "trend": object, "confidence_score": float})
+        if known.any():
+            scored = model(price[known].reset_index(drop=True), volume[known].reset_index(drop=True))
+            for column in columns:
+                out.loc[known, column] = scored[column].to_numpy()
+        return out
 
     def forecast(price: str | Column = "price", volume: str | Column = "volume") -> Column:
         price, volume = col_of(price), col_of(volume)
@@ -80,7 +89,7 @@ def momentum_model(price: pd.Series, volume: pd.Series) -> pd.DataFrame:
     trend[p > price] = "UP"
     trend[p > price * 1.0001] = "STRONG UP"
     scaled = (p * 10_000).abs() + 0.5
-    predicted = (scaled // 1) / 10_000 * p.apply(lambda v: -1.0 if v < 0 else 1.0)
+    predicted = (scaled // 1) / 10_000 * np.copysign(1.0, p)
     confidence = (0.5 + volume * 0.00001).clip(upper=0.99)
     return pd.DataFrame({"predicted_price": predicted, "trend": trend, "confidence_score": confidence})
 

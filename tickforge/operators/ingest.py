@@ -12,12 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickforge.functions.columns import floor_ms, is_finite, ms_to_ts, MS_PER_MINUTE
-from tickforge.functions.json import json_object, kind, member, typed_member
-
-TICK_JSON_SCHEMA = "symbol string, price double, volume double, timestamp long"
+from tickforge.functions.json import json_object, kind, member, read_object, typed
 
 # Spark timestamps hold microseconds in a long, so event milliseconds beyond
-# this magnitude (about 292,000 years) cannot be times; they decode as NULL.
+# this magnitude (about 292,000 years) have no event time.
 MAX_EVENT_MS = (2**63 - 1) // 1_000
 
 DECODED_COLUMNS = ["partition", "offset", "symbol", "price", "volume", "timestamp", "event_time", "log_ts"]
@@ -37,116 +35,41 @@ def log_records(log: DataFrame) -> DataFrame:
     )
 
 
-_SYMBOL_KEY = '"symbol"'
-
-
-def _plain_payload(text: Column, loose: Column) -> Column:
-    """True where the lenient reading of a payload is certainly its exact reading.
-
-    ``from_json`` reads the same numbers as the VARIANT reader but is more
-    forgiving about types: it copies a non-string symbol as text, turns the
-    strings "NaN" and "Infinity" into numbers, and may take the one object of
-    a top-level array. None of that can happen when the payload is an object
-    without escapes, its only ``"symbol"`` token is followed by a colon and a
-    quote (a string value), and all four fields came out present and finite
-    (a price, volume or timestamp of the wrong JSON type comes out NULL, or as
-    NaN or infinity from a string). Everything else is checked member by
-    member.
-    """
-    at = F.locate(_SYMBOL_KEY, text)
-    after = F.substr(text, at + F.lit(len(_SYMBOL_KEY)), F.lit(3))
-    return (
-        text.startswith("{")
-        & ~text.contains("\\")
-        & (at > 0)
-        & (F.position(F.lit(_SYMBOL_KEY), text, at + F.lit(1)) == 0)
-        & (after.startswith(':"') | after.startswith(': "'))
-        & loose.getField("symbol").isNotNull()
-        & is_finite(loose.getField("price"))
-        & is_finite(loose.getField("volume"))
-        & loose.getField("timestamp").isNotNull()
-    )
-
-
-def _exact_fields(doc: Column, loose: Column) -> Column:
-    """The four fields read member by member from the VARIANT document.
-
-    Where the VARIANT parser rejected the payload (bare NaN/Infinity tokens,
-    broken JSON) the lenient reading stands; broken JSON gives NULL fields.
-    """
-
-    def field(name: str, json_type: str) -> Column:
-        return F.when(doc.isNotNull(), typed_member(doc, name, json_type)).otherwise(loose.getField(name))
-
-    return F.struct(
-        field("symbol", "string").alias("symbol"),
-        field("price", "number").alias("price"),
-        field("volume", "number").alias("volume"),
-        field("timestamp", "integer").alias("timestamp"),
-    )
-
-
-def decode_ticks(log: DataFrame, check_every_record: bool = False) -> DataFrame:
+def decode_ticks(log: DataFrame) -> DataFrame:
     """Decode every log record's JSON payload into the four tick fields.
 
     A member counts only with the right JSON type: ``symbol`` a string,
     ``price`` and ``volume`` numbers (the bare tokens NaN and Infinity
     included), ``timestamp`` an integer. Anything else, or a payload that is
-    not a JSON object, gives NULL, as does an integer timestamp too large
-    for a Spark timestamp. Every record yields one row.
-
-    Every payload is read once with ``from_json``; only payloads where that
-    reading could differ from the exact one (escapes, odd types, missing or
-    non-finite fields) are parsed again as VARIANT and checked member by
-    member. ``check_every_record`` parses all of them that way, which gives
-    the same result more slowly.
+    not one JSON object, gives NULL. ``event_time`` is NULL for a timestamp
+    beyond what Spark can hold. Every record yields one row.
     """
-    text = F.col("value").cast("string")
-    # Catalyst keeps the from_json projection apart from the next one, since
-    # its result is used several times; each payload is parsed once.
-    read = log.select(
-        "partition",
-        "offset",
-        F.col("timestamp").alias("log_ts"),
-        text.alias("_text"),
-        F.from_json(text, TICK_JSON_SCHEMA).alias("_loose"),
-    )
-    loose = F.col("_loose")
-    plain = F.lit(False) if check_every_record else _plain_payload(F.col("_text"), loose)
-    checked = read.select(
-        "partition",
-        "offset",
-        "log_ts",
-        "_loose",
-        plain.alias("_plain"),
-        F.when(~plain, F.try_parse_json("_text")).alias("_doc"),
+    tick = read_object(F.col("value").cast("string"), "symbol", "price", "volume", "timestamp")
+    read = log.select("partition", "offset", F.col("timestamp").alias("log_ts"), tick.alias("_tick"))
+    fields = F.struct(
+        typed(F.col("_tick.symbol"), "string").alias("symbol"),
+        typed(F.col("_tick.price"), "number").alias("price"),
+        typed(F.col("_tick.volume"), "number").alias("volume"),
+        typed(F.col("_tick.timestamp"), "integer").alias("timestamp"),
     )
     # The fields come out of a one-element inline(): filters on them cannot be
     # pushed below it, so no payload is read again per predicate.
-    fields = F.when(F.col("_plain"), loose).otherwise(_exact_fields(F.col("_doc"), loose))
-    decoded = checked.select("partition", "offset", "log_ts", F.inline(F.array(fields)))
+    decoded = read.select("partition", "offset", "log_ts", F.inline(F.array(fields)))
     event_ms = F.when(F.col("timestamp").between(-MAX_EVENT_MS, MAX_EVENT_MS), F.col("timestamp"))
-    return decoded.select(
-        "partition",
-        "offset",
-        "symbol",
-        "price",
-        "volume",
-        event_ms.alias("timestamp"),
-        ms_to_ts(event_ms).alias("event_time"),
-        "log_ts",
-    )
+    return decoded.select("partition", "offset", "symbol", "price", "volume", "timestamp", ms_to_ts(event_ms).alias("event_time"), "log_ts")
 
 
 def valid_ticks(decoded: DataFrame) -> DataFrame:
     """Ticks usable for analytics: a symbol and a finite price.
 
-    Zero and negative prices pass. A NaN or infinite volume becomes NULL. A
-    NULL event time passes; time-keyed operators drop it themselves.
+    Zero and negative prices pass. A NaN or infinite volume becomes NULL, and
+    so does a timestamp that has no event time. Ticks without a time pass;
+    time-keyed operators drop them themselves.
     """
-    return decoded.where(F.col("symbol").isNotNull() & is_finite("price")).withColumn(
-        "volume", F.when(is_finite("volume"), F.col("volume"))
-    )
+    return decoded.where(F.col("symbol").isNotNull() & is_finite("price")).withColumns({
+        "volume": F.when(is_finite("volume"), F.col("volume")),
+        "timestamp": F.when(F.col("event_time").isNotNull(), F.col("timestamp")),
+    })
 
 
 def lookback(ticks: DataFrame, as_of_ms: int, minutes: int) -> DataFrame:
@@ -211,16 +134,14 @@ def normalize_trades(frames: DataFrame) -> DataFrame:
     symbol (NULL unless a string) and ``E`` the epoch-ms time (NULL unless an
     integer). Replayed frames stay; nothing identifies a trade.
     """
-    staged = frames.select("received_at", F.try_parse_json("message").alias("_doc")).select(
-        "received_at", member(F.col("_doc"), "data").alias("_data")
-    )
+    staged = frames.select("received_at", read_object("message", "data")["data"].alias("_data"))
     data = F.col("_data")
     # Facts come out of a one-element inline(), so the filter below cannot be
     # pushed under it and re-parse each frame once per predicate.
     facts = F.struct(
         kind(data).alias("data_kind"),
-        typed_member(data, "s", "string").alias("symbol"),
-        typed_member(data, "E", "integer").alias("timestamp"),
+        typed(member(data, "s"), "string").alias("symbol"),
+        typed(member(data, "E"), "integer").alias("timestamp"),
         *_member_facts(data, "p"),
         *_member_facts(data, "q"),
     )

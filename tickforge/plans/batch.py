@@ -16,15 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickforge import defaults
-from tickforge.functions.columns import MS_PER_DAY, MS_PER_MINUTE, ms_to_ts, to_epoch_ms
+from tickforge.functions.columns import MS_PER_MINUTE, ms_to_ts, to_epoch_ms, utc_date
 from tickforge.operators import alerts, bars, ingest, storage
 from tickforge.plans.ingest import decoded, valid
 from tickforge.plans import alerts as alerts_plans
 from tickforge.plans import bars as bars_plans
 from tickforge.plans import storage as storage_plans
-from tickforge.plans.storage import write_lake
+from tickforge.plans.storage import dataset_rows, write_bars, write_lake, write_profiles
 from tickforge.sources import tables
-from tickforge.sources.sinks import ServingTable, materialize, read_lake_dataset, write_lake_dataset
+from tickforge.sources.sinks import ServingTable, materialize, read_lake_dataset, read_written, write_lake_dataset
 from tickforge.workdir import new_run_dir
 
 STATS_SERVING_COLUMNS = [
@@ -32,9 +32,11 @@ STATS_SERVING_COLUMNS = [
     "max_price", "min_price", "total_volume", "trade_count", "volatility",
 ]
 RESULT_CANDLE_COLUMNS = storage.CANDLE_SERVING_COLUMNS + ["origin"]
-# How far a trade's own time may run ahead of its log time. A refresh reads the
-# log from (cutoff - this), so the log-time filter reaches the scan.
-MAX_CLOCK_SKEW_MS = 5 * MS_PER_MINUTE
+RAW_TICKS = "raw/kafka_prices"
+RAW_TICK_SCHEMA = (
+    "partition int, offset long, symbol string, price double, volume double, "
+    "timestamp long, event_time timestamp, log_ts timestamp, date date"
+)
 
 
 @dataclass
@@ -88,8 +90,8 @@ def backfill(
     """Rebuild candles, statistics and profiles from the whole log and merge them."""
     work = new_run_dir(spark, "backfill-work")
     raw = ingest.valid_ticks(ingest.decode_ticks(log))
-    raw_rows = write_lake_dataset(raw, f"{lake}/raw/kafka_prices", "event_time")
-    ticks = read_lake_dataset(spark, f"{lake}/raw/kafka_prices")
+    raw_rows = write_lake_dataset(raw, f"{lake}/{RAW_TICKS}", "event_time")
+    ticks = read_lake_dataset(spark, f"{lake}/{RAW_TICKS}")
     aggs = materialize(bars.bar_aggregates(ticks, defaults.BAR_WIDTHS), f"{work}/bar_aggregates")
     totals = materialize(bars.symbol_totals(ticks), f"{work}/symbol_totals")
     stored_profiles = _stored(spark, stores.profiles, tables.PROFILE_STORE_SCHEMA)
@@ -99,7 +101,7 @@ def backfill(
     merged_candles = stores.candles.replace(storage.upsert_candles(stored_candles, candles, as_of_ms))
     merged_stats = _merge_stats(stores.stats, stats)
     merged_profiles = stores.profiles.replace(storage.upsert_profiles(stored_profiles, profiles))
-    lake_rows = write_lake(spark, lake, None, candles, stats, profiles, raw_rows=raw_rows)
+    lake_rows = write_lake(spark, lake, candles, stats, profiles, raw_rows=raw_rows)
     report = bars.report_from_totals(totals)
     rows = _lake_counts(lake_rows)
     counts = {
@@ -126,41 +128,69 @@ def refresh_cutoff(as_of_ms: int, lookback_minutes: int, align_minutes: int = ma
     return start - start % align
 
 
+def unread(log: DataFrame, raw: DataFrame) -> DataFrame:
+    """The log records after the last one of each partition that the raw dataset holds."""
+    # One row per topic partition.
+    seen = raw.groupBy("partition").agg(F.max("offset").alias("_last"))
+    fresh = log.join(F.broadcast(seen), "partition", "left").where(F.col("_last").isNull() | (F.col("offset") > F.col("_last")))
+    return fresh.select(*log.columns)
+
+
+def resume_time(spark: SparkSession, lake: str) -> int | None:
+    """Log time in epoch ms from which unread records may exist; None without a lake, to read from the earliest."""
+    raw = read_written(spark, f"{lake}/{RAW_TICKS}", RAW_TICK_SCHEMA)
+    last = raw.groupBy("partition").agg(F.max("log_ts").alias("last"))
+    return last.agg(F.unix_millis(F.min("last"))).first()[0]
+
+
 def refresh(
     spark: SparkSession, log: DataFrame, stores: ServingStores, lake: str, as_of_ms: int,
     lookback_minutes: int = defaults.LOOKBACK_MINUTES,
 ) -> BatchResult:
-    """Recompute bars from the cutoff on and merge them; stored rows before it stay.
+    """Add the unread part of the log to the lake and bring all results up to date.
+
+    ``log`` may be the whole log or start anywhere up to ``resume_time``. Only
+    unread records are decoded. Bars are recomputed from the raw lake ticks of the
+    days that the new ticks fall on, however late or early those are, and of the
+    days from the cutoff on. The lake then equals a backfill's. In the serving
+    tables buckets from the cutoff on are replaced and earlier rows stay. Profiles
+    are taken from the lake's hourly candles, which hold every timed tick.
 
-    Lake datasets are rewritten only for the UTC days the refresh touches,
-    recomputed from the start of the first such day. Profile volume totals are
-    summed from the merged hourly candles, so they equal a backfill's.
+    The raw ticks are appended last: a run that fails before has marked nothing
+    as read, and the next one does its work again.
     """
     cutoff = refresh_cutoff(as_of_ms, lookback_minutes)
-    day_start = cutoff - cutoff % MS_PER_DAY
-    recent_log = log.where(F.col("timestamp") >= ms_to_ts(day_start - MAX_CLOCK_SKEW_MS))
     work = new_run_dir(spark, "refresh-work")
-    ticks = ingest.valid_ticks(ingest.decode_ticks(recent_log)).where(F.col("timestamp") >= F.lit(day_start))
-    ticks = materialize(ticks, f"{work}/ticks")
+    raw_path = f"{lake}/{RAW_TICKS}"
+    raw = read_written(spark, raw_path, RAW_TICK_SCHEMA)
+    new = materialize(ingest.valid_ticks(ingest.decode_ticks(unread(log, raw))), f"{work}/new_ticks")
+    dated = new.withColumn("date", utc_date("timestamp"))
+    days = dated.where("date is not null").select("date").distinct()
+    # One row per day, in practice a few.
+    touched = [r["date"] for r in days.collect()]
+    due = F.col("date").isin(touched) | (F.col("date") >= utc_date(F.lit(cutoff))) if touched else F.col("date") >= utc_date(F.lit(cutoff))
+    ticks = raw.where(due).unionByName(dated.select(raw.columns).where(due))
     aggs = materialize(bars.bar_aggregates(ticks, defaults.BAR_WIDTHS), f"{work}/bar_aggregates")
+
     fresh = aggs.where(F.col("bucket_ms") >= F.lit(cutoff))
     candles, stats = bars.candles_from(fresh), bars.stats_from(fresh)
     merged_candles = stores.candles.replace(storage.upsert_candles(_stored(spark, stores.candles, tables.CANDLE_STORE_SCHEMA), candles, as_of_ms))
     merged_stats = _merge_stats(stores.stats, stats)
 
-    hourly = merged_candles.where(F.col("interval") == "1h")
-    volumes = hourly.groupBy("symbol").agg(F.sum("volume").alias("volume_total"))
-    totals = bars.symbol_totals(ticks.where(F.col("timestamp") >= F.lit(cutoff)))
+    rows = write_bars(lake, bars.candles_from(aggs), bars.stats_from(aggs), dynamic=True)
+    hourly = read_written(spark, f"{lake}/processed/ohlcv_1h", candles.schema)
+    totals = hourly.groupBy("symbol").agg(F.max_by("close", "open_time").alias("last_price"), F.sum("volume").alias("volume_total"))
     stored_profiles = _stored(spark, stores.profiles, tables.PROFILE_STORE_SCHEMA)
-    latest = totals.where("timed_ticks > 0").select("symbol", "last_price")
-    fresh_profiles = bars.profile_change(latest.join(volumes, "symbol", "left"), stored_profiles).select(
+    profiles = materialize(bars.profile_change(totals, stored_profiles).select(
         "symbol", "last_price", "volume_total", "price_change_pct", ms_to_ts(as_of_ms).alias("updated_at")
-    )
-    merged_profiles = stores.profiles.replace(storage.upsert_profiles(stored_profiles, fresh_profiles))
+    ), f"{work}/profiles")
+    merged_profiles = stores.profiles.replace(storage.upsert_profiles(stored_profiles, profiles))
+    rows["processed/symbol_profiles"] = write_profiles(lake, profiles)
 
-    all_candles, all_stats = bars.candles_from(aggs), bars.stats_from(aggs)
-    lake_rows = write_lake(spark, lake, ticks, all_candles, all_stats, fresh_profiles, dynamic=True)
-    return BatchResult(merged_candles, merged_stats, merged_profiles, bars.report_from_totals(totals), lake_rows, _lake_counts(lake_rows))
+    report = bars.report_from_totals(bars.symbol_totals(materialize(ticks.where(F.col("timestamp") >= F.lit(cutoff)), f"{work}/recent")))
+    rows[RAW_TICKS] = write_lake_dataset(new, raw_path, "event_time", append=True)
+    lake_rows = dataset_rows(spark, rows)
+    return BatchResult(merged_candles, merged_stats, merged_profiles, report, lake_rows, rows)
 
 
 def _run_stores(spark: SparkSession, base: str, name: str) -> tuple[ServingStores, str]:

@@ -11,13 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickforge.plans.ingest import DECODED_TICKS_CTE
 from tickforge.sources.log import stream_file_log
+from tickforge.sources.sinks import is_folder, read_written
 from tickforge.sources.tables import RuleLoader, table_path
 from tickforge.streaming import streams
 from tickforge.workdir import new_run_dir
 
 
 def _log(spark: SparkSession, base: str) -> DataFrame:
-    return stream_file_log(spark, base, glob="tick_log.parquet", spread_to=spark.sparkContext.defaultParallelism)
+    """The stored log as a stream: a folder is streamed file by file, a single file as one arrival."""
+    path, cores = table_path(base, "tick_log"), spark.sparkContext.defaultParallelism
+    if is_folder(spark, path):
+        return stream_file_log(spark, path, spread_to=cores)
+    return stream_file_log(spark, base, glob="tick_log.parquet", spread_to=cores)
 
 
 def _run(query) -> None:
@@ -29,13 +34,13 @@ def _run(query) -> None:
 def log_stream(spark: SparkSession, base: str) -> DataFrame:
     run = new_run_dir(spark, "log_tail")
     _run(streams.start_log_tail(_log(spark, base), f"{run}/out", f"{run}/checkpoint", streams.CATCH_UP_TRIGGER))
-    return spark.read.parquet(f"{run}/out")
+    return read_written(spark, f"{run}/out", streams.RECORD_SCHEMA)
 
 
 def stream_ticks(spark: SparkSession, base: str) -> DataFrame:
     run = new_run_dir(spark, "tick_feed")
     _run(streams.start_tick_feed(_log(spark, base), f"{run}/checkpoint", f"{run}/out", streams.CATCH_UP_TRIGGER))
-    return spark.read.parquet(f"{run}/out")
+    return read_written(spark, f"{run}/out", streams.TICK_SCHEMA)
 
 
 def stream_points(spark: SparkSession, base: str) -> DataFrame:

@@ -17,7 +17,7 @@ from tickforge.operators import bars, storage
 from tickforge.plans import bars as bars_plans
 from tickforge.plans.ingest import valid
 from tickforge.sources import tables
-from tickforge.sources.sinks import ServingTable, materialize, read_lake_dataset, write_lake_dataset
+from tickforge.sources.sinks import ServingTable, exists, materialize, read_lake_dataset, write_lake_dataset
 from tickforge.workdir import new_run_dir
 
 
@@ -37,12 +37,26 @@ def profile_upsert(spark: SparkSession, base: str, as_of=defaults.AS_OF) -> Data
     return merged.select("symbol", "last_price", "volume_total", "price_change_pct", "updated_at", "origin")
 
 
+def append_candles(spark: SparkSession, new: DataFrame, location: str, stored: DataFrame | None = None) -> DataFrame:
+    """Append candles to the table at ``location``, creating it when missing; returns the whole table.
+
+    No key is checked and nothing is rewritten. ``stored`` holds rows that an
+    earlier table left elsewhere.
+    """
+    columns = ["symbol", "interval", "open_time", "open", "high", "low", "close", "volume", "trade_count"]
+    if stored is None:
+        stored = spark.createDataFrame([], tables.CANDLE_STORE_SCHEMA)
+    rows = storage.append_rows(stored.limit(0), new, columns)
+    rows.write.mode("append").parquet(location)
+    old = storage.append_rows(stored, new.limit(0), columns)
+    return old.unionByName(spark.read.schema(rows.schema).parquet(location))
+
+
 def serving_append(spark: SparkSession, base: str) -> DataFrame:
     """Append fresh candles to the candle table as they are (no key check)."""
     new = bars.candles_from(bars.bar_aggregates(valid(spark, base), defaults.BAR_WIDTHS))
-    table = ServingTable(spark, new_run_dir(spark, "candles"), seed=tables.candle_store(spark, base))
-    columns = ["symbol", "interval", "open_time", "open", "high", "low", "close", "volume", "trade_count"]
-    return table.replace(storage.append_rows(table.read(), new, columns))
+    stored = tables.candle_store(spark, base) if exists(spark, tables.table_path(base, "candle_store")) else None
+    return append_candles(spark, new, f"{new_run_dir(spark, 'candles')}/appended", stored)
 
 
 class Conformed(NamedTuple):
@@ -69,31 +83,31 @@ LAKE_DATASETS = (
 )
 
 
-def write_lake(
-    spark: SparkSession, lake: str, raw: DataFrame | None, candles: DataFrame, stats: DataFrame, profiles: DataFrame,
-    dynamic: bool = False, raw_rows: int | None = None,
-) -> DataFrame:
-    """Write the six lake datasets of a batch run under ``lake``; one row per dataset.
-
-    Pass ``raw=None`` with ``raw_rows`` when the raw dataset was written already.
-    """
-    if raw is not None:
-        raw_rows = write_lake_dataset(raw, f"{lake}/raw/kafka_prices", "event_time", dynamic=dynamic)
-    rows = {"raw/kafka_prices": raw_rows}
+def write_bars(lake: str, candles: DataFrame, stats: DataFrame, dynamic: bool = False) -> dict[str, int]:
+    """Write the candle and statistics datasets; ``dynamic`` replaces only the days present. Returns their row counts."""
+    rows = {}
     for label in ("1h", "4h"):
-        rows[f"processed/ohlcv_{label}"] = write_lake_dataset(
-            candles.where(F.col("interval") == label), f"{lake}/processed/ohlcv_{label}", "open_time", dynamic=dynamic, cluster=True
-        )
-        rows[f"processed/market_stats_{label}"] = write_lake_dataset(
-            stats.where(F.col("window_label") == label), f"{lake}/processed/market_stats_{label}", "window_start",
-            dynamic=dynamic, cluster=True,
-        )
-    rows["processed/symbol_profiles"] = write_lake_dataset(
-        profiles, f"{lake}/processed/symbol_profiles", "updated_at", dynamic=dynamic, cluster=True
-    )
+        for name, df, time in (("ohlcv", candles.where(F.col("interval") == label), "open_time"), ("market_stats", stats.where(F.col("window_label") == label), "window_start")):
+            rows[f"processed/{name}_{label}"] = write_lake_dataset(df, f"{lake}/processed/{name}_{label}", time, dynamic=dynamic, cluster=True)
+    return rows
+
+
+def write_profiles(lake: str, profiles: DataFrame) -> int:
+    """Replace the profile dataset, which holds the current profile of every symbol."""
+    return write_lake_dataset(profiles, f"{lake}/processed/symbol_profiles", "updated_at", cluster=True)
+
+
+def dataset_rows(spark: SparkSession, rows: dict[str, int]) -> DataFrame:
     return spark.createDataFrame([(name, rows[name]) for name in LAKE_DATASETS], "dataset string, rows long")
 
 
+def write_lake(spark: SparkSession, lake: str, candles: DataFrame, stats: DataFrame, profiles: DataFrame, raw_rows: int) -> DataFrame:
+    """Write the datasets made from the raw ticks, of which ``raw_rows`` were written already; one row per dataset."""
+    rows = {"raw/kafka_prices": raw_rows, **write_bars(lake, candles, stats)}
+    rows["processed/symbol_profiles"] = write_profiles(lake, profiles)
+    return dataset_rows(spark, rows)
+
+
 def lake_write(spark: SparkSession, base: str, as_of=defaults.AS_OF) -> DataFrame:
     """Write the six lake datasets; the log is decoded once, into the raw dataset."""
     lake = new_run_dir(spark, "lake")
@@ -102,7 +116,7 @@ def lake_write(spark: SparkSession, base: str, as_of=defaults.AS_OF) -> DataFram
     work = new_run_dir(spark, "lake-work")
     aggs = materialize(bars.bar_aggregates(ticks, defaults.BAR_WIDTHS), f"{work}/bar_aggregates")
     profiles = bars.symbol_profiles(ticks, tables.profile_store(spark, base), to_epoch_ms(as_of))
-    return write_lake(spark, lake, None, bars.candles_from(aggs), bars.stats_from(aggs), profiles, raw_rows=raw_rows)
+    return write_lake(spark, lake, bars.candles_from(aggs), bars.stats_from(aggs), profiles, raw_rows=raw_rows)
 
 
 # Reference SQL (DuckDB) for the serving-table queries.

@@ -12,9 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from tickforge.sources.tables import LOG_SCHEMA
 
 
-def kafka_log_options(servers: str, topic: str, bounded: bool, start_timestamp_ms: int | None = None) -> dict:
+def kafka_log_options(
+    servers: str, topic: str, bounded: bool, start_timestamp_ms: int | None = None,
+    min_partitions: int | None = None, max_offsets_per_trigger: int | None = None,
+) -> dict:
     """Kafka source options for reading the tick topic.
 
+    ``min_partitions`` splits the offset ranges over more tasks than the topic
+    has partitions; ``max_offsets_per_trigger`` bounds a stream's micro-batches.
+
     A bounded read starts at the earliest retained offsets (or at a start
     time) and tolerates offsets that expired: a start at ``latest`` is
     meaningless for a batch. A stream resumes from its checkpoint and starts
@@ -27,18 +33,20 @@ def kafka_log_options(servers: str, topic: str, bounded: bool, start_timestamp_m
         options["startingOffsets"] = "earliest" if bounded else "latest"
     if bounded:
         options["endingOffsets"] = "latest"
+    elif max_offsets_per_trigger:
+        options["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
+    if min_partitions:
+        options["minPartitions"] = str(min_partitions)
     return options
 
 
-def read_kafka_log(spark: SparkSession, servers: str, topic: str, start_timestamp_ms: int | None = None) -> DataFrame:
-    return spark.read.format("kafka").options(**kafka_log_options(servers, topic, True, start_timestamp_ms)).load()
+def read_kafka_log(spark: SparkSession, servers: str, topic: str, start_timestamp_ms: int | None = None, min_partitions: int | None = None) -> DataFrame:
+    return spark.read.format("kafka").options(**kafka_log_options(servers, topic, True, start_timestamp_ms, min_partitions)).load()
 
 
-def stream_kafka_log(spark: SparkSession, servers: str, topic: str, min_partitions: int | None = None) -> DataFrame:
-    """The tick topic as a stream; ``min_partitions`` splits offset ranges over more tasks than topic partitions."""
-    options = kafka_log_options(servers, topic, False)
-    if min_partitions:
-        options["minPartitions"] = str(min_partitions)
+def stream_kafka_log(spark: SparkSession, servers: str, topic: str, min_partitions: int | None = None, max_offsets_per_trigger: int | None = None) -> DataFrame:
+    """The tick topic as a stream (options as in ``kafka_log_options``)."""
+    options = kafka_log_options(servers, topic, False, None, min_partitions, max_offsets_per_trigger)
     return spark.readStream.format("kafka").options(**options).load()
 
 

@@ -17,7 +17,7 @@ from tickforge.functions.columns import ts_to_ms, utc_date
 LAKE_PARTITION = "date"
 
 
-def write_lake_dataset(df: DataFrame, path: str, time_col: str, sort_cols=("symbol",), dynamic: bool = False, cluster: bool = False) -> int:
+def write_lake_dataset(df: DataFrame, path: str, time_col: str, sort_cols=("symbol",), dynamic: bool = False, cluster: bool = False, append: bool = False) -> int:
     """Write one lake dataset partitioned by UTC date of ``time_col``; return its row count.
 
     Tick-sized data is written by the tasks that produced it, with no
@@ -25,18 +25,16 @@ def write_lake_dataset(df: DataFrame, path: str, time_col: str, sort_cols=("symb
     one or two date folders, its rows sorted by (symbol, time). ``cluster``
     gathers each date into one task first, for aggregated datasets whose
     days are small (symbols x buckets), so each date folder holds one file.
-    ``dynamic`` rewrites only the dates present in ``df``; otherwise the whole
-    dataset is replaced. The row count is observed during the write.
+    ``dynamic`` rewrites only the dates present in ``df``, ``append`` adds to
+    what is there; otherwise the whole dataset is replaced. The row count is observed during the write.
     """
     obs = Observation(f"rows_{abs(hash(path))}")
     dated = df.withColumn(LAKE_PARTITION, utc_date(ts_to_ms(time_col)))
     if cluster:
         dated = dated.repartition(LAKE_PARTITION)
     ordered = dated.sortWithinPartitions(LAKE_PARTITION, *sort_cols, time_col)
-    writer = ordered.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").partitionBy(LAKE_PARTITION)
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
+    writer = ordered.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append" if append else "overwrite").partitionBy(LAKE_PARTITION)
+    writer.option("partitionOverwriteMode", "dynamic" if dynamic else "static").parquet(path)
     return int(obs.get["rows"])
 
 
@@ -61,6 +59,23 @@ def _fs(spark: SparkSession, location: str):
     return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def is_folder(spark: SparkSession, location: str) -> bool:
+    path, fs = _fs(spark, location)
+    return fs.exists(path) and fs.getFileStatus(path).isDirectory()
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    path, fs = _fs(spark, location)
+    return fs.exists(path)
+
+
+def read_written(spark: SparkSession, location: str, schema: str) -> DataFrame:
+    """A table that jobs write to; empty, with its columns, before the first write."""
+    if not exists(spark, location):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(location)
+
+
 class ServingTable:
     """A serving table kept as Parquet, rewritten whole on each change.
 

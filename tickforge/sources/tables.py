@@ -41,17 +41,18 @@ def read_table(spark: SparkSession, base: str, name: str, schema: str | None = N
 
 
 def spread(df: DataFrame, order: tuple[str, ...], min_partitions: int | None = None) -> DataFrame:
-    """Split a scan that yields fewer splits than the cluster has cores.
+    """Split a scan that yields under a quarter of the splits that the cluster has cores for.
 
     JSON decoding is the costliest step per record; a log stored as a few
     large row groups would otherwise decode in a few tasks. Rows are range
     partitioned in log order, so each task still holds a contiguous stretch
     of time: bucketed aggregates pre-aggregate better on the map side and
     date-partitioned writes produce few files per task. The split count is
-    known at planning time, and a scan of many files is left alone.
+    known at planning time. With more splits than that the shuffle would cost
+    more than the idle cores, so such a scan is left alone.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    if 4 * df.rdd.getNumPartitions() < target:
         return df.repartitionByRange(target, *order)
     return df
 

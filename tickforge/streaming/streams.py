@@ -23,9 +23,19 @@ from pyspark.sql.streaming import StreamingQuery
 from tickforge.functions.columns import event_ms_of_key, ms_to_ts, order_key, round_half_away, utc_date, utc_hms
 from tickforge.operators import alerts, forecast, ingest
 from tickforge.operators.series import dedup_points, to_market_points
+from tickforge.sources.sinks import ServingTable, read_written
 
 LIVE_TRIGGER = {"processingTime": "2 seconds"}
 CATCH_UP_TRIGGER = {"availableNow": True}
+RECORD_SCHEMA = "partition int, offset long, log_ts timestamp, key_text string, value_text string"
+TICK_SCHEMA = "partition int, offset long, symbol string, price double, volume double, timestamp long"
+POINT_LOG_SCHEMA = "partition int, offset long, symbol string, timestamp long, price double, volume double, date date"
+FORECAST_LOG_SCHEMA = (
+    "partition int, offset long, symbol string, timestamp long, price double, "
+    "predicted_price double, trend string, confidence_score double"
+)
+MESSAGE_SCHEMA = "key string, value string"
+LATEST_SCHEMA = "symbol string, _key decimal(38,0), price double"
 
 
 def _require(checkpoint: str | None) -> str:
@@ -47,11 +57,21 @@ def start_log_tail(log_stream: DataFrame, out: str, checkpoint: str, trigger: di
     return _start(records.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint, trigger, "log_tail")
 
 
+def show_all(batch: DataFrame, batch_id: int) -> None:
+    """Print every row of a micro-batch in full."""
+    for row in batch.toLocalIterator():
+        print(batch_id, *row, sep="\t")
+
+
 def start_tick_feed(log_stream: DataFrame, checkpoint: str, out: str | None = None, trigger: dict | None = None) -> StreamingQuery:
-    """Decoded ticks, unfiltered, appended to the console untruncated or to a table."""
+    """Decoded ticks, unfiltered, shown row by row as they arrive or appended to a table.
+
+    The display fetches one partition at a time, so a large batch neither fills
+    the driver's memory nor gets cut.
+    """
     ticks = ingest.decode_ticks(log_stream).select("partition", "offset", "symbol", "price", "volume", "timestamp")
     if out is None:
-        writer = ticks.writeStream.format("console").option("truncate", "false").option("numRows", 1_000)
+        writer = ticks.writeStream.foreachBatch(show_all)
     else:
         writer = ticks.writeStream.format("parquet").option("path", out)
     return _start(writer.outputMode("append"), checkpoint, trigger, "tick_feed")
@@ -77,7 +97,7 @@ def read_market_points(spark: SparkSession, point_log: str, start_ms: int | None
     pruned and the millisecond filter is pushed into the Parquet scan, so a
     chart over two hours reads two hours of points, not the whole table.
     """
-    log = spark.read.parquet(point_log)
+    log = read_written(spark, point_log, POINT_LOG_SCHEMA)
     if start_ms is not None:
         log = log.where((F.col("date") >= utc_date(F.lit(start_ms))) & (F.col("timestamp") >= F.lit(start_ms)))
     if end_ms is not None:
@@ -101,7 +121,7 @@ def start_forecasts(log_stream: DataFrame, out: str, checkpoint: str, trigger: d
 def read_forecast_points(spark: SparkSession, forecast_log: str) -> DataFrame:
     from tickforge.plans.forecast import forecast_points_of
 
-    return forecast_points_of(spark.read.parquet(forecast_log))
+    return forecast_points_of(read_written(spark, forecast_log, FORECAST_LOG_SCHEMA))
 
 
 # -- alerts ----------------------------------------------------------------------
@@ -137,12 +157,15 @@ def alert_batch_handler(load_rules: Callable[[], DataFrame], publish: Publisher,
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        messages = alerts.alert_messages(alerts.match_alerts(batch, load_rules(), include_inactive)).persist()
+        # One reading of the rules serves the size check and the match, so an edit can't fall in between.
+        rules = load_rules().persist()
+        messages = alerts.alert_messages(alerts.match_alerts(batch, rules, include_inactive)).persist()
         try:
             if not messages.isEmpty():
                 publish(messages, batch_id)
         finally:
             messages.unpersist()
+            rules.unpersist()
 
     return handle
 
@@ -154,7 +177,8 @@ def start_alerts(log_stream: DataFrame, load_rules: Callable[[], DataFrame], pub
 
 
 def read_alert_messages(spark: SparkSession, directory: str) -> DataFrame:
-    return spark.read.parquet(directory).select("key", "value")
+    """All published messages; none if no batch matched anything."""
+    return read_written(spark, directory, MESSAGE_SCHEMA).select("key", "value")
 
 
 # -- latest price ------------------------------------------------------------------
@@ -168,19 +192,19 @@ def latest_state(log_stream: DataFrame) -> DataFrame:
 
 
 def start_latest_price(log_stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Emit each symbol's newest price whenever it gets new ticks (update mode)."""
+    """Write each symbol's newest price with every batch: one small table, one row per symbol."""
 
-    def write(updates: DataFrame, batch_id: int) -> None:
-        updates.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+    def write(prices: DataFrame, batch_id: int) -> None:
+        prices.coalesce(1).write.mode("overwrite").parquet(f"{out}/version={batch_id}")
 
-    writer = latest_state(log_stream).writeStream.outputMode("update").foreachBatch(write)
+    writer = latest_state(log_stream).writeStream.outputMode("complete").foreachBatch(write)
     return _start(writer, checkpoint, trigger, "latest_price")
 
 
 def read_latest_prices(spark: SparkSession, out: str, now_ms: int | None = None, stale_ms: int = 10_000) -> DataFrame:
-    """Latest price per symbol from the emitted updates; with a clock, stale symbols drop out."""
-    updates = spark.read.parquet(out)
-    newest = updates.groupBy("symbol").agg(F.max("_key").alias("_key"), F.max_by("price", "_key").alias("price"))
+    """Latest price per symbol, from the newest table written; with a clock, stale symbols drop out."""
+    current = ServingTable(spark, out, spark.createDataFrame([], LATEST_SCHEMA))
+    newest = current.read()
     ms = event_ms_of_key(F.col("_key"))
     rows = newest.select(
         "symbol",
