@@ -45,7 +45,8 @@ def with_fingerprint(rows: DataFrame, text: str, output: str = "fingerprint") ->
         "__hashes": F.transform("__paragraphs", lambda p: F.sha2(p, 512)),
         "__sentences": F.filter(sentences, lambda s: s != ""),
     })
-    hashed = hashed.withColumns({f"__bits{seed}": F.transform("__sentences", lambda s, seed=seed: F.xxhash64(F.lit(seed), s)) for seed in range(SEEDS)})
+    seeded = lambda seed: lambda s: F.xxhash64(F.lit(seed), s)
+    hashed = hashed.withColumns({f"__bits{seed}": F.transform("__sentences", seeded(seed)) for seed in range(SEEDS)})
     word = lambda k: lambda h: F.conv(F.substring(h, 1 + WORD_HEX * k, WORD_HEX), 16, 10).cast("long")
     lane = lambda k: lambda h: F.shiftrightunsigned(h, k).bitwiseAND(F.lit(ONES))
     digest = [_total(F.col("__hashes"), word(k), WORD_MASK) for k in range(DIGEST_WORDS)]

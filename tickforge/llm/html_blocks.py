@@ -15,6 +15,7 @@ INLINE = frozenset(
 ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("td", "th", "tr"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 LISTS = frozenset(("ul", "ol", "dl", "table"))
 NAME = re.compile(r"[a-z]+")
+TAG_START = re.compile(r"<[a-zA-Z/!?]")
 
 
 @dataclass
@@ -95,8 +96,12 @@ def leaf_blocks(html: str | None) -> list[Block]:
 
     Unclosed and truncated markup is read as far as it goes; null gives no blocks.
     """
+    html = html or ""
+    cut = html.rfind("<")
+    if cut > html.rfind(">") and TAG_START.match(html, cut):
+        html = html[:cut]
     reader = _Reader()
-    reader.feed(html or "")
+    reader.feed(html)
     reader.close()
     reader.flush()
     return reader.blocks
