@@ -23,7 +23,7 @@ def test_both_bar_widths_share_one_shuffle(spark):
 def test_decode_parses_each_payload_once(spark):
     plan = _plan(ingest.valid_ticks(ingest.decode_ticks(tick_log(spark))).where("price > 1"))
     below_generate = plan.split("Generate")[1]
-    assert below_generate.count("parseJson") == 1
+    assert below_generate.count("from_json") == 1
 
 
 def test_stored_points_prune_dates_and_push_time_filter(spark, tmp_path):
@@ -35,3 +35,37 @@ def test_stored_points_prune_dates_and_push_time_filter(spark, tmp_path):
     plan = _plan(points)
     assert "PartitionFilters: [isnotnull(date" in plan and "PushedFilters: [IsNotNull(timestamp), GreaterThanOrEqual(timestamp" in plan
     assert points.count() == 8
+
+
+def test_charts_read_the_stored_points(spark, sf001, tmp_path):
+    """The same rows as from the log, and only the days and times in question are read."""
+    from tickforge.plans import market, series
+    from tickforge.plans.ingest import valid
+
+    streams.write_points(valid(spark, sf001), str(tmp_path / "market_points.parquet"))
+    for query in (series.price_history, series.latest_price, series.series_merge, market.market_overview, market.coin_detail):
+        stored, derived = (sorted(map(repr, query(spark, base).collect())) for base in (str(tmp_path), sf001))
+        assert stored == derived, query.__name__
+    for query in (series.latest_price, market.market_overview):
+        plan = _plan(query(spark, str(tmp_path)))
+        assert "PartitionFilters: [isnotnull(date" in plan and "GreaterThanOrEqual(timestamp" in plan
+
+
+def test_kafka_options_split_and_bound_the_reading():
+    from tickforge.sources.log import kafka_log_options
+
+    batch = kafka_log_options("b:1", "t", True, None, 64, 10)
+    assert batch["minPartitions"] == "64" and batch["startingOffsets"] == "earliest" and "maxOffsetsPerTrigger" not in batch
+    assert kafka_log_options("b:1", "t", False, None, None, 10)["maxOffsetsPerTrigger"] == "10"
+
+
+def test_appended_records_keep_positions_apart(spark, tmp_path):
+    from tickforge.sources.log import append_records
+
+    ticks = ingest.decode_ticks(tick_log(spark))
+    path = str(tmp_path / "log")
+    append_records(ingest.encode_ticks(ticks), path)
+    log = append_records(ingest.encode_ticks(ticks), path)
+    assert log.count() == 2 * ticks.count() == log.select("partition", "offset").distinct().count()
+    fields = ["symbol", "price", "volume", "timestamp"]
+    assert ingest.decode_ticks(log).select(fields).exceptAll(ticks.union(ticks).select(ticks.columns).select(fields)).count() == 0

@@ -28,7 +28,8 @@ def read_object(text: str | Column, *names: str) -> Column:
         F.concat(F.lit('{"object":'), col_of(text), F.lit(',"complete":true}')),
         f"object struct<{members}>, complete boolean", {"allowSingleQuotes": "false"},
     )
-    return F.when(outer["complete"], outer["object"])
+    # The filter reads the parsed text twice without parsing it twice, as a condition on it would.
+    return F.get(F.filter(F.array(outer), lambda parsed: parsed["complete"]), F.lit(0))["object"]
 
 
 def member(doc: Column, name: str) -> Column:

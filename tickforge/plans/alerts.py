@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tickforge.operators import alerts
 from tickforge.plans.ingest import DECODED_TICKS_CTE, decoded
 from tickforge.sources import tables
+from tickforge.streaming import streams
+from tickforge.workdir import new_run_dir
 
 
 def rules_scan(spark: SparkSession, base: str) -> DataFrame:
@@ -32,7 +34,10 @@ def alerts_volume_up(spark: SparkSession, base: str) -> DataFrame:
 
 
 def alert_messages(spark: SparkSession, base: str) -> DataFrame:
-    return alerts.alert_messages(alerts_match(spark, base))
+    """Publish one message per match to a new folder and return the messages."""
+    out = f"{new_run_dir(spark, 'alerts')}/messages"
+    streams.file_publisher(out)(alerts.alert_messages(alerts_match(spark, base)), 0)
+    return streams.read_alert_messages(spark, out)
 
 
 # Reference SQL (DuckDB) for the alert queries.

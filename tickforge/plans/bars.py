@@ -9,6 +9,8 @@ from tickforge.functions.columns import to_epoch_ms
 from tickforge.operators import bars
 from tickforge.plans.ingest import VALID_TICKS_CTE, valid
 from tickforge.sources import tables
+from tickforge.sources.sinks import materialize
+from tickforge.workdir import new_run_dir
 
 
 def ohlcv_1h(spark: SparkSession, base: str) -> DataFrame:
@@ -49,7 +51,9 @@ def stats_multi_interval(spark: SparkSession, base: str, widths=defaults.BAR_WID
 
 
 def bars_sorted(spark: SparkSession, base: str) -> DataFrame:
-    return bars.bars_sorted(bars.candles(valid(spark, base), 60))
+    # The candles are counted and then ranked; written once, the log is decoded once.
+    candles = materialize(bars.candles(valid(spark, base), 60), f"{new_run_dir(spark, 'sorted')}/candles")
+    return bars.bars_sorted(candles)
 
 
 def symbol_profiles(spark: SparkSession, base: str, as_of=defaults.AS_OF) -> DataFrame:

@@ -10,7 +10,9 @@ from tickforge.functions.columns import to_epoch_ms
 from tickforge.operators import forecast
 from tickforge.operators.series import price_history
 from tickforge.plans.ingest import VALID_TICKS_CTE, decoded, valid
-from tickforge.plans.series import market_points_of
+from tickforge.streaming import streams
+from tickforge.workdir import new_run_dir
+from tickforge.plans.series import points_between
 from tickforge.functions.columns import is_finite, ms_to_ts, position_key
 
 SCORED_COLUMNS = ["partition", "offset", "symbol", "price", "volume", "event_time", "predicted_price", "trend", "confidence_score"]
@@ -57,11 +59,14 @@ def forecast_points_of(scored: DataFrame) -> DataFrame:
 
 
 def forecast_points(spark: SparkSession, base: str) -> DataFrame:
-    return forecast_points_of(forecast.score(valid(spark, base)))
+    """Write the scored ticks of the log to a new forecast log and return its points."""
+    log = f"{new_run_dir(spark, 'forecasts')}/forecast_log.parquet"
+    streams.write_forecasts(forecast.score(valid(spark, base)), log)
+    return streams.read_forecast_points(spark, log)
 
 
 def forecast_series(spark: SparkSession, base: str, as_of=defaults.AS_OF, lookback_ms=defaults.SERIES_LOOKBACK_MS, predictor=forecast.last_value) -> DataFrame:
-    history = price_history(market_points_of(valid(spark, base)), to_epoch_ms(as_of), lookback_ms, defaults.SERIES_STEP_MS, None, predictor)
+    history = price_history(points_between(spark, base, to_epoch_ms(as_of) - lookback_ms, to_epoch_ms(as_of)), to_epoch_ms(as_of), lookback_ms, defaults.SERIES_STEP_MS, None, predictor)
     return history.select("symbol", "bucket_time", "real_price", "predicted_price")
 
 

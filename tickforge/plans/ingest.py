@@ -9,6 +9,8 @@ from tickforge import defaults
 from tickforge.functions.columns import to_epoch_ms
 from tickforge.operators import ingest
 from tickforge.sources import tables
+from tickforge.sources.log import append_records
+from tickforge.workdir import new_run_dir
 
 
 def decoded(spark: SparkSession, base: str) -> DataFrame:
@@ -56,11 +58,16 @@ def trade_normalize(spark: SparkSession, base: str) -> DataFrame:
 
 
 def tick_publish(spark: SparkSession, base: str) -> DataFrame:
-    return ingest.encode_ticks(trade_normalize(spark, base))
+    """Append the ticks of all usable frames to a new tick log; returns its records."""
+    records = ingest.encode_ticks(trade_normalize(spark, base))
+    return append_records(records, f"{new_run_dir(spark, 'publish')}/tick_log.parquet").select("key", "value")
 
 
 def trade_ingest(spark: SparkSession, base: str) -> DataFrame:
-    return ingest.ingest_trades(tables.trade_frames(spark, base), tables.symbol_watch(spark, base))
+    """Append the tracked ticks of the frames to a new tick log, at the time the frames came in."""
+    records = ingest.ingest_trades(tables.trade_frames(spark, base), tables.symbol_watch(spark, base))
+    log = append_records(records, f"{new_run_dir(spark, 'ingest')}/tick_log.parquet", time="received_at")
+    return log.select(F.col("timestamp").alias("received_at"), "key", "value")
 
 
 # Reference SQL (DuckDB, tables registered as views under their names) stating

@@ -9,34 +9,55 @@ from tickforge import defaults
 from tickforge.functions.columns import to_epoch_ms
 from tickforge.operators import series
 from tickforge.plans.ingest import VALID_TICKS_CTE, valid
+from tickforge.sources.sinks import exists, materialize
+from tickforge.sources.tables import table_path
+from tickforge.streaming import streams
+from tickforge.workdir import new_run_dir
 
 
 def market_points_of(ticks: DataFrame) -> DataFrame:
     return series.dedup_points(ticks)
 
 
-def _points(spark: SparkSession, base: str) -> DataFrame:
-    return market_points_of(valid(spark, base))
+def points_between(spark: SparkSession, base: str, start_ms: int, end_ms: int) -> DataFrame:
+    """The market points of [start_ms, end_ms).
+
+    They come from the point table ``market_points`` of the folder, of which only
+    the days and row groups in question are read. A folder without one has
+    them derived from the tick log.
+    """
+    stored = table_path(base, "market_points")
+    if exists(spark, stored):
+        return streams.read_points(spark, stored, start_ms, end_ms)
+    points = market_points_of(valid(spark, base))
+    return points.where((F.col("event_ms") >= F.lit(start_ms)) & (F.col("event_ms") < F.lit(end_ms)))
+
+
+def _recent(spark: SparkSession, base: str, as_of, lookback_ms: int) -> DataFrame:
+    return points_between(spark, base, to_epoch_ms(as_of) - lookback_ms, to_epoch_ms(as_of))
 
 
 def points_dedup(spark: SparkSession, base: str) -> DataFrame:
-    return _points(spark, base).select("symbol", "event_time", "price", "volume")
+    return market_points_of(valid(spark, base)).select("symbol", "event_time", "price", "volume")
 
 
 def market_points(spark: SparkSession, base: str) -> DataFrame:
-    return series.to_market_points(_points(spark, base))
+    """Write the valid ticks of the log to a new point table and return its points."""
+    table = f"{new_run_dir(spark, 'points')}/market_points.parquet"
+    streams.write_points(valid(spark, base), table)
+    return streams.read_market_points(spark, table)
 
 
 def series_scan(spark, base, as_of=defaults.AS_OF, lookback_ms=defaults.SERIES_LOOKBACK_MS, field="price", symbol=None) -> DataFrame:
-    return series.series_scan(_points(spark, base), to_epoch_ms(as_of), lookback_ms, field, symbol)
+    return series.series_scan(_recent(spark, base, as_of, lookback_ms), to_epoch_ms(as_of), lookback_ms, field, symbol)
 
 
 def downsample_last(spark, base, as_of=defaults.AS_OF, lookback_ms=defaults.SERIES_LOOKBACK_MS, step_ms=defaults.SERIES_STEP_MS) -> DataFrame:
-    return series.downsample_last(_points(spark, base), to_epoch_ms(as_of), lookback_ms, step_ms)
+    return series.downsample_last(_recent(spark, base, as_of, lookback_ms), to_epoch_ms(as_of), lookback_ms, step_ms)
 
 
 def price_history(spark, base, as_of=defaults.AS_OF, lookback_ms=defaults.SERIES_LOOKBACK_MS, symbol=None) -> DataFrame:
-    return series.price_history(_points(spark, base), to_epoch_ms(as_of), lookback_ms, defaults.SERIES_STEP_MS, symbol)
+    return series.price_history(_recent(spark, base, as_of, lookback_ms), to_epoch_ms(as_of), lookback_ms, defaults.SERIES_STEP_MS, symbol)
 
 
 def sparkline(spark, base, as_of=defaults.AS_OF, lookback_ms=defaults.SERIES_LOOKBACK_MS) -> DataFrame:
@@ -44,11 +65,11 @@ def sparkline(spark, base, as_of=defaults.AS_OF, lookback_ms=defaults.SERIES_LOO
 
 
 def latest_price(spark, base, as_of=defaults.AS_OF, lookback_ms=defaults.LATEST_LOOKBACK_MS, symbol=None) -> DataFrame:
-    return series.latest_price(_points(spark, base), to_epoch_ms(as_of), lookback_ms, symbol)
+    return series.latest_price(_recent(spark, base, as_of, lookback_ms), to_epoch_ms(as_of), lookback_ms, symbol)
 
 
 def active_symbols(spark, base, as_of=defaults.AS_OF, lookback_ms=defaults.SERIES_LOOKBACK_MS) -> DataFrame:
-    return series.active_symbols(_points(spark, base), to_epoch_ms(as_of), lookback_ms)
+    return series.active_symbols(_recent(spark, base, as_of, lookback_ms), to_epoch_ms(as_of), lookback_ms)
 
 
 def series_index(spark, base, as_of=defaults.AS_OF) -> DataFrame:
@@ -74,9 +95,11 @@ def default_live_until(as_of) -> int:
 
 
 def series_merge(spark, base, as_of=defaults.AS_OF, live_until=None, symbol=None, buffer: int = defaults.CHART_BUFFER) -> DataFrame:
-    points = _points(spark, base)
     as_of_ms = to_epoch_ms(as_of)
     until_ms = default_live_until(as_of) if live_until is None else to_epoch_ms(live_until)
+    # History and live updates both read these points, so they are computed once.
+    recent = points_between(spark, base, as_of_ms - defaults.SERIES_LOOKBACK_MS, max(as_of_ms, until_ms) + 1)
+    points = materialize(recent, f"{new_run_dir(spark, 'chart')}/points")
     history = series.price_history(points, as_of_ms, defaults.SERIES_LOOKBACK_MS, defaults.SERIES_STEP_MS, symbol)
     if symbol is not None:
         points = points.where(F.col("symbol") == F.upper(F.lit(symbol)))

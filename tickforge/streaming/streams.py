@@ -82,27 +82,41 @@ def start_tick_feed(log_stream: DataFrame, checkpoint: str, out: str | None = No
 POINT_LOG_COLUMNS = ["partition", "offset", "symbol", "timestamp", "price", "volume"]
 
 
+def point_log(ticks: DataFrame) -> DataFrame:
+    """Timed ticks as rows of the point table, which is partitioned by date."""
+    return ticks.where(F.col("timestamp").isNotNull()).select(*POINT_LOG_COLUMNS, utc_date("timestamp").alias("date"))
+
+
+def write_points(ticks: DataFrame, out: str) -> None:
+    """Append valid ticks to the point table in one batch, for a backfill of what the stream missed."""
+    point_log(ticks).write.mode("append").partitionBy("date").parquet(out)
+
+
 def start_point_ingest(log_stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Valid, timed ticks appended to the point log; malformed records are dropped, not fatal."""
-    ticks = ingest.valid_ticks(ingest.decode_ticks(log_stream)).where(F.col("timestamp").isNotNull())
-    points = ticks.select(*POINT_LOG_COLUMNS, utc_date("timestamp").alias("date"))
+    points = point_log(ingest.valid_ticks(ingest.decode_ticks(log_stream)))
     writer = points.writeStream.format("parquet").option("path", out).partitionBy("date").outputMode("append")
     return _start(writer, checkpoint, trigger, "point_ingest")
 
 
-def read_market_points(spark: SparkSession, point_log: str, start_ms: int | None = None, end_ms: int | None = None) -> DataFrame:
-    """The market_data point table: one row per (symbol, millisecond), last write wins.
+def read_points(spark: SparkSession, location: str, start_ms: int | None = None, end_ms: int | None = None) -> DataFrame:
+    """Stored points, one row per (symbol, millisecond), last write wins.
 
     With a time range [start_ms, end_ms), the date partitions outside it are
     pruned and the millisecond filter is pushed into the Parquet scan, so a
     chart over two hours reads two hours of points, not the whole table.
     """
-    log = read_written(spark, point_log, POINT_LOG_SCHEMA)
+    log = read_written(spark, location, POINT_LOG_SCHEMA)
     if start_ms is not None:
         log = log.where((F.col("date") >= utc_date(F.lit(start_ms))) & (F.col("timestamp") >= F.lit(start_ms)))
     if end_ms is not None:
         log = log.where((F.col("date") <= utc_date(F.lit(end_ms))) & (F.col("timestamp") < F.lit(end_ms)))
-    return to_market_points(dedup_points(log.select(*POINT_LOG_COLUMNS)))
+    return dedup_points(log.select(*POINT_LOG_COLUMNS))
+
+
+def read_market_points(spark: SparkSession, location: str, start_ms: int | None = None, end_ms: int | None = None) -> DataFrame:
+    """Stored points as the market_data measurement."""
+    return to_market_points(read_points(spark, location, start_ms, end_ms))
 
 
 # -- forecasts -------------------------------------------------------------------
@@ -118,6 +132,11 @@ def start_forecasts(log_stream: DataFrame, out: str, checkpoint: str, trigger: d
     return _start(writer, checkpoint, trigger, "forecasts")
 
 
+def write_forecasts(scored: DataFrame, out: str) -> None:
+    """Append scored, timed ticks to the forecast log in one batch."""
+    scored.where(F.col("timestamp").isNotNull()).select(*FORECAST_LOG_COLUMNS).write.mode("append").parquet(out)
+
+
 def read_forecast_points(spark: SparkSession, forecast_log: str) -> DataFrame:
     from tickforge.plans.forecast import forecast_points_of
 
