@@ -14,9 +14,11 @@ import base64
 import functools
 import hashlib
 import os
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -100,10 +102,12 @@ def encode(docs: DataFrame, rank_file: str, text: str = "text", output: str = "i
     text whose chunks never fall into step (one word longer than the overlap
     across a cut) is encoded whole. ``rank_file`` must be readable on every worker.
     """
-    @F.pandas_udf("array<int>")
-    def whole(texts: pd.Series) -> pd.Series:
+    @F.arrow_udf("array<int>")
+    def whole(texts: pa.Array) -> pa.Array:
         encoding = _encoding(rank_file)
-        return pd.Series([encoding.encode_ordinary(t or "") for t in texts])
+        rows = [np.array(encoding.encode_ordinary(t.as_py() or ""), np.int32) for t in texts]
+        ends = np.cumsum([0, *map(len, rows)]).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *rows])))
 
     long = F.coalesce(F.length(text) > chunk, F.lit(False))
     short_rows = docs.where(~long).withColumn(output, whole(text))
@@ -115,13 +119,19 @@ def encode(docs: DataFrame, rank_file: str, text: str = "text", output: str = "i
     return short_rows.unionByName(in_step.drop("__digest", "__ids")).unionByName(apart.drop("__digest", "__ids"))
 
 
+def _id_rows(rows: pa.Array) -> Iterator[np.ndarray]:
+    """Each row's ids as a view of the column's buffer; a batch as Python numbers would take ten times the memory."""
+    values, ends = rows.values.to_numpy(), rows.offsets.to_numpy()
+    return (values[a:b] for a, b in zip(ends, ends[1:]))
+
+
 def decode(ids: str | Column, rank_file: str) -> Column:
     """The bytes that an array of token ids stands for; null ids give no bytes."""
 
-    @F.pandas_udf("binary")
-    def decoded(rows: pd.Series) -> pd.Series:
+    @F.arrow_udf("binary")
+    def decoded(rows: pa.Array) -> pa.Array:
         encoding = _encoding(rank_file)
-        return pd.Series([b"" if r is None else encoding.decode_bytes(np.asarray(r).tolist()) for r in rows])
+        return pa.array([encoding.decode_bytes(r.tolist()) for r in _id_rows(rows)], pa.binary())
 
     return decoded(ids)
 
@@ -129,9 +139,9 @@ def decode(ids: str | Column, rank_file: str) -> Column:
 def ids_digest(ids: str | Column) -> Column:
     """SHA-256 of token ids as little-endian unsigned 32-bit integers, in lowercase hex."""
 
-    @F.pandas_udf("string")
-    def digest(rows: pd.Series) -> pd.Series:
-        return pd.Series([hashlib.sha256(np.asarray(r, "<u4").tobytes()).hexdigest() for r in rows])
+    @F.arrow_udf("string")
+    def digest(rows: pa.Array) -> pa.Array:
+        return pa.array([hashlib.sha256(r.astype("<u4").tobytes()).hexdigest() for r in _id_rows(rows)], pa.string())
 
     return digest(ids)
 
