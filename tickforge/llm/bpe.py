@@ -65,7 +65,7 @@ def encode_chunk(encoding: tiktoken.Encoding, text: str, step: int, overlap: int
         end = next((p for p in own if step <= p < len(text) and p in theirs), -1)
         handover = end - step if end >= 0 else -1
     ids = encoding.encode_ordinary(text[:end]) if end >= 0 else []
-    return ids, handover, [0, *head], counts
+    return np.array(ids, np.int32), handover, [0, *head], counts
 
 
 def _encode_long(docs: DataFrame, text: str, rank_file: str, chunk: int, overlap: int) -> DataFrame:
