@@ -1,6 +1,6 @@
 """Each query with reference SQL: name -> (library function, SQL)."""
 
-from tickforge.plans import alerts, bars, batch, forecast, ingest, live, market, series, storage
+from tickforge.plans import alerts, analysis, bars, batch, feed, forecast, ingest, live, market, series, storage
 
 CASES = {
     "tick_decode": (ingest.tick_decode, ingest.TICK_DECODE_SQL),
@@ -63,4 +63,10 @@ CASES = {
     "stream_points": (live.stream_points, series.MARKET_POINTS_SQL),
     "stream_forecasts": (live.stream_forecasts, forecast.FORECAST_POINTS_SQL),
     "stream_latest_price": (live.stream_latest_price, series.STREAM_LATEST_PRICE_SQL),
+    "tick_quarantine": (feed.tick_quarantine, feed.TICK_QUARANTINE_SQL),
+    "feed_health": (feed.feed_health, feed.FEED_HEALTH_SQL),
+    "candle_indicators": (analysis.candle_indicators, analysis.CANDLE_INDICATORS_SQL),
+    "return_correlation": (analysis.return_correlation, analysis.RETURN_CORRELATION_SQL),
+    "alert_backtest": (analysis.alert_backtest, analysis.ALERT_BACKTEST_SQL),
+    "forecast_backtest": (analysis.forecast_backtest, analysis.FORECAST_BACKTEST_SQL),
 }

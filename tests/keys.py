@@ -29,6 +29,8 @@ KEYS = {
     "lake_write": ["dataset"], "batch_backfill": CANDLE, "batch_incremental": CANDLE, "run_counts": [],
     "stream_ticks": TICK, "stream_points": ["symbol", "event_time"],
     "stream_forecasts": ["symbol", "trend_direction", "event_time"], "stream_latest_price": ["symbol"],
+    "tick_quarantine": TICK, "feed_health": ["symbol", "log_date"], "candle_indicators": ["symbol", "open_time"],
+    "return_correlation": ["symbol_a", "symbol_b"], "alert_backtest": ["rule_id"], "forecast_backtest": ["symbol", "trend"],
 }
 
 ROUNDED = {

@@ -44,35 +44,41 @@ def rule_fires(price: Column, volume: Column, alert_type: Column, condition: Col
     )
 
 
-def match_alerts(
+def pair_rules(
     ticks: DataFrame,
     rules: DataFrame,
     include_inactive: bool = False,
     broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
     salt_buckets: int = DEFAULT_SALT_BUCKETS,
 ) -> DataFrame:
-    """One row per (tick, rule) with equal symbols where the rule fires.
+    """Each tick beside each rule of its symbol that it meets, with the columns of both.
 
-    Level-triggered: each qualifying tick fires each qualifying rule again.
-    Symbols compare exactly. ``ticks`` needs partition, offset, symbol, price,
-    volume and timestamp.
+    Symbols compare exactly. ``ticks`` needs partition, offset, symbol, price and volume.
     """
     r = active_rules(rules, include_inactive).select(
         F.col("id").alias("rule_id"),
         F.col("symbol").alias("_rule_symbol"),
         "user_id", "alert_type", "condition", "target_value", "is_active", "created_at",
     )
+    small = r.count() <= broadcast_limit
+    if not small:
+        r = r.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
+        ticks = ticks.withColumn("_tick_salt", F.pmod(F.xxhash64("partition", "offset"), F.lit(salt_buckets)).cast("int"))
+    fires = rule_fires(ticks["price"], ticks["volume"], r["alert_type"], r["condition"], r["target_value"])
+    same = ticks["symbol"] == r["_rule_symbol"]
+    if small:
+        return ticks.join(F.broadcast(r), same & fires).drop("_rule_symbol")
+    return ticks.join(r, same & (ticks["_tick_salt"] == r["_salt"]) & fires).drop("_rule_symbol", "_salt", "_tick_salt")
+
+
+def match_alerts(ticks: DataFrame, rules: DataFrame, include_inactive: bool = False, **limits: int) -> DataFrame:
+    """One row per (tick, rule) with equal symbols where the rule fires.
+
+    Level-triggered: each qualifying tick fires each qualifying rule again.
+    ``limits`` are those of ``pair_rules``.
+    """
     t = ticks.select("partition", "offset", "symbol", "price", "volume", "timestamp")
-    fires = rule_fires(t["price"], t["volume"], r["alert_type"], r["condition"], r["target_value"])
-    if r.count() <= broadcast_limit:
-        joined = t.join(F.broadcast(r), (t["symbol"] == r["_rule_symbol"]) & fires, "inner")
-    else:
-        salts = F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))).alias("_salt")
-        rs = r.select("*", salts)
-        ts = t.withColumn("_salt", F.pmod(F.xxhash64("partition", "offset"), F.lit(salt_buckets)).cast("int"))
-        fires = rule_fires(ts["price"], ts["volume"], rs["alert_type"], rs["condition"], rs["target_value"])
-        joined = ts.join(rs, (ts["symbol"] == rs["_rule_symbol"]) & (ts["_salt"] == rs["_salt"]) & fires, "inner")
-    return joined.select(*MATCH_COLUMNS)
+    return pair_rules(t, rules, include_inactive, **limits).select(*MATCH_COLUMNS)
 
 
 def alert_messages(matches: DataFrame) -> DataFrame:

@@ -28,6 +28,11 @@ def fallback(price: Column) -> Column:
     )
 
 
+def volume_price(price: Column, volume: Column) -> Column:
+    """The volume forecast's price before rounding."""
+    return price * (F.lit(1.0) + volume / F.lit(10000.0))
+
+
 def volume_forecast(price: str | Column = "price", volume: str | Column = "volume") -> Column:
     """p = price * (1 + volume / 10000); STRONG UP / UP / DOWN on the unrounded p.
 
@@ -35,7 +40,7 @@ def volume_forecast(price: str | Column = "price", volume: str | Column = "volum
     volume * 0.00001). A NULL price or volume gets the fallback.
     """
     price, volume = col_of(price), col_of(volume)
-    p = price * (F.lit(1.0) + volume / F.lit(10000.0))
+    p = volume_price(price, volume)
     trend = F.when(p > price * F.lit(1.0001), "STRONG UP").when(p > price, "UP").otherwise("DOWN")
     scored = F.struct(
         round_half_away(p, 4).alias("predicted_price"),

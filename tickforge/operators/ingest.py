@@ -35,17 +35,18 @@ def log_records(log: DataFrame) -> DataFrame:
     )
 
 
-def decode_ticks(log: DataFrame) -> DataFrame:
+def decode_ticks(log: DataFrame, *keep: str) -> DataFrame:
     """Decode every log record's JSON payload into the four tick fields.
 
     A member counts only with the right JSON type: ``symbol`` a string,
     ``price`` and ``volume`` numbers (the bare tokens NaN and Infinity
     included), ``timestamp`` an integer. Anything else, or a payload that is
     not one JSON object, gives NULL. ``event_time`` is NULL for a timestamp
-    beyond what Spark can hold. Every record yields one row.
+    beyond what Spark can hold. Every record yields one row. ``keep`` names log
+    columns to carry along.
     """
     tick = read_object(F.col("value").cast("string"), "symbol", "price", "volume", "timestamp")
-    read = log.select("partition", "offset", F.col("timestamp").alias("log_ts"), tick.alias("_tick"))
+    read = log.select("partition", "offset", F.col("timestamp").alias("log_ts"), *keep, tick.alias("_tick"))
     fields = F.struct(
         typed(F.col("_tick.symbol"), "string").alias("symbol"),
         typed(F.col("_tick.price"), "number").alias("price"),
@@ -54,9 +55,9 @@ def decode_ticks(log: DataFrame) -> DataFrame:
     )
     # The fields come out of a one-element inline(): filters on them cannot be
     # pushed below it, so no payload is read again per predicate.
-    decoded = read.select("partition", "offset", "log_ts", F.inline(F.array(fields)))
+    decoded = read.select("partition", "offset", "log_ts", *keep, F.inline(F.array(fields)))
     event_ms = F.when(F.col("timestamp").between(-MAX_EVENT_MS, MAX_EVENT_MS), F.col("timestamp"))
-    return decoded.select("partition", "offset", "symbol", "price", "volume", "timestamp", ms_to_ts(event_ms).alias("event_time"), "log_ts")
+    return decoded.select("partition", "offset", "symbol", "price", "volume", "timestamp", ms_to_ts(event_ms).alias("event_time"), "log_ts", *keep)
 
 
 def valid_ticks(decoded: DataFrame) -> DataFrame:

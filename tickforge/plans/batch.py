@@ -113,7 +113,8 @@ def backfill(
         "profiles": rows["processed/symbol_profiles"],
     }
     if rules is not None:
-        counts["alerts_matched"] = alerts.match_alerts(ticks, rules).count()
+        # Large-trade rules also match ticks without a usable price, which the lake does not hold.
+        counts["alerts_matched"] = alerts.match_alerts(ingest.decode_ticks(log), rules).count()
     if show_report:
         print("Trade report, top symbols by volume")
         bars.top_symbols(report, defaults.TOP_SYMBOLS).show(defaults.TOP_SYMBOLS, truncate=False)
@@ -216,7 +217,7 @@ def batch_incremental(spark: SparkSession, base: str, as_of=defaults.AS_OF, look
 def run_counts(spark: SparkSession, base: str) -> DataFrame:
     """One row of the counts a backfill reports, without touching the serving tables.
 
-    Alert matches are counted over the valid ticks, as the backfill counts
+    Alert matches are counted over all decoded ticks, as the alert job makes
     them. The log is decoded once into a work table; the counts then read
     that columnar copy. The seven numbers come back to the driver as one row.
     """
@@ -229,7 +230,7 @@ def run_counts(spark: SparkSession, base: str) -> DataFrame:
         F.count(F.lit(1)).alias("valid_ticks"),
         F.count_distinct(F.when(F.col("timestamp").isNotNull(), F.col("symbol"))).alias("profiles"),
     ).first()
-    matched = alerts.match_alerts(good, tables.alert_rules(spark, base)).count()
+    matched = alerts.match_alerts(ticks, tables.alert_rules(spark, base)).count()
     c1, c4 = per_width.get(60, 0), per_width.get(240, 0)
     row = (tick_counts["valid_ticks"], c1, c4, c1, c4, tick_counts["profiles"], matched)
     schema = "valid_ticks long, candles_1h long, candles_4h long, stats_1h long, stats_4h long, profiles long, alerts_matched long"
@@ -254,4 +255,4 @@ RUN_COUNTS_SQL = f"""SELECT
   (SELECT count(*) FROM ({bars_plans.OHLCV_1H_SQL})) AS stats_1h,
   (SELECT count(*) FROM ({bars_plans.OHLCV_4H_SQL})) AS stats_4h,
   (SELECT count(*) FROM ({bars_plans.SYMBOL_PROFILES_SQL})) AS profiles,
-  (SELECT count(*) FROM ({alerts_plans.alerts_match_sql(bars_plans.VALID_TICKS_CTE, "valid")})) AS alerts_matched"""
+  (SELECT count(*) FROM ({alerts_plans.ALERTS_MATCH_SQL})) AS alerts_matched"""
