@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickforge.functions.columns import MS_PER_MINUTE
-from tickforge.operators import backtest, bars, indicators, series
+from tickforge.functions.columns import MS_PER_MINUTE, ms_to_ts, to_epoch_ms
+from tickforge.operators import backtest, bars, indicators, price_model, series
 from tickforge.plans.bars import OHLCV_1H_SQL, OHLCV_4H_SQL
 from tickforge.plans.ingest import VALID_TICKS_CTE, valid
 from tickforge.plans.series import POINTS_CTE
@@ -43,6 +45,19 @@ def forecast_backtest(spark: SparkSession, base: str, horizon_ms: int = MS_PER_M
     return backtest.backtest_forecasts(ticks, series.dedup_points(ticks), horizon_ms, patience_ms)
 
 
+def forecast_train(spark: SparkSession, base: str, split="2026-03-25T00:00:00Z") -> DataFrame:
+    """Train a price model on the candles before ``split`` and forecast the next close of those after.
+
+    The model is saved, read back for the forecasts, and its error printed beside the baseline's.
+    """
+    run, start = new_run_dir(spark, "price-model"), ms_to_ts(to_epoch_ms(split))
+    rows = materialize(price_model.training_rows(bars.candles(valid(spark, base), 60)), f"{run}/candles")
+    price_model.train(rows.where(F.col("next_time") < start)).save(f"{run}/model")
+    forecasts = price_model.predict(PipelineModel.load(f"{run}/model"), rows.where(F.col("open_time") >= start))
+    print("Price model", price_model.errors(forecasts).first().asDict())
+    return forecasts
+
+
 # Reference SQL (DuckDB) for these queries.
 
 CANDLE_INDICATORS_SQL = f"""WITH c AS ({OHLCV_1H_SQL}),

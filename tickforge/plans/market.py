@@ -5,10 +5,15 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickforge import defaults
-from tickforge.operators import market, series
+from tickforge.operators import ingest, market, series
 from tickforge.plans import series as series_plans
+from tickforge.sources import tables
+from tickforge.sources.log import append_records
+from tickforge.streaming import streams
+from tickforge.workdir import new_run_dir
 
 
 def market_summary(spark, base, as_of=defaults.AS_OF, lookback_ms=defaults.SERIES_LOOKBACK_MS) -> DataFrame:
@@ -57,6 +62,32 @@ def market_overview(spark, base, as_of=defaults.AS_OF, lookback_ms=defaults.SERI
     return overview(spark, base, as_of, lookback_ms).board
 
 
+def board_from_frames(spark, log: DataFrame, frames: DataFrame, watch: DataFrame, location: str, as_of, lookback_ms: int) -> Overview:
+    """Take exchange frames through the log and the point table to the board.
+
+    The tracked trades of ``frames`` are appended to a log under ``location``, in
+    partitions after those of ``log`` and in order of arrival (then price), so that
+    they count as written later. The points of both logs are stored, and the board
+    reads the stored points only.
+    """
+    trades = ingest.encode_ticks(ingest.watchlist(ingest.normalize_trades(frames), watch), "received_at", "price")
+    last = log.agg(F.max("partition")).first()[0]
+    appended = append_records(
+        trades.orderBy("received_at", "price"), f"{location}/appended_log.parquet", time="received_at", first_partition=0 if last is None else last + 1,
+    )
+    for part in (log, appended):
+        streams.write_points(ingest.valid_ticks(ingest.decode_ticks(part)), f"{location}/market_points.parquet")
+    return overview(spark, location, as_of, lookback_ms)
+
+
+def frames_to_board(spark, base, as_of="2026-03-30T16:00:00Z", lookback_ms=defaults.SERIES_LOOKBACK_MS) -> DataFrame:
+    """The market board after the raw exchange frames have been taken in."""
+    log, frames, watch = tables.tick_log(spark, base), tables.trade_frames(spark, base), tables.symbol_watch(spark, base)
+    result = board_from_frames(spark, log, frames, watch, new_run_dir(spark, "frames"), as_of, lookback_ms)
+    print("Market breadth", result.breadth.first().asDict())
+    return result.board
+
+
 class CoinDetail(NamedTuple):
     points: DataFrame
     range_stats: DataFrame

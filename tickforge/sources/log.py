@@ -52,10 +52,11 @@ def stream_kafka_log(spark: SparkSession, servers: str, topic: str, min_partitio
     return spark.readStream.format("kafka").options(**options).load()
 
 
-def append_records(records: DataFrame, location: str, topic: str = "trade_ticks", time: str | None = None) -> DataFrame:
+def append_records(records: DataFrame, location: str, topic: str = "trade_ticks", time: str | None = None, first_partition: int = 0) -> DataFrame:
     """Append keyed records (key, value) to a log kept as Parquet files; returns the log.
 
-    Every writing task fills a partition of its own. Offsets continue after the
+    Every writing task fills a partition of its own, from ``first_partition`` on;
+    sorted records keep their order in (partition, offset). Offsets continue after the
     largest one in the log, so a position is never used twice. The log time is
     the column ``time``, or now. For a Kafka topic, write key and value with
     Spark's Kafka sink instead, which assigns the positions itself.
@@ -64,7 +65,7 @@ def append_records(records: DataFrame, location: str, topic: str = "trade_ticks"
     last = read_written(spark, location, LOG_SCHEMA).agg(F.max("offset")).first()[0]
     position = F.monotonically_increasing_id()
     placed = records.select(
-        "key", "value", F.lit(topic).alias("topic"), F.shiftright(position, 33).cast("int").alias("partition"),
+        "key", "value", F.lit(topic).alias("topic"), (F.shiftright(position, 33) + first_partition).cast("int").alias("partition"),
         (position.bitwiseAND(F.lit((1 << 33) - 1)) + F.lit(0 if last is None else last + 1)).alias("offset"),
         (F.col(time) if time else F.current_timestamp()).alias("timestamp"), F.lit(0).alias("timestampType"),
     )
