@@ -1,6 +1,7 @@
 """Line dedup, decontamination, pseudonyms, licences, fingerprints and BPE on small made-up rows."""
 
 import os
+import random
 import re
 from functools import partial
 
@@ -23,6 +24,29 @@ def test_repeated_windows_go_except_at_their_first_place(spark):
     assert line_dedup.remove_repeated_lines(_table(spark, [])).count() == 0
 
 
+def test_a_passage_pasted_into_other_paragraphs_goes(spark):
+    passage = "One thing is said here. Then another one! Does a third follow? It does."
+    rows = [(1, f"Start. {passage} End."), (2, f"Other words. {passage}\nNext line."), (3, f"{passage} More.\n\nLast."), (4, "It does. One thing is said here.")]
+    found = {r.doc_id: (r.text, r.removed_lines) for r in line_dedup.remove_repeated_lines(_table(spark, rows)).collect()}
+    assert found == {1: (rows[0][1], 0), 2: ("Other words.\nNext line.", 4), 3: ("More.\n\nLast.", 4), 4: (rows[3][1], 0)}
+
+
+def test_line_dedup_equals_a_plain_search(spark):
+    rng = random.Random(5)
+    rows = [(k, "".join(rng.choice("abc") + rng.choice([". ", "\n", "\n\n"]) for _ in range(rng.randint(0, 12)))) for k in range(60)]
+    seen, expected = set(), {}
+    for doc, text in rows:
+        lines = [x.strip() for x in re.split(r"(?<=\.) |\n", text) if x.strip()]
+        gone = set()
+        for k in range(len(lines) - 2):
+            if (window := tuple(lines[k:k + 3])) in seen:
+                gone |= {k, k + 1, k + 2}
+            seen.add(window)
+        expected[doc] = [x for k, x in enumerate(lines) if k not in gone]
+    found = line_dedup.remove_repeated_lines(_table(spark, rows).repartition(4)).collect()
+    assert {r.doc_id: [x.strip() for x in re.split(r"(?<=\.) |\n", r.text) if x.strip()] for r in found} == expected
+
+
 def test_benchmark_items_are_found_in_any_dress(spark):
     item = " ".join(f"word{k}" for k in range(60))
     benchmark = _table(spark, [(1, item), (2, "too short"), (3, None), (4, "")], "item_id long, text string")

@@ -4,28 +4,102 @@ A single line repeats by chance or by design (headings, licence notes). Three
 consecutive lines that occur twice were copied. Every window of three lines is
 hashed, windows that occur again anywhere in the corpus are found, and all lines
 that a later occurrence covers are removed; overlapping windows merge.
+
+Many texts keep a whole paragraph, or everything, on one line. So a line also
+ends after a sentence, and a passage is found wherever it was pasted.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import xxhash
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from tickforge.sources.tables import read_table
 
 WINDOW = 3
+LINE_END = re.compile(r"(\s(?:(?<=\n)|(?<=[.!?]\s)))")      # a line break, or the white space after a sentence
+ROWS_AT_ONCE = 1_000
+# Odd 64-bit constants that weight the lines of a window, for its code and for its check value.
+CODE = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
+CHECK = np.array([0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD, 0xC4CEB9FE1A85EC53], np.uint64)
+
+
+def _windows(pieces: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(places of the filled lines, code of each window, check value of each window)."""
+    lines = [(k, line) for k, piece in enumerate(pieces) if (line := piece.strip())]
+    hashes = np.fromiter((xxhash.xxh3_64_intdigest(line) for _, line in lines), np.uint64, len(lines))
+    size = max(0, len(lines) - WINDOW + 1)
+    code, check = (sum(hashes[k:k + size] * weights[k] for k in range(WINDOW)) for weights in (CODE, CHECK))
+    return np.array([k for k, _ in lines], int), code.view(np.int64), (check >> np.uint64(32)).astype(np.uint32).view(np.int32)
+
+
+def corpus_windows(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """One row per document and distinct window: (doc, code, check)."""
+    rows = docs.where(F.col(text).isNotNull()).select(F.col(doc_id).alias("doc"), F.col(text).alias("text"))
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for at in range(0, whole.num_rows, ROWS_AT_ONCE):
+                batch = whole.slice(at, ROWS_AT_ONCE)
+                codes, checks, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)], []
+                for value in batch.column(1):
+                    _, code, check = _windows(LINE_END.split(value.as_py())[::2])
+                    code, first = np.unique(code, return_index=True)
+                    codes.append(code)
+                    checks.append(check[first])
+                    counts.append(len(code))
+                owner = pa.array(np.repeat(np.arange(batch.num_rows), counts))
+                columns = [batch.column(0).take(owner), pa.array(np.concatenate(codes)), pa.array(np.concatenate(checks))]
+                yield pa.RecordBatch.from_arrays(columns, ["doc", "code", "check"])
+
+    return rows.mapInArrow(found, StructType([rows.schema["doc"], StructField("code", LongType()), StructField("check", IntegerType())]))
+
+
+def cut_windows(text: str, gone: np.ndarray) -> tuple[str, int]:
+    """``text`` without the windows in ``gone`` and without its own repetitions, and the number of lines removed."""
+    parts = LINE_END.split(text)
+    pieces, ends = parts[::2], [*parts[1::2], "\n"]
+    places, codes, _ = _windows(pieces)
+    again = np.ones(len(codes), bool)
+    again[np.unique(codes, return_index=True)[1]] = False
+    covered = np.flatnonzero(again | np.isin(codes, gone))
+    removed = set(places[np.unique(covered[:, None] + np.arange(WINDOW))].tolist())
+    if not removed:
+        return text, 0
+    if len(removed) == len(places):
+        return "", len(removed)
+    rows, row, touched = [], "", False
+    for k, (piece, end) in enumerate(zip(pieces, ends)):
+        if k in removed:
+            touched = True
+        else:
+            row += piece if not row else ends[k - 1] + piece
+        if end == "\n":
+            # A row whose lines all went goes with its line break; others keep theirs.
+            if row or not touched:
+                rows.append(row)
+            row, touched = "", False
+    return "\n".join(rows), len(removed)
+
+
+def without_windows(text: str, gone: str) -> Column:
+    """A struct (text, removed): ``cut_windows`` over columns; null texts stay null, null codes are none."""
 
+    @F.pandas_udf("text string, removed long")
+    def cut(texts: pd.Series, codes: pd.Series) -> pd.DataFrame:
+        none = np.zeros(0, np.int64)
+        rows = [(None, 0) if t is None else cut_windows(t, none if c is None else c) for t, c in zip(texts, codes)]
+        return pd.DataFrame(rows, columns=["text", "removed"]).astype({"text": object})
 
-def _windows(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """One row per window: its hash (two longs), its document and its place in it."""
-    lines = docs.where(F.col(text).isNotNull()).select(
-        F.col(doc_id).alias("doc"), F.xxhash64(text).alias("version"),
-        F.filter(F.transform(F.split(text, "\n"), F.trim), lambda line: line != "").alias("lines"),
-    )
-    places = F.explode(F.sequence(F.lit(1), F.size("lines") - (WINDOW - 1)))
-    placed = lines.where(F.size("lines") >= WINDOW).select("doc", "version", "lines", places.alias("place"))
-    window = [F.element_at("lines", F.col("place") + k) for k in range(WINDOW)]
-    return placed.select(F.xxhash64(*window).alias("h1"), F.xxhash64(F.lit(1), *window).alias("h2"), "doc", "version", "place")
+    return cut(text, gone)
 
 
 def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -34,30 +108,20 @@ def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     First means the smallest id (null first), then the earliest line. All rows
     and columns of ``docs`` stay; ``text`` changes, and ``removed_lines`` (long)
     is added or replaced. Null texts stay null. Texts of fewer than three filled
-    lines have no window and stay as they are. Rows that agree in id and text
-    count as one document and are treated alike. A text whose filled lines all
-    go becomes empty.
+    lines have no window and stay as they are. Rows with the same id count as one
+    document: what they share with each other stays. A text whose filled lines
+    all go becomes empty.
     """
-    windows = _windows(docs, doc_id, text)
-    first = windows.groupBy("h1", "h2").agg(F.min(F.struct("doc", "version", "place")).alias("first"), F.count(F.lit(1)).alias("n"))
-    later = windows.join(first.where("n > 1").drop("n"), ["h1", "h2"]).where(~F.struct("doc", "version", "place").eqNullSafe(F.col("first")))
-    covered = later.groupBy("doc", "version").agg(F.collect_set("place").alias("places"))
-    covered = covered.toDF("__doc", "__version", "__places")
-
-    same = F.col(doc_id).eqNullSafe(F.col("__doc")) & (F.xxhash64(text) == F.col("__version"))
-    joined = docs.join(covered, same, "left")
-    kept = F.expr("transform(array_except(sequence(0, size(__lines) - 1), __gone), i -> __lines[i])")
-    repeated = F.col("__places").isNotNull()
-    cleaned = (
-        joined.withColumn("__lines", F.when(repeated, F.split(text, "\n")))
-        # Blank lines neither break nor make a window.
-        .withColumn("__filled", F.expr("filter(sequence(0, size(__lines) - 1), i -> trim(__lines[i]) <> '')"))
-        .withColumn("__gone", F.expr(f"array_distinct(flatten(transform(__places, p -> slice(__filled, p, {WINDOW}))))"))
-        .withColumn("removed_lines", F.when(repeated, F.size("__gone")).otherwise(0).cast("long"))
-    )
-    remaining = F.when(F.size("__gone") == F.size("__filled"), F.lit("")).otherwise(F.array_join(kept, "\n"))
-    names = [F.when(repeated, remaining).otherwise(F.col(text)).alias(text) if c == text else F.col(f"`{c}`") for c in docs.columns if c != "removed_lines"]
-    return cleaned.select(*names, "removed_lines")
+    windows = corpus_windows(docs, doc_id, text)
+    held = windows.groupBy("code", "check").agg(
+        F.min("doc").alias("first"), F.max(F.col("doc").isNull()).alias("unnamed"), F.count(F.lit(1)).alias("n"))
+    # Rebalanced, so that adaptive execution can split the join where a window is very common.
+    repeated = held.where("n > 1").select("code", "check", F.when(~F.col("unnamed"), F.col("first")).alias("first")).hint("rebalance")
+    later = windows.join(repeated, ["code", "check"]).where(~F.col("doc").eqNullSafe(F.col("first")))
+    gone = later.groupBy("doc").agg(F.collect_set("code").alias("__gone")).withColumnRenamed("doc", "__doc")
+    joined = docs.join(gone, F.col(doc_id).eqNullSafe(F.col("__doc")), "left").withColumn("__cut", without_windows(text, "__gone"))
+    names = [F.col("__cut.text").alias(text) if c == text else F.col(f"`{c}`") for c in docs.columns if c != "removed_lines"]
+    return joined.select(*names, F.col("__cut.removed").alias("removed_lines"))
 
 
 def document_lines(spark: SparkSession, base: str) -> DataFrame:
