@@ -36,11 +36,14 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, base: str) -> D
 def one_of_each_group(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates.
 
-    Rows that share that id count as copies of one document, of which one stays.
+    Rows with an id come before rows without one. Different texts may share an
+    id: each counts as a document. Of rows equal in id and text one stays.
     """
-    groups = simhash.near_duplicates(docs, shingle=4, radius=4)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi").dropDuplicates(["doc_id"])
+    groups = simhash.near_duplicates(docs, shingle=4, radius=4).where("component_id is null or doc_id = component_id")
+    kept = groups.groupBy("group").agg(F.min("doc_id").alias("__kept_id"), F.min("text_hash").alias("__kept_text"))
+    same = F.col("doc_id").eqNullSafe(F.col("__kept_id")) & (F.col("__text_hash") == F.col("__kept_text"))
+    hashed = docs.withColumn("__text_hash", F.xxhash64("text"))
+    return hashed.join(kept, same, "left_semi").dropDuplicates(["doc_id", "__text_hash"]).select(docs.columns)
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

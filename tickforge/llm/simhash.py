@@ -179,22 +179,24 @@ def link_fingerprints(fingerprints: DataFrame, radius: int) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 4, radius: int = 4) -> DataFrame:
-    """One row per input row: (doc_id, simhash, component_id).
-
-    ``component_id`` is the smallest id reachable over fingerprints that differ
-    in at most ``radius`` bits, the document itself included. Null and empty
-    texts have fingerprint 0 and are linked like any other. Null ids are
-    ignored in the minimum, so a component of null ids only has a null id.
-    Repeated rows each give a row. Other columns are not read.
+    """One row per input row: (doc_id, text_hash, simhash, group, component_id).
+
+    ``group`` names the component, whatever the ids are. ``component_id`` is the
+    smallest id reachable over fingerprints that differ in at most ``radius`` bits,
+    the document itself included. Null and empty texts have fingerprint 0 and are
+    linked like any other. Null ids are ignored in the minimum, so a component of
+    null ids only has a null id. Repeated rows each give a row; ``text_hash`` tells
+    rows with the same id apart. Other columns are not read.
     """
     work = new_run_dir(docs.sparkSession, "near-duplicates")
-    marked = materialize(docs.select(F.col(doc_id).alias("doc_id"), simhash_column(text, shingle).alias("simhash")), f"{work}/simhash")
+    marks = F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"), simhash_column(text, shingle).alias("simhash")
+    marked = materialize(docs.select(*marks), f"{work}/simhash")
     classes = materialize(marked.groupBy("simhash").agg(F.min("doc_id").alias("first_id")), f"{work}/classes")
     roots = connected_components(link_fingerprints(classes.select("simhash"), radius))
-    rooted = classes.join(roots.withColumnRenamed("node", "simhash"), "simhash", "left").withColumn("root", F.coalesce("root", "simhash"))
-    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    members = rooted.join(smallest, "root").select("simhash", "component_id")
-    return marked.join(members, "simhash").select("doc_id", "simhash", "component_id")
+    rooted = classes.join(roots.withColumnRenamed("node", "simhash"), "simhash", "left").withColumn("group", F.coalesce("root", "simhash"))
+    smallest = rooted.groupBy("group").agg(F.min("first_id").alias("component_id"))
+    members = rooted.join(smallest, "group").select("simhash", "group", "component_id")
+    return marked.join(members, "simhash").select("doc_id", "text_hash", "simhash", "group", "component_id")
 
 
 def document_near_duplicates(spark: SparkSession, base: str) -> DataFrame:
