@@ -15,13 +15,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickforge.llm.licence_templates import TEMPLATES
+from tickforge.llm.licence_templates import TEMPLATES, YIELDS_TO
 
 THRESHOLD = 0.75
 TERMS = re.compile(r"[a-z]+|\d+")
 LICENCE_FILE = r"(?i)(^|/)(licen[sc]e|copying|notice|unlicense)([.-][^/]*)?$"
 # Every notice holds one of these; texts without them are not compared.
-SIGNS = r"(?i)licen[sc]|rights reserved|public domain|permission|redistribution|creative commons"
+SIGNS = r"(?i)licen[sc]|rights reserved|public domain|permission|redistribution|creative commons|\bcc0\b"
 
 
 def _terms(text: str) -> Counter:
@@ -58,15 +58,18 @@ class LicenceMatcher:
         best = max(scores, key=lambda n: (scores[n], -n))
         return min(1.0, scores[best] / math.sqrt(size)), self.names[best]
 
-    def scan(self, text: str | None) -> tuple[float, str | None]:
-        """The best match among all lines and paragraphs that speak of a licence."""
-        best = (0.0, None)
+    def scan(self, text: str | None, threshold: float = THRESHOLD) -> tuple[float, str | None]:
+        """The best match of at least ``threshold`` among all lines and paragraphs that speak of a licence."""
+        best = {}
         for paragraph in re.split(r"\n\s*\n", text or ""):
             if re.search(SIGNS, paragraph):
                 lines = paragraph.split("\n")
-                passages = [line for line in lines if re.search(SIGNS, line)] + [paragraph] * (len(lines) > 1)
-                best = max([best, *map(self.compare, passages)], key=lambda found: found[0])
-        return best
+                for passage in [line for line in lines if re.search(SIGNS, line)] + [paragraph] * (len(lines) > 1):
+                    score, name = self.compare(passage)
+                    if score >= threshold and score > best.get(name, 0):
+                        best[name] = score
+        found = [(score, name) for name, score in best.items() if not YIELDS_TO.get(name, set()) & best.keys()]
+        return max(found, key=lambda match: match[0], default=(0.0, None))
 
 
 def own_licence(text: str | Column, threshold: float = THRESHOLD) -> Column:
@@ -75,8 +78,8 @@ def own_licence(text: str | Column, threshold: float = THRESHOLD) -> Column:
     @F.pandas_udf("licence string, similarity double")
     def matched(texts: pd.Series) -> pd.DataFrame:
         matcher = LicenceMatcher()
-        found = [matcher.scan(t) for t in texts]
-        rows = [(name, score) if score >= threshold else (None, None) for score, name in found]
+        found = [matcher.scan(t, threshold) for t in texts]
+        rows = [(name, score) if name else (None, None) for score, name in found]
         return pd.DataFrame(rows, columns=["licence", "similarity"]).astype({"licence": object, "similarity": float})
 
     column = F.col(text) if isinstance(text, str) else text
