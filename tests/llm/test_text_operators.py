@@ -61,6 +61,23 @@ def test_benchmark_items_are_found_in_any_dress(spark):
     assert decontaminate.remove_leaks(_table(spark, rows), benchmark.limit(0)).count() == len(rows)
 
 
+def test_items_changed_at_an_end_are_found():
+    rng = random.Random(7)
+    common = ["".join(rng.choices("abcdefgh", k=rng.randint(1, 7))) for _ in range(400)]
+    words = lambda n: [common[int(400 * rng.random() ** 3)] for _ in range(n)]
+    items = [words(rng.randint(30, 90)) for _ in range(300)]
+    index = decontaminate.BenchmarkIndex((n, " ".join(item)) for n, item in enumerate(items))
+    far = 0
+    for n, item in enumerate(items):
+        size = (len(item) - 4) // 9             # the most words at an end that a similarity of 0.8 lets differ
+        for changed in (words(size) + item[size:], item[:-size] + words(size)):
+            a, b = decontaminate.shingles(changed), decontaminate.shingles(item)
+            assert (a & b).total() / (a | b).total() >= 0.8
+            far += (decontaminate.fingerprint(changed) ^ decontaminate.fingerprint(item)).bit_count() > index.radius
+            assert n in [found for found, _, _ in index.leaks(" ".join(words(20) + changed + words(20)))]
+    assert far > 0
+
+
 def test_pseudonyms_keep_the_format_and_link_equal_values(spark):
     # Numbers and addresses made up for the test.
     rows = [(1, "Card 4111 1111 1111 1111, 4111111111111111; not 4111111111111112."), (2, "Call +1 (938) 555-6477 or 938-555-6477"),

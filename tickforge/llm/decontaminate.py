@@ -2,11 +2,12 @@
 
 An item can only be similar enough to a stretch of text if they share a word
 shingle. So each shared shingle places a window as long as its item over the
-text, aligned with it. The window gets a SimHash fingerprint, all items with
-fingerprints within the bit radius are looked up through Hamming blocks, and the
-weighted similarity of the shingles decides.
+text, aligned with it. The window is compared with that item, whatever their
+fingerprints, and with all items whose SimHash fingerprints are within the bit
+radius, looked up through Hamming blocks. The weighted similarity of the shingles
+decides. Windows with too few shingles of any item to reach it are passed over.
 
-The lookup is complete: with radius r the 64 bits are cut into r + 1 blocks, and
+The lookup by fingerprint is complete: with radius r the 64 bits are cut into r + 1 blocks, and
 two fingerprints within r bits agree on at least one whole block.
 """
 
@@ -26,7 +27,7 @@ from tickforge.sources.tables import read_table
 
 SHINGLE = 5
 SIMILARITY = 0.8
-RADIUS = 11                     # one changed word in fifty, the most that the similarity allows, moves about 4 bits
+RADIUS = 11                     # for items that did not place the window; those that did need no near fingerprint
 INDEX_CHARS = 20_000_000        # benchmark text per index; larger benchmarks take several, one after the other
 WORDS = re.compile(r"\w+")
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -68,7 +69,7 @@ class BenchmarkIndex:
                 table[self.prints[n] >> shift & mask].append(n)
             numbers = [self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words]
             for offset, code in enumerate(self._codes(np.array(numbers, np.uint64)).tolist()):
-                places[code].add((len(words), offset))
+                places[code].add((len(words), offset, n))
         self.places = dict(places)
         self.codes = np.array(sorted(places), np.uint64)
         # Items shorter than a shingle are looked up as they are.
@@ -102,14 +103,23 @@ class BenchmarkIndex:
         numbers = np.fromiter((number(w, 0) for w in words), np.uint64, len(words))
         codes = self._codes(numbers)
         at = np.searchsorted(self.codes, codes)
-        hits = np.flatnonzero((codes > 0) & (self.codes[np.minimum(at, len(self.codes) - 1)] == codes)) if len(self.codes) else ()
-        windows = {(max(0, p - offset), size) for p in map(int, hits) for size, offset in self.places[int(codes[p])]}
+        known = (codes > 0) & (self.codes[np.minimum(at, len(self.codes) - 1)] == codes) if len(self.codes) else np.zeros(len(codes), bool)
+        before = [0, *np.cumsum(known).tolist()]
+        windows = defaultdict(set)
+        for p in np.flatnonzero(known).tolist():
+            for size, offset, n in self.places[int(codes[p])]:
+                start = max(0, p - offset)
+                stop = min(start + size - SHINGLE + 1, len(codes))
+                if before[stop] - before[start] >= self.similarity * (stop - start) - 1e-9:
+                    windows[start, size].add(n)
         for size in {len(key) for key in self.short}:
-            windows |= {(p, size) for p in range(len(words) - size + 1) if tuple(words[p:p + size]) in self.short}
-        for start, size in sorted(windows):
+            for p in range(len(words) - size + 1):
+                if items := self.short.get(tuple(words[p:p + size])):
+                    windows[p, size].update(items)
+        for (start, size), placed in sorted(windows.items()):
             window = words[start:start + size]
             seen = shingles(window)
-            for n in self.near(fingerprint(window)):
+            for n in placed | self.near(fingerprint(window)):
                 shared = sum((seen & self.shingles[n]).values())
                 alike = shared / (sum(seen.values()) + sum(self.shingles[n].values()) - shared)
                 if alike >= self.similarity and alike > best.get(n, (0, 0))[0]:
