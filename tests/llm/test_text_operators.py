@@ -190,6 +190,14 @@ def test_fingerprints_ignore_order_and_add_up(spark):
     assert row["sum"] == row.fwhole and row.rest == row.fa
 
 
+def test_likeness_of_very_long_texts(spark):
+    text = lambda first: " ".join(f"sentence {k}." for k in range(first, first + 40_000))
+    table = _table(spark, [(text(0), text(8_000)), (text(0), text(100_000))], "x string, y string")
+    table = with_fingerprint(with_fingerprint(table, "x", "fx"), "y", "fy")
+    near = [r.near for r in with_likeness(table, {"near": ("fx", "fy")}).select("near").collect()]
+    assert 0.6 < near[0] < 1 and near[1] < 0.4
+
+
 @pytest.fixture(scope="module")
 def rank_file():
     return os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANK_FILE)

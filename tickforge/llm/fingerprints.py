@@ -72,7 +72,9 @@ def _lanes(fingerprint: Column) -> Column:
     """The sketch as 120 numbers around zero."""
     words = F.slice(fingerprint, DIGEST_WORDS + 2, SEEDS * LANE_BITS)
     split = F.flatten(F.transform(words, lambda w: F.array(*[F.shiftrightunsigned(w, LANE_BITS * k).bitwiseAND(F.lit((1 << 14) - 1)) for k in range(LANES_PER_WORD)])))
-    return F.transform(split, lambda c: (2 * c - fingerprint[DIGEST_WORDS]).cast("double"))
+    # Counts are known modulo 2^14, so twice a count less the sentences is known modulo 2^15; the value nearest to zero is meant.
+    half = 1 << 14
+    return F.transform(split, lambda c: (F.pmod(2 * c - fingerprint[DIGEST_WORDS] + half, F.lit(2 * half)) - half).cast("double"))
 
 
 def with_likeness(rows: DataFrame, pairs: dict[str, tuple[str, str]]) -> DataFrame:
