@@ -96,6 +96,18 @@ def test_pseudonyms_keep_the_format_and_link_equal_values(spark):
     assert run("one") == found != run("two")
 
 
+def test_month_first_dates_and_numbers_abroad_get_pseudonyms(spark):
+    # Dates and numbers made up for the test.
+    rows = [(1, "12/25/1990"), (2, "25/12/1990"), (3, "1990-12-25"), (4, "13/25/1990"), (5, "+44 20 7946 0958"), (6, "+442079460958"), (7, "+1234567"), (8, "+49 30 1234567 31.12.1999")]
+    found = {r.doc_id: (r.text, r.replaced) for r in pseudonyms.replace_personal_data(_table(spark, rows), "key").collect()}
+    month, day, year = found[1][0].split("/")
+    assert found[1] != (rows[0][1], 0) and int(month) <= 12 < int(day)
+    assert found[2] == (f"{day}/{month}/{year}", 1) and found[3] == (f"{year}-{month}-{day}", 1)
+    assert found[4] == ("13/25/1990", 0) and found[7] == ("+1234567", 0)
+    assert re.fullmatch(r"\+44 \d\d \d{4} \d{4}", found[5][0]) and found[5][0] != rows[4][1]
+    assert found[6][0] == found[5][0].replace(" ", "") and found[8][1] == 2
+
+
 def test_permutation_is_one_to_one(spark):
     values = spark.range(1000).select(F.lpad(F.col("id").cast("string"), 3, "0").alias("v"))
     assert values.select(pseudonyms.permute(F.col("v"), "key").alias("p")).where(F.length("p") == 3).distinct().count() == 1000

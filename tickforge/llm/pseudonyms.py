@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tickforge.sources.tables import read_table
 
 ROUNDS = 8                  # even, so that both halves end up where they began
-WALK = 64                   # permutations tried until the result is valid again; each try succeeds in over a third of the cases
+WALK = 64                   # permutations tried until the result is valid again; each try succeeds in over a quarter of the cases
 FIRST_DAY, DAYS = "1900-01-01", 73_049      # dates from 1900 to 2099
 
 EMAIL = r"(?<![\w.+-])[\w.+-]++@[\w-]+(?:\.[\w-]+)+"
@@ -23,8 +23,10 @@ SSN = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 DATE = r"(?<![\d-])\d{4}-\d{2}-\d{2}(?![\d-])|(?<![\d/.])\d{2}([/.])\d{2}\1\d{4}(?![\d/])"
 IPV4 = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
 PHONE = r"(?<!\d)\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}(?!\d)|(?<![\d(-])(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
+ABROAD = r"(?<![\w+])\+[1-9](?:[ .()-]{0,2}\d){7,14}(?![./-]?\d)"
+COUNTRY = r"^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 CARD = r"(?<![\d-])\d(?:[ -]?\d){12,18}(?!-?\d)"
-PERSONAL = "|".join((EMAIL, SSN, DATE, IPV4, PHONE, CARD))
+PERSONAL = "|".join((EMAIL, SSN, DATE, IPV4, PHONE, ABROAD, CARD))
 
 
 def _let(value: Column, body) -> Column:
@@ -80,15 +82,29 @@ def _refill(shape: Column, digits: Column) -> Column:
 
 
 def _date(found: Column, key: str) -> Column:
+    """Dates are day/month/year, or month/day/year where only that is a date.
+
+    Days after the 12th stay such, so that a pseudonym is read in the same order
+    and a day has one pseudonym in all formats.
+    """
     iso = found.contains("-")
     mark = F.substring(found, 3, 1)
-    text = F.when(iso, found).otherwise(F.concat_ws("-", F.substring(found, 7, 4), F.substring(found, 4, 2), F.substring(found, 1, 2)))
-    day = F.date_diff(F.try_to_timestamp(text, F.lit("yyyy-MM-dd")).cast("date"), F.lit(FIRST_DAY).cast("date"))
-    moved = _walk(F.lpad(day.cast("string"), 5, "0"), key, lambda v: v.cast("int") < DAYS).cast("int")
-    iso_text = F.date_add(F.lit(FIRST_DAY).cast("date"), moved).cast("string")
-    part = lambda new, at, size: F.substring(new, at, size)
-    shown = _let(iso_text, lambda new: F.when(iso, new).otherwise(F.concat(part(new, 9, 2), mark, part(new, 6, 2), mark, part(new, 1, 4))))
-    return F.when(day.between(0, DAYS - 1), shown).otherwise(found)
+    first = F.lit(FIRST_DAY).cast("date")
+    since = lambda text: F.date_diff(F.try_to_timestamp(text, F.lit("yyyy-MM-dd")).cast("date"), first)
+    part = lambda text, at, size: F.substring(text, at, size)
+    day_first = since(F.when(iso, found).otherwise(F.concat_ws("-", part(found, 7, 4), part(found, 4, 2), part(found, 1, 2))))
+    month_first = since(F.when(~iso, F.concat_ws("-", part(found, 7, 4), part(found, 1, 2), part(found, 4, 2))))
+    late = lambda day: F.dayofmonth(F.date_add(first, day)) > 12
+
+    def shown(day: Column) -> Column:
+        moved = _walk(F.lpad(day.cast("string"), 5, "0"), key, lambda v: (v.cast("int") < DAYS) & (late(v.cast("int")) == late(day))).cast("int")
+        written = lambda new: (
+            F.when(iso, new).when(day_first.isNull(), F.concat(part(new, 6, 2), mark, part(new, 9, 2), mark, part(new, 1, 4)))
+            .otherwise(F.concat(part(new, 9, 2), mark, part(new, 6, 2), mark, part(new, 1, 4)))
+        )
+        return F.when(day.between(0, DAYS - 1), _let(F.date_add(first, moved).cast("string"), written)).otherwise(found)
+
+    return _let(F.coalesce(day_first, month_first), shown)
 
 
 def _address(found: Column, key: str) -> Column:
@@ -109,6 +125,8 @@ def pseudonym(found: Column, key: str) -> Column:
     dialled = lambda v: v.rlike("^[2-9]..[2-9]")
     # Numbers that can't be dialled identify people all the same; they stay such.
     phone = F.concat(F.when(F.length(digits) == 11, "1").otherwise(""), _walk(national, key, lambda v: dialled(v) == dialled(national)))
+    country = F.regexp_extract(digits, COUNTRY, 0)
+    abroad = F.concat(country, permute(F.substring(digits, F.length(country) + 1, F.length(digits)), key))
     body = F.substring(digits, F.lit(1), F.length(digits) - 1)
     new_body = F.concat(F.substring(digits, 1, 1), permute(F.substring(body, F.lit(2), F.length(body)), key))
     card = _let(new_body, lambda new: F.concat(new, _check_digit(new)))
@@ -118,6 +136,7 @@ def pseudonym(found: Column, key: str) -> Column:
         .when(whole(DATE), _date(found, key))
         .when(whole(IPV4), _address(found, key))
         .when(whole(PHONE), _refill(found, phone))
+        .when(whole(ABROAD), _refill(found, abroad))
         .when(F.right(digits, F.lit(1)) == _check_digit(body), _refill(found, card))
         .otherwise(found)
     )
