@@ -31,6 +31,21 @@ def test_a_passage_pasted_into_other_paragraphs_goes(spark):
     assert found == {1: (rows[0][1], 0), 2: ("Other words.\nNext line.", 4), 3: ("More.\n\nLast.", 4), 4: (rows[3][1], 0)}
 
 
+def test_a_passage_pasted_into_the_middle_of_a_sentence_goes(spark):
+    rng = random.Random(3)
+    words = lambda n: " ".join("".join(rng.choices("abcdefgh", k=rng.randint(2, 8))) for _ in range(n))
+    two_sentences, no_sentence = [f"{words(25)}. {words(25)}" for _ in range(40)], [words(50) for _ in range(40)]
+    passages = two_sentences + no_sentence
+    rows = [(n + 100 * copy, f"{words(20)} {passage} {words(20)}") for n, passage in enumerate(passages) for copy in (0, 1)]
+    found = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(_table(spark, rows)).collect()}
+    texts = dict(rows)
+    assert all(found[n] == texts[n] for n in range(len(passages)))
+    for n, passage in enumerate(passages):
+        own = [w for w in texts[100 + n].split() if w not in passage.split()]
+        left = found[100 + n].split()
+        assert len(left) <= 90 - 12 and [w for w in left if w not in passage.split()] == own
+
+
 def test_line_dedup_equals_a_plain_search(spark):
     rng = random.Random(5)
     rows = [(k, "".join(rng.choice("abc") + rng.choice([". ", "\n", "\n\n"]) for _ in range(rng.randint(0, 12)))) for k in range(60)]

@@ -6,12 +6,13 @@ hashed, windows that occur again anywhere in the corpus are found, and all lines
 that a later occurrence covers are removed; overlapping windows merge.
 
 Many texts keep a whole paragraph, or everything, on one line. So a line also
-ends after a sentence, and a passage is found wherever it was pasted.
+ends after a sentence, and inside long sentences at places that only the words
+around them choose. A copied passage thus falls into the same lines wherever it
+was pasted, and one of 50 words nearly always holds three whole ones.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,20 +26,84 @@ from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 from tickforge.sources.tables import read_table
 
 WINDOW = 3
-LINE_END = re.compile(r"(\s(?:(?<=\n)|(?<=[.!?]\s)))")      # a line break, or the white space after a sentence
-ROWS_AT_ONCE = 1_000
+APART = 3                   # lines end inside a sentence at least so many words from any other end; sentences of up to twice that stay whole
+TAIL = 8                    # characters before a gap between words that say how well a line may end there
+SPACE, STOP = 1, 2
+# Kinds of characters by code; no white space has a higher code than the last.
+KINDS = np.array([SPACE if chr(c).isspace() else STOP if chr(c) in ".!?" else 0 for c in range(0x3002)], np.uint8)
+MIX = np.uint64(0x9E3779B97F4A7C15)
+BETWEEN = "\n" * TAIL       # keeps texts that are read together apart
+CHARS_AT_ONCE = 1_000_000
+EMPTY = np.uint64(xxhash.xxh3_64_intdigest(""))
 # Odd 64-bit constants that weight the lines of a window, for its code and for its check value.
 CODE = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 CHECK = np.array([0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD, 0xC4CEB9FE1A85EC53], np.uint64)
 
 
-def _windows(pieces: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(places of the filled lines, code of each window, check value of each window)."""
-    lines = [(k, line) for k, piece in enumerate(pieces) if (line := piece.strip())]
-    hashes = np.fromiter((xxhash.xxh3_64_intdigest(line) for _, line in lines), np.uint64, len(lines))
-    size = max(0, len(lines) - WINDOW + 1)
-    code, check = (sum(hashes[k:k + size] * weights[k] for k in range(WINDOW)) for weights in (CODE, CHECK))
-    return np.array([k for k, _ in lines], int), code.view(np.int64), (check >> np.uint64(32)).astype(np.uint32).view(np.int32)
+def line_ends(text: str) -> np.ndarray:
+    """Places of the white space characters that end lines, in a text that begins and ends with BETWEEN.
+
+    Lines end at line breaks, after sentences, and at each gap between words whose
+    hash is the smallest among its ``APART`` neighbours on both sides.
+    """
+    chars = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    kinds = KINDS.take(chars, mode="clip")
+    spaces = np.flatnonzero(kinds[1:] == SPACE) + 1
+    before = kinds[spaces - 1]
+    ends = (chars[spaces] == ord("\n")) | (before == STOP)
+    # Of several spaces in a row the first is the gap.
+    gap = np.flatnonzero(ends | (before != SPACE))
+    places, ends = spaces[gap], ends[gap]
+    pairs = np.ndarray(len(chars) - 1, np.uint64, chars, strides=(4,))
+    rank = np.zeros(len(places), np.uint64)
+    for k in range(2, TAIL + 1, 2):
+        rank = (rank ^ rank >> np.uint64(29)) * MIX + pairs[np.maximum(places - k, 0)]
+    rank *= MIX
+    rank ^= rank >> np.uint64(32)
+    rank[ends] = 0
+    least = np.ones(len(places), bool)
+    for k in range(1, APART + 1):
+        lower = rank[k:] < rank[:-k]
+        least[k:] &= lower
+        least[:-k] &= ~lower
+    return places[ends | least]
+
+
+class Windows:
+    """The lines of some texts and their windows, each window with its text, code and check value."""
+
+    def __init__(self, texts: list[str]):
+        self.whole = BETWEEN + "".join(text + BETWEEN for text in texts)
+        self.ends = line_ends(self.whole)
+        places = self.ends.tolist()
+        hashes = np.fromiter((xxhash.xxh3_64_intdigest(self.whole[a + 1:b].strip()) for a, b in zip(places, places[1:])), np.uint64, len(places) - 1)
+        self.filled = np.flatnonzero(hashes != EMPTY)
+        hashes = hashes[self.filled]
+        sizes = np.fromiter(map(len, texts), int, len(texts)) + len(BETWEEN)
+        starts = len(BETWEEN) + np.cumsum(sizes) - sizes
+        # Line k stands between ends k and k + 1; a text's lines are those from first to last, without the last.
+        self.first = np.searchsorted(self.ends, starts - 1)
+        self.last = np.searchsorted(self.ends, starts + sizes - len(BETWEEN))
+        owner = np.searchsorted(self.first, self.filled, "right") - 1
+        size = max(0, len(owner) - WINDOW + 1)
+        self.at = np.flatnonzero(owner[:size] == owner[WINDOW - 1:])
+        self.owner = owner[self.at]
+        code, check = (sum(hashes[self.at + k] * weights[k] for k in range(WINDOW)) for weights in (CODE, CHECK))
+        self.code, self.check = code.view(np.int64), (check >> np.uint64(32)).astype(np.uint32).view(np.int32)
+        order = np.lexsort((self.code, self.owner))
+        again = (np.diff(self.code[order]) == 0) & (np.diff(self.owner[order]) == 0)
+        self.again = np.zeros(len(order), bool)         # whether the text has the window before
+        self.again[order[1:][again]] = True
+
+
+def _in_pieces(texts: list[str]) -> Iterator[tuple[int, int]]:
+    """Ranges of texts of about CHARS_AT_ONCE characters each."""
+    start, size = 0, 0
+    for n, text in enumerate(texts, 1):
+        size += len(text)
+        if size >= CHARS_AT_ONCE or n == len(texts):
+            yield start, n
+            start, size = n, 0
 
 
 def corpus_windows(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
@@ -46,35 +111,40 @@ def corpus_windows(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     rows = docs.where(F.col(text).isNotNull()).select(F.col(doc_id).alias("doc"), F.col(text).alias("text"))
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for at in range(0, whole.num_rows, ROWS_AT_ONCE):
-                batch = whole.slice(at, ROWS_AT_ONCE)
-                codes, checks, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)], []
-                for value in batch.column(1):
-                    _, code, check = _windows(LINE_END.split(value.as_py())[::2])
-                    code, first = np.unique(code, return_index=True)
-                    codes.append(code)
-                    checks.append(check[first])
-                    counts.append(len(code))
-                owner = pa.array(np.repeat(np.arange(batch.num_rows), counts))
-                columns = [batch.column(0).take(owner), pa.array(np.concatenate(codes)), pa.array(np.concatenate(checks))]
+        for batch in batches:
+            texts = batch.column(1).to_pylist()
+            for start, stop in _in_pieces(texts):
+                windows = Windows(texts[start:stop])
+                new = ~windows.again
+                columns = [batch.column(0).take(pa.array(start + windows.owner[new])), pa.array(windows.code[new]), pa.array(windows.check[new])]
                 yield pa.RecordBatch.from_arrays(columns, ["doc", "code", "check"])
 
     return rows.mapInArrow(found, StructType([rows.schema["doc"], StructField("code", LongType()), StructField("check", IntegerType())]))
 
 
-def cut_windows(text: str, gone: np.ndarray) -> tuple[str, int]:
-    """``text`` without the windows in ``gone`` and without its own repetitions, and the number of lines removed."""
-    parts = LINE_END.split(text)
-    pieces, ends = parts[::2], [*parts[1::2], "\n"]
-    places, codes, _ = _windows(pieces)
-    again = np.ones(len(codes), bool)
-    again[np.unique(codes, return_index=True)[1]] = False
-    covered = np.flatnonzero(again | np.isin(codes, gone))
-    removed = set(places[np.unique(covered[:, None] + np.arange(WINDOW))].tolist())
-    if not removed:
-        return text, 0
-    if len(removed) == len(places):
+def cut_windows(texts: list[str], gone: list[np.ndarray | None]) -> list[tuple[str, int]]:
+    """Each text without its windows in ``gone`` and without its own repetitions, and the number of lines removed."""
+    windows = Windows(texts)
+    covered = windows.again.copy()
+    edges = np.searchsorted(windows.owner, np.arange(len(texts) + 1)).tolist()
+    for n, codes in enumerate(gone):
+        if codes is not None:
+            own = slice(edges[n], edges[n + 1])
+            covered[own] |= np.isin(windows.code[own], codes)
+    results = [(text, 0) for text in texts]
+    for n in np.unique(windows.owner[covered]).tolist():
+        own = slice(edges[n], edges[n + 1])
+        lines = np.unique(windows.at[own][covered[own]][:, None] + np.arange(WINDOW))
+        first, last = windows.first[n], windows.last[n]
+        places = windows.ends[first:last + 1].tolist()
+        pieces = [windows.whole[a + 1:b] for a, b in zip(places, places[1:])]
+        results[n] = _without_lines(pieces, [windows.whole[b] for b in places[1:]], set((windows.filled[lines] - first).tolist()))
+    return results
+
+
+def _without_lines(pieces: list[str], ends: list[str], removed: set[int]) -> tuple[str, int]:
+    """The text of the lines that are not removed, and the number of those that are."""
+    if not any(piece.strip() for k, piece in enumerate(pieces) if k not in removed):
         return "", len(removed)
     rows, row, touched = [], "", False
     for k, (piece, end) in enumerate(zip(pieces, ends)):
@@ -95,9 +165,10 @@ def without_windows(text: str, gone: str) -> Column:
 
     @F.pandas_udf("text string, removed long")
     def cut(texts: pd.Series, codes: pd.Series) -> pd.DataFrame:
-        none = np.zeros(0, np.int64)
-        rows = [(None, 0) if t is None else cut_windows(t, none if c is None else c) for t, c in zip(texts, codes)]
-        return pd.DataFrame(rows, columns=["text", "removed"]).astype({"text": object})
+        filled, codes = ["" if t is None else t for t in texts], list(codes)
+        rows = [row for a, b in _in_pieces(filled) for row in cut_windows(filled[a:b], codes[a:b])]
+        found = pd.DataFrame(rows, columns=["text", "removed"]).astype({"text": object})
+        return found.assign(text=found["text"].where(texts.notna().to_numpy(), None))
 
     return cut(text, gone)
 
