@@ -3,5 +3,5 @@
 Each module holds one operator over DataFrames (quality scoring, benchmark
 decontamination, near-duplicate and line deduplication, HTML extraction,
 pseudonyms, licence scans, language identification, document fingerprints,
-byte-level BPE) and the query that applies it to a table folder.
+byte-level BPE, conversation tries, embedding clusters, sequence packing) and the query that applies it to a table folder.
 """
