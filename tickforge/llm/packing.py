@@ -173,7 +173,10 @@ def _packed(pieces: DataFrame, groups: int, turn: int, capacity: int) -> DataFra
 
     items = pieces.select("doc_id", "piece", "start", "length", "ids_crc32", "item")
     added = [StructField("sequence_id", LongType()), StructField("offset", LongType()), StructField("loose", BooleanType())]
-    dealt = items.withColumn("group", F.pmod(F.xxhash64("item", F.lit(turn)), F.lit(groups)))
+    # Dealt in order of length, every group gets its share of long and of short pieces.
+    ordered = items.repartitionByRange("length", "item").sortWithinPartitions("length", "item")
+    place = F.monotonically_increasing_id()
+    dealt = ordered.withColumn("group", F.pmod(place.bitwiseAND(F.lit((1 << 33) - 1)) + F.shiftright(place, 33), F.lit(groups)))
     return dealt.groupBy("group").applyInArrow(fill, StructType(items.schema.fields + added))
 
 
