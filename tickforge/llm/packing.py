@@ -13,6 +13,7 @@ import itertools
 import math
 import os
 import re
+import struct
 import zlib
 from collections.abc import Callable, Iterator
 from functools import cache, reduce
@@ -33,11 +34,14 @@ END_ID = 0
 GROUP_PIECES = 100_000
 
 BLOCK_BYTES = 1 << 20
-CACHED_WORDS = 400_000
-CACHED_BYTES = 40
+CACHED_WORDS = 1_000_000
+KEPT_BYTES = 64
 _SPACE = re.compile(rb"[ \t\n\r\v\f]")
 # A full stop or comma that ends an ASCII word is a token of its own.
 _WORD_END = re.compile(rb"(?<=[a-z])(?=[.,][ \t\n\r\v\f])")
+# Letters, then punctuation other than apostrophes: two tokenizer words at most, which need no normalising but lower case.
+_ACCENTED = "".join(map(chr, [*range(0xC0, 0xD7), *range(0xD8, 0xF7), *range(0xF8, 0x100)]))
+_PLAIN_WORD = re.compile(rf"([A-Za-z{_ACCENTED}]*)([!-&(-/:-@\[-`{{-~]*)")
 PIECE_TYPE = "array<struct<piece int, start long, length long, ids_crc32 long>>"
 
 
@@ -53,17 +57,31 @@ def _encoder(path: str) -> Callable[[bytes], bytes]:
 
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
+    model, spelling = tokenizer.model, {ord(c): tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in _ACCENTED.lower()}
     known: dict[bytes, bytes] = {}
 
+    def ids_of(word: str) -> bytes:
+        plain = _PLAIN_WORD.fullmatch(word)
+        if plain is None:
+            ids = tokenizer.encode(word, add_special_tokens=False).ids
+        else:
+            parts = plain[1].lower().translate(spelling), plain[2]
+            ids = [token.id for part in parts if part for token in model.tokenize(part)]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
     def encode(text: bytes) -> bytes:
-        words = _WORD_END.sub(b" ", text).split()
+        # Lower case comes first unless an accent may still join the letter before it (U+0300 to U+036F).
+        words = _WORD_END.sub(b" ", text if b"\xcc" in text or b"\xcd" in text else text.lower()).split()
         if len(known) > CACHED_WORDS:
             known.clear()
-        fresh = [word for word in dict.fromkeys(words) if word not in known]
-        found = tokenizer.encode_batch_fast([word.decode("utf-8", "replace") for word in fresh], add_special_tokens=False)
-        ids = {word: np.array(one.ids, "<u4").tobytes() for word, one in zip(fresh, found)}
-        known.update((word, code) for word, code in ids.items() if len(word) <= CACHED_BYTES)
-        return b"".join([known[word] if word in known else ids[word] for word in words])
+        fresh = {word for word in words if word not in known}
+        for word in fresh:
+            known[word] = ids_of(word.decode("utf-8", "replace"))
+        ids = b"".join(map(known.__getitem__, words))
+        for word in fresh:
+            if len(word) > KEPT_BYTES:
+                del known[word]
+        return ids
 
     return encode
 
