@@ -22,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, StructType
 
 from tickforge.sources.sinks import materialize
 from tickforge.sources.tables import read_table
@@ -42,7 +42,6 @@ _WORD_END = re.compile(rb"(?<=[a-z])(?=[.,][ \t\n\r\v\f])")
 # Letters, then punctuation other than apostrophes: two tokenizer words at most, which need no normalising but lower case.
 _ACCENTED = "".join(map(chr, [*range(0xC0, 0xD7), *range(0xD8, 0xF7), *range(0xF8, 0x100)]))
 _PLAIN_WORD = re.compile(rf"([A-Za-z{_ACCENTED}]*)([!-&(-/:-@\[-`{{-~]*)")
-PIECE_TYPE = "array<struct<piece int, start long, length long, ids_crc32 long>>"
 
 
 @cache
@@ -113,14 +112,20 @@ def cut(text: bytes, encode: Callable[[bytes], bytes], capacity: int) -> list[tu
 def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY) -> DataFrame:
     """Each document's pieces: (doc_id, piece, start, length, ids_crc32)."""
 
-    @F.arrow_udf(PIECE_TYPE)
-    def pieces(texts: pa.Array) -> pa.Array:
-        encode, names = _encoder(vocabulary), ("piece", "start", "length", "ids_crc32")
-        found = [[dict(zip(names, one)) for one in cut(text.as_buffer().to_pybytes() if text.is_valid else b"", encode, capacity)] for text in texts]
-        fields = [("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())]
-        return pa.array(found, pa.list_(pa.struct(fields)))
+    source = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
+    names = ("piece", "start", "length", "ids_crc32")
 
-    return docs.select("doc_id", pieces(F.col("text").cast("binary")).alias("_pieces")).select("doc_id", F.inline("_pieces"))
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = _encoder(vocabulary)
+        for batch in batches:
+            found = [cut(text.as_buffer().to_pybytes() if text.is_valid else b"", encode, capacity) for text in batch["text"]]
+            owner = np.repeat(np.arange(len(found)), [len(parts) for parts in found])
+            facts = zip(*itertools.chain.from_iterable(found))
+            columns = [pa.array(fact, kind) for fact, kind in zip(facts, (pa.int32(), pa.int64(), pa.int64(), pa.int64()))]
+            if columns:
+                yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(owner)), *columns], ["doc_id", *names])
+
+    return source.mapInArrow(pieces, StructType([source.schema["doc_id"], StructField("piece", IntegerType()), *[StructField(name, LongType()) for name in names[1:]]]))
 
 
 def best_fit_decreasing(sizes: np.ndarray, capacity: int) -> np.ndarray:
