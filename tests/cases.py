@@ -1,6 +1,6 @@
 """Each query with reference SQL: name -> (library function, SQL)."""
 
-from tickforge.plans import alerts, analysis, bars, batch, feed, forecast, ingest, live, market, replay, series, storage
+from tickforge.plans import alerts, analysis, bars, batch, feed, forecast, ingest, live, market, publish, replay, series, storage
 
 CASES = {
     "tick_decode": (ingest.tick_decode, ingest.TICK_DECODE_SQL),
@@ -69,5 +69,6 @@ CASES = {
     "return_correlation": (analysis.return_correlation, analysis.RETURN_CORRELATION_SQL),
     "alert_backtest": (analysis.alert_backtest, analysis.ALERT_BACKTEST_SQL),
     "forecast_backtest": (analysis.forecast_backtest, analysis.FORECAST_BACKTEST_SQL),
+    "candle_publish": (publish.candle_publish, publish.CANDLE_PUBLISH_SQL),
     "live_replay": (replay.live_replay, replay.LIVE_REPLAY_SQL),
 }

@@ -1,11 +1,13 @@
 """Plan shapes that matter at scale."""
 
+import os
 import re
 
 from pyspark.sql import functions as F
 
 from tests.helpers import tick_log
 from tickforge.operators import bars, ingest
+from tickforge.sources import tables
 from tickforge.streaming import streams
 
 
@@ -20,6 +22,15 @@ def test_both_bar_widths_share_one_shuffle(spark):
     assert "SortAggregate" not in plan and "partial_min_by" in plan
 
 
+def test_a_small_log_is_decoded_on_all_cores(spark, data_root, tmp_path):
+    """One file with one row group is dealt over 8 tasks; a log of many files is read as it is."""
+    log = tables.tick_log(spark, os.path.join(data_root, "sf0.1"))
+    sizes = log.groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) == 8 and max(row["count"] for row in sizes) < 2 * log.count() / 8
+    log.limit(100).repartition(9).write.parquet(str(tmp_path / "tick_log.parquet"))
+    assert "Exchange" not in _plan(tables.tick_log(spark, str(tmp_path)))
+
+
 def test_decode_parses_each_payload_once(spark):
     plan = _plan(ingest.valid_ticks(ingest.decode_ticks(tick_log(spark))).where("price > 1"))
     below_generate = plan.split("Generate")[1]

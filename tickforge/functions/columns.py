@@ -71,10 +71,10 @@ def is_finite(c: str | Column) -> Column:
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
 
 
-def floor_ms(ms: str | Column, width_ms: int) -> Column:
+def floor_ms(ms: str | Column, width_ms: int | Column) -> Column:
     """Largest multiple of width_ms since the epoch that is <= ms."""
     ms = col_of(ms)
-    return ms - F.pmod(ms, F.lit(width_ms))
+    return ms - F.pmod(ms, width_ms if isinstance(width_ms, Column) else F.lit(width_ms))
 
 
 def ms_to_ts(ms: str | Column | int) -> Column:

@@ -67,6 +67,30 @@ def bar_aggregates(ticks: DataFrame, widths: Sequence[int] = (60,)) -> DataFrame
     )
 
 
+def candle_parts(ticks: DataFrame, widths: Sequence[int], *by: str) -> DataFrame:
+    """What each group of ``by`` adds to each candle, in a form that ``merge_parts`` can sum up."""
+    key = order_key()
+    timed = ticks.where(F.col("timestamp").isNotNull()).select(
+        *by, "symbol", "price", "volume", "timestamp", key.alias("_key"), F.explode(F.array(*[F.lit(int(w)) for w in widths])).alias("width_min")
+    )
+    bucket = floor_ms("timestamp", F.col("width_min").cast("long") * F.lit(MS_PER_MINUTE))
+    return timed.groupBy(*by, "width_min", "symbol", bucket.alias("bucket_ms")).agg(
+        F.min("_key").alias("first_key"), F.min_by("price", "_key").alias("open"),
+        F.max("_key").alias("last_key"), F.max_by("price", "_key").alias("close"),
+        F.max("price").alias("high"), F.min("price").alias("low"), F.sum("volume").alias("volume"),
+        F.count(F.lit(1)).alias("trade_count"), F.sum("price").alias("price_sum"),
+    )
+
+
+def merge_parts(parts: DataFrame) -> DataFrame:
+    """The candles' aggregates from all their parts, as ``candles_from`` takes them."""
+    return parts.groupBy("width_min", "symbol", "bucket_ms").agg(
+        F.min_by("open", "first_key").alias("open"), F.max_by("close", "last_key").alias("close"),
+        F.max("high").alias("high"), F.min("low").alias("low"), F.sum("volume").alias("volume"),
+        F.sum("trade_count").alias("trade_count"), (F.sum("price_sum") / F.sum("trade_count")).alias("avg_price"),
+    )
+
+
 def _bucket_times(aggs: DataFrame):
     start = F.col("bucket_ms")
     end = start + F.col("width_min").cast("long") * F.lit(MS_PER_MINUTE)

@@ -57,6 +57,21 @@ def keyed_upsert(
     return both.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank", "_prio")
 
 
+def merge_rows(stored: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``new`` over the rows of a dated table: equal keys are replaced, other stored rows stay.
+
+    ``stored`` needs one row per key. Replaced rows keep their ``first_in``; ``written_in``
+    is NULL where a new row was taken, for the table to fill.
+    """
+    values = [c for c in stored.columns if c not in (*key, "first_in", "written_in", "date")]
+    types = {field.name: field.dataType for field in stored.schema}
+    given = [(F.col(c) if c in new.columns else F.lit(None)).cast(types[c]).alias(c) for c in values]
+    old = stored.select(*key, F.struct(*values).alias("_old"), "first_in", "written_in")
+    both = old.join(new.select(*key, F.struct(*given).alias("_new")), list(key), "full_outer")
+    kept = F.when(F.col("_new").isNull(), F.col("written_in")).alias("written_in")
+    return both.select(*key, F.coalesce("_new", "_old").alias("_row"), "first_in", kept).select(*key, "_row.*", "first_in", "written_in")
+
+
 def upsert_candles(stored: DataFrame, new: DataFrame, written_at_ms: int | None = None) -> DataFrame:
     return keyed_upsert(stored, new, CANDLE_KEY, CANDLE_SERVING_COLUMNS, "created_at", written_at_ms)
 

@@ -22,15 +22,16 @@ from tickforge.plans.ingest import decoded, valid
 from tickforge.plans import alerts as alerts_plans
 from tickforge.plans import bars as bars_plans
 from tickforge.plans import storage as storage_plans
-from tickforge.plans.storage import dataset_rows, write_bars, write_lake, write_profiles
+from tickforge.plans.storage import candle_table, dataset_rows, upsert_dates, write_bars, write_lake, write_profiles
 from tickforge.sources import tables
+from tickforge.sources.dated import DatedTable
 from tickforge.sources.sinks import ServingTable, materialize, read_lake_dataset, read_written, write_lake_dataset
 from tickforge.workdir import new_run_dir
 
-STATS_SERVING_COLUMNS = [
-    "symbol", "window_label", "window_start", "window_end", "vwap", "avg_price",
-    "max_price", "min_price", "total_volume", "trade_count", "volatility",
-]
+STATS_TABLE_SCHEMA = (
+    "symbol string, window_label string, window_start timestamp, window_end timestamp, vwap double, avg_price double, "
+    "max_price double, min_price double, total_volume double, trade_count long, volatility double"
+)
 RESULT_CANDLE_COLUMNS = storage.CANDLE_SERVING_COLUMNS + ["origin"]
 RAW_TICKS = "raw/kafka_prices"
 RAW_TICK_SCHEMA = (
@@ -41,17 +42,17 @@ RAW_TICK_SCHEMA = (
 
 @dataclass
 class ServingStores:
-    """The three serving tables a batch run merges into."""
+    """The three serving tables a batch run merges into: two by date, and one row per symbol."""
 
-    candles: ServingTable
-    stats: ServingTable
+    candles: DatedTable
+    stats: DatedTable
     profiles: ServingTable
 
     @classmethod
     def seeded(cls, spark: SparkSession, location: str, candles: DataFrame | None, profiles: DataFrame | None) -> "ServingStores":
         return cls(
-            ServingTable(spark, f"{location}/candles", candles),
-            ServingTable(spark, f"{location}/market_stats", None),
+            candle_table(spark, f"{location}/candles", candles),
+            DatedTable(spark, f"{location}/market_stats", STATS_TABLE_SCHEMA, "window_start"),
             ServingTable(spark, f"{location}/profiles", profiles),
         )
 
@@ -72,11 +73,10 @@ def _stored(spark: SparkSession, table: ServingTable, schema: str) -> DataFrame:
     return current if current is not None else spark.createDataFrame([], schema)
 
 
-def _merge_stats(table: ServingTable, stats: DataFrame) -> DataFrame:
-    stored = table.read()
-    if stored is None:
-        return table.replace(stats.select(*STATS_SERVING_COLUMNS, F.lit("new").alias("origin")))
-    return table.replace(storage.keyed_upsert(stored, stats, storage.STATS_KEY, STATS_SERVING_COLUMNS, written=None))
+def _merge_bars(stores: ServingStores, aggs: DataFrame, as_of_ms: int) -> tuple[DataFrame, DataFrame]:
+    """Merge candles and statistics into their tables; returns both tables."""
+    candles = bars.candles_from(aggs).withColumn("created_at", ms_to_ts(as_of_ms))
+    return upsert_dates(stores.candles, candles, storage.CANDLE_KEY), upsert_dates(stores.stats, bars.stats_from(aggs), storage.STATS_KEY)
 
 
 def _lake_counts(lake_rows: DataFrame) -> dict:
@@ -97,9 +97,7 @@ def backfill(
     stored_profiles = _stored(spark, stores.profiles, tables.PROFILE_STORE_SCHEMA)
     profiles = bars.profiles_from_totals(totals, stored_profiles, as_of_ms)
     candles, stats = bars.candles_from(aggs), bars.stats_from(aggs)
-    stored_candles = _stored(spark, stores.candles, tables.CANDLE_STORE_SCHEMA)
-    merged_candles = stores.candles.replace(storage.upsert_candles(stored_candles, candles, as_of_ms))
-    merged_stats = _merge_stats(stores.stats, stats)
+    merged_candles, merged_stats = _merge_bars(stores, aggs, as_of_ms)
     merged_profiles = stores.profiles.replace(storage.upsert_profiles(stored_profiles, profiles))
     lake_rows = write_lake(spark, lake, candles, stats, profiles, raw_rows=raw_rows)
     report = bars.report_from_totals(totals)
@@ -173,13 +171,9 @@ def refresh(
     ticks = raw.where(due).unionByName(dated.select(raw.columns).where(due))
     aggs = materialize(bars.bar_aggregates(ticks, defaults.BAR_WIDTHS), f"{work}/bar_aggregates")
 
-    fresh = aggs.where(F.col("bucket_ms") >= F.lit(cutoff))
-    candles, stats = bars.candles_from(fresh), bars.stats_from(fresh)
-    merged_candles = stores.candles.replace(storage.upsert_candles(_stored(spark, stores.candles, tables.CANDLE_STORE_SCHEMA), candles, as_of_ms))
-    merged_stats = _merge_stats(stores.stats, stats)
-
+    merged_candles, merged_stats = _merge_bars(stores, aggs.where(F.col("bucket_ms") >= F.lit(cutoff)), as_of_ms)
     rows = write_bars(lake, bars.candles_from(aggs), bars.stats_from(aggs), dynamic=True)
-    hourly = read_written(spark, f"{lake}/processed/ohlcv_1h", candles.schema)
+    hourly = read_written(spark, f"{lake}/processed/ohlcv_1h", bars.candles_from(aggs).schema)
     totals = hourly.groupBy("symbol").agg(F.max_by("close", "open_time").alias("last_price"), F.sum("volume").alias("volume_total"))
     stored_profiles = _stored(spark, stores.profiles, tables.PROFILE_STORE_SCHEMA)
     profiles = materialize(bars.profile_change(totals, stored_profiles).select(
@@ -201,9 +195,9 @@ def _run_stores(spark: SparkSession, base: str, name: str) -> tuple[ServingStore
 
 
 def batch_backfill(spark: SparkSession, base: str, as_of=defaults.AS_OF) -> DataFrame:
-    """Full backfill over the table folder; returns the candle serving table after the run."""
+    """Full backfill over the table folder, with its report and counts; returns the candle serving table after the run."""
     stores, lake = _run_stores(spark, base, "backfill")
-    result = backfill(spark, tables.tick_log(spark, base), stores, lake, to_epoch_ms(as_of), show_report=False)
+    result = backfill(spark, tables.tick_log(spark, base), stores, lake, to_epoch_ms(as_of), tables.alert_rules(spark, base))
     return result.candles.select(*RESULT_CANDLE_COLUMNS)
 
 

@@ -6,26 +6,55 @@ checkpoint folder (a fresh run folder each call) and return what they wrote.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickforge import defaults
-from tickforge.functions.columns import to_epoch_ms
+from tickforge.functions.columns import ms_to_ts, to_epoch_ms, ts_to_ms, utc_date
 from tickforge.operators import bars, storage
 from tickforge.plans import bars as bars_plans
 from tickforge.plans.ingest import valid
 from tickforge.sources import tables
+from tickforge.sources.dated import KEPT_VERSIONS, DatedTable
 from tickforge.sources.sinks import ServingTable, exists, materialize, read_lake_dataset, write_lake_dataset
 from tickforge.workdir import new_run_dir
 
 
+CANDLE_TABLE_SCHEMA = (
+    "id long, symbol string, interval string, open_time timestamp, close_time timestamp, open double, high double, low double, "
+    "close double, volume double, trade_count long, avg_price double, created_at timestamp"
+)
+
+
+def candle_table(spark: SparkSession, location: str, stored: DataFrame | None = None, keep: int = KEPT_VERSIONS) -> DatedTable:
+    """The candle serving table; ``stored`` holds what an earlier system left and becomes its first version."""
+    table = DatedTable(spark, location, CANDLE_TABLE_SCHEMA, "open_time", keep)
+    if stored is not None and not table.versions():
+        table.publish(storage.latest_stored(stored, storage.CANDLE_KEY))
+    return table
+
+
+def upsert_dates(table: DatedTable, new: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Merge ``new`` into a dated table, of which only the dates that occur in ``new`` are read and written.
+
+    Returns the whole table after the merge; ``origin`` is 'new' for the merged rows, else 'stored'.
+    ``new`` is computed twice, so it should be a written table.
+    """
+    # One row per day.
+    dates = [row[0] for row in new.select(utc_date(ts_to_ms(table.time))).distinct().collect()]
+    version = table.publish(storage.merge_rows(table.read(dates=dates), new, key))
+    return table.read(version).withColumn("origin", F.when(F.col("written_in") == version, "new").otherwise("stored"))
+
+
 def keyed_upsert(spark: SparkSession, base: str, as_of=defaults.AS_OF) -> DataFrame:
-    """Merge fresh 1h and 4h candles into the stored candle table and write it."""
-    new = bars.candles_from(bars.bar_aggregates(valid(spark, base), defaults.BAR_WIDTHS))
-    table = ServingTable(spark, new_run_dir(spark, "candles"), seed=tables.candle_store(spark, base))
-    merged = table.replace(storage.upsert_candles(table.read(), new, to_epoch_ms(as_of)))
+    """Merge fresh 1h and 4h candles into the stored candle table and write the dates they fall on."""
+    run = new_run_dir(spark, "candles")
+    aggs = materialize(bars.bar_aggregates(valid(spark, base), defaults.BAR_WIDTHS), f"{run}/bar_aggregates")
+    new = bars.candles_from(aggs).withColumn("created_at", ms_to_ts(to_epoch_ms(as_of)))
+    merged = upsert_dates(candle_table(spark, f"{run}/table", tables.candle_store(spark, base)), new, storage.CANDLE_KEY)
     return merged.select(*storage.CANDLE_SERVING_COLUMNS, "origin")
 
 

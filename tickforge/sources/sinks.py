@@ -53,19 +53,20 @@ def read_lake_dataset(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop(LAKE_PARTITION)
 
 
-def _fs(spark: SparkSession, location: str):
+def file_system(spark: SparkSession, location: str):
+    """A Hadoop path and the file system it lies on."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(location)
     return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def is_folder(spark: SparkSession, location: str) -> bool:
-    path, fs = _fs(spark, location)
+    path, fs = file_system(spark, location)
     return fs.exists(path) and fs.getFileStatus(path).isDirectory()
 
 
 def exists(spark: SparkSession, location: str) -> bool:
-    path, fs = _fs(spark, location)
+    path, fs = file_system(spark, location)
     return fs.exists(path)
 
 
@@ -91,7 +92,7 @@ class ServingTable:
         self.seed = seed
 
     def _versions(self) -> list[int]:
-        path, fs = _fs(self.spark, self.location)
+        path, fs = file_system(self.spark, self.location)
         if not fs.exists(path):
             return []
         found = []

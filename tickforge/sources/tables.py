@@ -40,21 +40,28 @@ def read_table(spark: SparkSession, base: str, name: str, schema: str | None = N
     return reader.parquet(table_path(base, name))
 
 
+# A task decodes at least SMALL_SPLIT bytes; above LARGE_SPLIT bytes per core a log's own splits suffice.
+SMALL_SPLIT = 256 << 10
+LARGE_SPLIT = 64 << 20
+
+
 def spread(df: DataFrame, order: tuple[str, ...], min_partitions: int | None = None) -> DataFrame:
-    """Split a scan that yields under a quarter of the splits that the cluster has cores for.
-
-    JSON decoding is the costliest step per record; a log stored as a few
-    large row groups would otherwise decode in a few tasks. Rows are range
-    partitioned in log order, so each task still holds a contiguous stretch
-    of time: bucketed aggregates pre-aggregate better on the map side and
-    date-partitioned writes produce few files per task. The split count is
-    known at planning time. With more splits than that the shuffle would cost
-    more than the idle cores, so such a scan is left alone.
+    """Split a small scan over all cores.
+
+    JSON decoding is the costliest step per record, and a small log is often
+    one file with one row group, which a single task would decode whatever number
+    of splits Spark plans. Rows are range partitioned in log order, so each
+    task still holds a contiguous stretch of time: bucketed aggregates
+    pre-aggregate better on the map side and date-partitioned writes produce few
+    files per task. A log of many files, or of more than LARGE_SPLIT bytes per
+    core, is left alone: its shuffle would cost more than idle cores.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if 4 * df.rdd.getNumPartitions() < target:
-        return df.repartitionByRange(target, *order)
-    return df
+    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    if size > target * LARGE_SPLIT:
+        return df
+    tasks = min(target, -(-size // SMALL_SPLIT))
+    return df.repartitionByRange(tasks, *order) if len(df.inputFiles()) < tasks else df
 
 
 def tick_log(spark: SparkSession, base: str) -> DataFrame:
