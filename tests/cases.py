@@ -61,6 +61,7 @@ CASES = {
     "run_counts": (batch.run_counts, batch.RUN_COUNTS_SQL),
     "stream_ticks": (live.stream_ticks, live.STREAM_TICKS_SQL),
     "stream_points": (live.stream_points, series.MARKET_POINTS_SQL),
+    "stream_minutes": (live.stream_minutes, series.STREAM_MINUTES_SQL),
     "stream_forecasts": (live.stream_forecasts, forecast.FORECAST_POINTS_SQL),
     "stream_latest_price": (live.stream_latest_price, series.STREAM_LATEST_PRICE_SQL),
     "tick_quarantine": (feed.tick_quarantine, feed.TICK_QUARANTINE_SQL),

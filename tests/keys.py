@@ -31,6 +31,7 @@ KEYS = {
     "stream_forecasts": ["symbol", "trend_direction", "event_time"], "stream_latest_price": ["symbol"],
     "tick_quarantine": TICK, "feed_health": ["symbol", "log_date"], "candle_indicators": ["symbol", "open_time"],
     "return_correlation": ["symbol_a", "symbol_b"], "alert_backtest": ["rule_id"], "forecast_backtest": ["symbol", "trend"],
+    "stream_minutes": ["symbol", "minute"],
     "candle_publish": ["version_time", "date"],
     "live_replay": ["output", "symbol"],
 }

@@ -1,5 +1,6 @@
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from tests.helpers import TICKS, rules, tick_json, tick_log
 from tickforge.operators import ingest, series
@@ -106,3 +107,57 @@ def test_log_tail_resumes_after_a_restart(spark, tmp_path):
         _write_log(logdir, name, ticks)
         _run(streams.start_log_tail(stream_file_log(spark, str(logdir)), out, ckpt, streams.CATCH_UP_TRIGGER))
     assert sorted(r.offset for r in spark.read.parquet(out).collect()) == sorted(t[0] for t in TICKS)
+
+
+def _catch_up(spark, start, logdir, name, ticks, *places):
+    """Add a file of ticks to the log and let a job read it from where it stopped."""
+    _write_log(logdir, name, ticks)
+    _run(start(stream_file_log(spark, str(logdir)), *places, streams.CATCH_UP_TRIGGER))
+
+
+def test_late_ticks_correct_their_minute_and_write_no_other(spark, tmp_path):
+    logdir, places = tmp_path / "log", [str(tmp_path / name) for name in ("points", "minutes", "ckpt")]
+    logdir.mkdir()
+    _catch_up(spark, streams.start_minutes, logdir, "a.parquet", TICKS, *places)
+    rows = lambda: {(r.symbol, r.minute.hour, r.minute.minute): (r.points, r.last_price, r.mean_price, r.volume) for r in streams.read_minutes(spark, places[1]).collect()}
+    first = rows()
+    assert first[("BTCUSDT", 0, 0)] == (2, 110.0, 105.0, 3.0) and first[("ETHUSDT", 0, 10)] == (1, 8.0, 8.0, 1.0)
+    # One tick replaces the first point of its millisecond, the other is late for its minute.
+    late = [(50, "BTCUSDT", 200.0, 5.0, TICKS[0][4]), (51, "BTCUSDT", 90.0, None, TICKS[0][4] + 1000)]
+    _catch_up(spark, streams.start_minutes, logdir, "b.parquet", late, *places)
+    assert rows() == {**first, ("BTCUSDT", 0, 0): (3, 110.0, 400.0 / 3, 7.0)}
+    assert spark.read.parquet(places[1]).count() == len(first) + 1
+
+
+def test_charts_from_minutes_equal_charts_from_ticks(spark, odd, tmp_path):
+    from tickforge.plans import live, series
+
+    live.stream_minutes(spark, odd).withColumn("written", F.lit(0).cast("long")).createOrReplaceTempView("minutes_now")
+    streams.live_table(spark, str(tmp_path / "market_minutes.parquet"), streams.MINUTE_SCHEMA, "minute").append(spark.table("minutes_now"))
+    for query in (series.price_history, series.downsample_last, series.sparkline):
+        stored, derived = ([[round(v, 6) if isinstance(v, float) else v for v in row] for row in sorted(query(spark, base).collect(), key=repr)] for base in (str(tmp_path), odd))
+        assert stored == derived and derived, query.__name__
+
+
+def test_latest_price_writes_only_the_symbols_of_a_batch(spark, tmp_path):
+    logdir, places = tmp_path / "log", [str(tmp_path / name) for name in ("latest", "ckpt")]
+    logdir.mkdir()
+    _catch_up(spark, streams.start_latest_price, logdir, "a.parquet", TICKS, *places)
+    before = spark.read.parquet(places[0]).count()
+    prices = lambda: {r.symbol: r.real_price for r in streams.read_latest_prices(spark, places[0]).collect()}
+    known = prices()
+    _catch_up(spark, streams.start_latest_price, logdir, "b.parquet", [(60, "ETHUSDT", 9.5, 1.0, TICKS[4][4])], *places)
+    assert spark.read.parquet(places[0]).count() == before + 1 and prices() == {**known, "ETHUSDT": 9.5}
+    _catch_up(spark, streams.start_latest_price, logdir, "c.parquet", [(61, "ETHUSDT", 1.0, 1.0, TICKS[0][4])], *places)
+    assert prices() == {**known, "ETHUSDT": 9.5}  # a late tick changes nothing
+
+
+def test_live_ingest_merges_its_small_files(spark, tmp_path):
+    logdir, out = tmp_path / "log", str(tmp_path / "points")
+    logdir.mkdir()
+    for k, tick in enumerate(TICKS[:6]):
+        _write_log(logdir, f"{k}.parquet", [tick])
+    log = stream_file_log(spark, str(logdir), max_files_per_trigger=1)
+    _run(streams.start_point_ingest(log, out, str(tmp_path / "ckpt"), streams.CATCH_UP_TRIGGER, merge_every=3))
+    table = streams.live_table(spark, out, streams.POINT_LOG_SCHEMA, "timestamp")
+    assert table.files()["2024-01-01"][0] < 6 and streams.read_points(spark, out).count() == 6

@@ -18,7 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickforge.functions.columns import floor_ms, ms_to_ts, position_key, round_half_away, ts_to_ms, utc_hms
+from tickforge.functions.columns import MS_PER_MINUTE, floor_ms, ms_to_ts, position_key, round_half_away, ts_to_ms, utc_hms
 from tickforge.operators.forecast import last_value
 
 
@@ -104,6 +104,34 @@ def price_history(
     )
 
 
+def minute_rows(points: DataFrame) -> DataFrame:
+    """One row per symbol and minute with points: their number, last, highest, lowest and mean price, and volume."""
+    start = floor_ms("event_ms", MS_PER_MINUTE)
+    agg = points.groupBy("symbol", start.alias("_start")).agg(
+        F.count(F.lit(1)).alias("points"), F.max_by("price", "event_ms").alias("last_price"), F.max("price").alias("high"),
+        F.min("price").alias("low"), F.avg("price").alias("mean_price"), F.sum("volume").alias("volume"),
+    )
+    return agg.select("symbol", ms_to_ts("_start").alias("minute"), "points", "last_price", "high", "low", "mean_price", "volume")
+
+
+def history_of_minutes(minutes: DataFrame, as_of_ms: int, lookback_ms: int, symbol=None, predictor: Callable[[Column], Column] = last_value) -> DataFrame:
+    """``price_history`` from stored minutes, for limits on whole minutes."""
+    near = minutes.where((F.col("minute") >= ms_to_ts(as_of_ms - lookback_ms)) & (F.col("minute") < ms_to_ts(as_of_ms)))
+    if symbol is not None:
+        near = near.where(F.col("symbol") == F.upper(F.lit(symbol)))
+    end = ts_to_ms("minute") + MS_PER_MINUTE
+    return near.select(
+        "symbol", ms_to_ts(end).alias("bucket_time"), utc_hms(end).alias("time"),
+        round_half_away("mean_price", 2).alias("real_price"), predictor(F.col("mean_price")).alias("predicted_price"),
+    )
+
+
+def last_of_minutes(minutes: DataFrame, as_of_ms: int, lookback_ms: int) -> DataFrame:
+    """``downsample_last`` at one-minute steps from stored minutes, for limits on whole minutes."""
+    near = minutes.where((F.col("minute") >= ms_to_ts(as_of_ms - lookback_ms)) & (F.col("minute") < ms_to_ts(as_of_ms)))
+    return near.select("symbol", ms_to_ts(ts_to_ms("minute") + MS_PER_MINUTE).alias("time"), F.col("last_price").alias("price"))
+
+
 def sparkline(downsampled: DataFrame) -> DataFrame:
     """Each symbol's prices as one array in time order (bounded by lookback / step)."""
     ordered = F.array_sort(F.collect_list(F.struct("time", "price")))

@@ -30,7 +30,7 @@ from tickforge.workdir import new_run_dir
 
 STATS_TABLE_SCHEMA = (
     "symbol string, window_label string, window_start timestamp, window_end timestamp, vwap double, avg_price double, "
-    "max_price double, min_price double, total_volume double, trade_count long, volatility double"
+    "max_price double, min_price double, total_volume double, trade_count long, volatility double, first_in int, written_in int"
 )
 RESULT_CANDLE_COLUMNS = storage.CANDLE_SERVING_COLUMNS + ["origin"]
 RAW_TICKS = "raw/kafka_prices"

@@ -49,6 +49,12 @@ def stream_points(spark: SparkSession, base: str) -> DataFrame:
     return streams.read_market_points(spark, f"{run}/points")
 
 
+def stream_minutes(spark: SparkSession, base: str) -> DataFrame:
+    run = new_run_dir(spark, "minutes")
+    _run(streams.start_minutes(_log(spark, base), f"{run}/points", f"{run}/minutes", f"{run}/checkpoint", streams.CATCH_UP_TRIGGER))
+    return streams.read_minutes(spark, f"{run}/minutes")
+
+
 def stream_forecasts(spark: SparkSession, base: str) -> DataFrame:
     run = new_run_dir(spark, "forecasts")
     _run(streams.start_forecasts(_log(spark, base), f"{run}/forecasts", f"{run}/checkpoint", streams.CATCH_UP_TRIGGER))

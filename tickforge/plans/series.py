@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickforge import defaults
-from tickforge.functions.columns import to_epoch_ms
+from tickforge.functions.columns import MS_PER_MINUTE, to_epoch_ms
 from tickforge.operators import series
 from tickforge.plans.ingest import VALID_TICKS_CTE, valid
 from tickforge.sources.sinks import exists, materialize
@@ -37,6 +37,14 @@ def _recent(spark: SparkSession, base: str, as_of, lookback_ms: int) -> DataFram
     return points_between(spark, base, to_epoch_ms(as_of) - lookback_ms, to_epoch_ms(as_of))
 
 
+def _stored_minutes(spark: SparkSession, base: str, as_of, lookback_ms: int, step_ms: int = defaults.SERIES_STEP_MS) -> DataFrame | None:
+    """The folder's minute history, if it has one and it can answer for these limits."""
+    end, stored = to_epoch_ms(as_of), table_path(base, "market_minutes")
+    if step_ms != MS_PER_MINUTE or end % MS_PER_MINUTE or lookback_ms % MS_PER_MINUTE or not exists(spark, stored):
+        return None
+    return streams.read_minutes(spark, stored, end - lookback_ms, end)
+
+
 def points_dedup(spark: SparkSession, base: str) -> DataFrame:
     return market_points_of(valid(spark, base)).select("symbol", "event_time", "price", "volume")
 
@@ -53,10 +61,16 @@ def series_scan(spark, base, as_of=defaults.AS_OF, lookback_ms=defaults.SERIES_L
 
 
 def downsample_last(spark, base, as_of=defaults.AS_OF, lookback_ms=defaults.SERIES_LOOKBACK_MS, step_ms=defaults.SERIES_STEP_MS) -> DataFrame:
+    minutes = _stored_minutes(spark, base, as_of, lookback_ms, step_ms)
+    if minutes is not None:
+        return series.last_of_minutes(minutes, to_epoch_ms(as_of), lookback_ms)
     return series.downsample_last(_recent(spark, base, as_of, lookback_ms), to_epoch_ms(as_of), lookback_ms, step_ms)
 
 
 def price_history(spark, base, as_of=defaults.AS_OF, lookback_ms=defaults.SERIES_LOOKBACK_MS, symbol=None) -> DataFrame:
+    minutes = _stored_minutes(spark, base, as_of, lookback_ms)
+    if minutes is not None:
+        return series.history_of_minutes(minutes, to_epoch_ms(as_of), lookback_ms, symbol)
     return series.price_history(_recent(spark, base, as_of, lookback_ms), to_epoch_ms(as_of), lookback_ms, defaults.SERIES_STEP_MS, symbol)
 
 
@@ -134,6 +148,10 @@ def _round(expr: str, scale: int) -> str:
 
 POINTS_DEDUP_SQL = f"WITH {POINTS_CTE} SELECT symbol, event_time, price, volume FROM points"
 MARKET_POINTS_SQL = f"WITH {POINTS_CTE} SELECT 'market_data' AS measurement, symbol, event_time, price, volume FROM points"
+STREAM_MINUTES_SQL = f"""WITH {POINTS_CTE}
+SELECT symbol, epoch_ms((ms // 60000) * 60000) AS minute, count(*) AS points, arg_max(price, ms) AS last_price, max(price) AS high,
+  min(price) AS low, avg(price) AS mean_price, sum(volume) AS volume
+FROM points GROUP BY symbol, ms // 60000"""
 SERIES_SCAN_SQL = f"""WITH {_window_cte(7_200_000)}
 SELECT symbol, event_time, 'price' AS field, price AS value FROM win WHERE price IS NOT NULL"""
 ACTIVE_SYMBOLS_SQL = f"WITH {_window_cte(7_200_000)} SELECT DISTINCT symbol FROM win"

@@ -20,12 +20,13 @@ from tickforge.plans.ingest import valid
 from tickforge.sources import tables
 from tickforge.sources.dated import KEPT_VERSIONS, DatedTable
 from tickforge.sources.sinks import ServingTable, exists, materialize, read_lake_dataset, write_lake_dataset
+from tickforge.streaming import streams
 from tickforge.workdir import new_run_dir
 
 
 CANDLE_TABLE_SCHEMA = (
     "id long, symbol string, interval string, open_time timestamp, close_time timestamp, open double, high double, low double, "
-    "close double, volume double, trade_count long, avg_price double, created_at timestamp"
+    "close double, volume double, trade_count long, avg_price double, created_at timestamp, first_in int, written_in int"
 )
 
 
@@ -88,6 +89,24 @@ def serving_append(spark: SparkSession, base: str) -> DataFrame:
     return append_candles(spark, new, f"{new_run_dir(spark, 'candles')}/appended", stored)
 
 
+def merge_points(table: DatedTable) -> DataFrame:
+    """Merge a point table's small files and remove those that were replaced.
+
+    Live ingest may go on meanwhile, and readers see every point once at any time. Returns one
+    row per date with points: their number and times, and its files before and after.
+    """
+    spark, before = table.spark, table.files()
+    version = table.merge(["symbol", "timestamp"], everything=True)
+    table.remove_old(keep=1)
+    after = table.files(version)
+    counts = [(date, count, after[date][0]) for date, (count, _) in before.items()]
+    files = spark.createDataFrame(counts, "day string, files_before long, files_after long")
+    points = streams.read_points(spark, table.location).groupBy(utc_date("event_ms").alias("date")).agg(
+        F.count(F.lit(1)).alias("points"), F.min("event_time").alias("first_time"), F.max("event_time").alias("last_time")
+    )
+    return points.join(F.broadcast(files), F.col("date").cast("string") == F.col("day")).drop("day")
+
+
 class Conformed(NamedTuple):
     valid: DataFrame
     rejected: DataFrame

@@ -60,6 +60,16 @@ def file_system(spark: SparkSession, location: str):
     return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def read_text(spark: SparkSession, location: str) -> str:
+    """A small text file, read by the driver."""
+    path, fs = file_system(spark, location)
+    stream = fs.open(path)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 def is_folder(spark: SparkSession, location: str) -> bool:
     path, fs = file_system(spark, location)
     return fs.exists(path) and fs.getFileStatus(path).isDirectory()

@@ -3,9 +3,9 @@
 Each job needs a checkpoint location: progress (and, for the latest-price
 job, aggregation state) lives there, so a restart resumes after the last
 committed micro-batch, losing and repeating nothing. Sinks are idempotent
-per micro-batch: file sinks commit through their own log, and
-``foreachBatch`` sinks overwrite a folder named by the batch id, so a batch
-replayed after a failure replaces its own output.
+per micro-batch: file sinks commit through their own log, dated tables know the
+last batch of each writer, and message folders are named by the batch id, so a
+batch replayed after a failure adds nothing.
 
 Point tables keep every valid tick's log position; readers collapse a
 symbol's ticks in one millisecond to the greatest position, as a point
@@ -14,28 +14,38 @@ store overwrites them. That keeps the writers stateless.
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickforge.functions.columns import event_ms_of_key, ms_to_ts, order_key, round_half_away, utc_date, utc_hms
+from tickforge.functions.columns import MS_PER_DAY, MS_PER_MINUTE, event_ms_of_key, floor_ms, ms_to_ts, order_key, round_half_away, utc_date, utc_hms
 from tickforge.operators import alerts, forecast, ingest
-from tickforge.operators.series import dedup_points, to_market_points
-from tickforge.sources.sinks import ServingTable, read_written
+from tickforge.operators.series import dedup_points, minute_rows, to_market_points
+from tickforge.sources.dated import DatedTable
+from tickforge.sources.sinks import exists, read_text, read_written
 
 LIVE_TRIGGER = {"processingTime": "2 seconds"}
 CATCH_UP_TRIGGER = {"availableNow": True}
 RECORD_SCHEMA = "partition int, offset long, log_ts timestamp, key_text string, value_text string"
 TICK_SCHEMA = "partition int, offset long, symbol string, price double, volume double, timestamp long"
-POINT_LOG_SCHEMA = "partition int, offset long, symbol string, timestamp long, price double, volume double, date date"
+POINT_LOG_SCHEMA = "partition int, offset long, symbol string, timestamp long, price double, volume double"
 FORECAST_LOG_SCHEMA = (
     "partition int, offset long, symbol string, timestamp long, price double, "
     "predicted_price double, trend string, confidence_score double"
 )
 MESSAGE_SCHEMA = "key string, value string"
 LATEST_SCHEMA = "symbol string, _key decimal(38,0), price double"
+MINUTE_SCHEMA = (
+    "symbol string, minute timestamp, points long, last_price double, high double, low double, mean_price double, "
+    "volume double, written long"
+)
+# Live tables change every few seconds: few old versions are kept, and small files are merged every MERGE_BATCHES batches.
+LIVE_VERSIONS = 10
+MERGE_BATCHES = 64
 
 
 def _require(checkpoint: str | None) -> str:
@@ -82,21 +92,59 @@ def start_tick_feed(log_stream: DataFrame, checkpoint: str, out: str | None = No
 POINT_LOG_COLUMNS = ["partition", "offset", "symbol", "timestamp", "price", "volume"]
 
 
+def live_table(spark: SparkSession, location: str, schema: str, time: str | None = None) -> DatedTable:
+    return DatedTable(spark, location, schema, time, LIVE_VERSIONS)
+
+
 def point_log(ticks: DataFrame) -> DataFrame:
-    """Timed ticks as rows of the point table, which is partitioned by date."""
-    return ticks.where(F.col("timestamp").isNotNull()).select(*POINT_LOG_COLUMNS, utc_date("timestamp").alias("date"))
+    """Timed ticks as rows of the point table, which lies by date."""
+    return ticks.where(F.col("timestamp").isNotNull()).select(*POINT_LOG_COLUMNS)
 
 
 def write_points(ticks: DataFrame, out: str) -> None:
     """Append valid ticks to the point table in one batch, for a backfill of what the stream missed."""
-    point_log(ticks).write.mode("append").partitionBy("date").parquet(out)
+    live_table(ticks.sparkSession, out, POINT_LOG_SCHEMA, "timestamp").append(point_log(ticks))
+
+
+def _append_batches(table: DatedTable, checkpoint: str, order: list[str], rows: Callable[[DataFrame], DataFrame] | None = None, merge_every: int = MERGE_BATCHES):
+    """A ``foreachBatch`` handler that adds each non-empty batch once and merges small files now and then."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        table.append(rows(batch) if rows else batch, query_id(table.spark, checkpoint), batch_id)
+        if batch_id % merge_every == merge_every - 1:
+            table.merge(order)
+
+    return handle
 
 
-def start_point_ingest(log_stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def query_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that a streaming query keeps as long as its checkpoint; batches are counted per id."""
+    return json.loads(read_text(spark, f"{checkpoint}/metadata"))["id"]
+
+
+def start_point_ingest(log_stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None, merge_every: int = MERGE_BATCHES) -> StreamingQuery:
     """Valid, timed ticks appended to the point log; malformed records are dropped, not fatal."""
     points = point_log(ingest.valid_ticks(ingest.decode_ticks(log_stream)))
-    writer = points.writeStream.format("parquet").option("path", out).partitionBy("date").outputMode("append")
-    return _start(writer, checkpoint, trigger, "point_ingest")
+    table = live_table(log_stream.sparkSession, out, POINT_LOG_SCHEMA, "timestamp")
+    handle = _append_batches(table, _require(checkpoint), ["symbol", "timestamp"], merge_every=merge_every)
+    return _start(points.writeStream.foreachBatch(handle), checkpoint, trigger, "point_ingest")
+
+
+def _stored(spark: SparkSession, location: str, schema: str, time: str, start_ms: int | None = None, end_ms: int | None = None) -> DataFrame:
+    """A live table's rows in [start_ms, end_ms); tables that earlier releases wrote as plain folders by date are read too."""
+    days = [None if ms is None else str(dt.date(1970, 1, 1) + dt.timedelta(ms // MS_PER_DAY)) for ms in (start_ms, end_ms)]
+    table = live_table(spark, location, schema, time)
+    if table.versions() or not exists(spark, location):
+        log = table.read(first=days[0], last=days[1])
+    else:
+        log = spark.read.schema(f"{schema}, date date").parquet(location)
+    at = F.col(time)
+    literal = (lambda ms: ms_to_ts(ms)) if log.schema[time].dataType.typeName() == "timestamp" else F.lit
+    if start_ms is not None:
+        log = log.where((F.col("date") >= F.lit(days[0]).cast("date")) & (at >= literal(start_ms)))
+    if end_ms is not None:
+        log = log.where((F.col("date") <= F.lit(days[1]).cast("date")) & (at < literal(end_ms)))
+    return log
 
 
 def read_points(spark: SparkSession, location: str, start_ms: int | None = None, end_ms: int | None = None) -> DataFrame:
@@ -106,12 +154,7 @@ def read_points(spark: SparkSession, location: str, start_ms: int | None = None,
     pruned and the millisecond filter is pushed into the Parquet scan, so a
     chart over two hours reads two hours of points, not the whole table.
     """
-    log = read_written(spark, location, POINT_LOG_SCHEMA)
-    if start_ms is not None:
-        log = log.where((F.col("date") >= utc_date(F.lit(start_ms))) & (F.col("timestamp") >= F.lit(start_ms)))
-    if end_ms is not None:
-        log = log.where((F.col("date") <= utc_date(F.lit(end_ms))) & (F.col("timestamp") < F.lit(end_ms)))
-    return dedup_points(log.select(*POINT_LOG_COLUMNS))
+    return dedup_points(_stored(spark, location, POINT_LOG_SCHEMA, "timestamp", start_ms, end_ms).select(*POINT_LOG_COLUMNS))
 
 
 def read_market_points(spark: SparkSession, location: str, start_ms: int | None = None, end_ms: int | None = None) -> DataFrame:
@@ -119,28 +162,80 @@ def read_market_points(spark: SparkSession, location: str, start_ms: int | None
     return to_market_points(read_points(spark, location, start_ms, end_ms))
 
 
+# -- minute history ----------------------------------------------------------------
+
+def start_minutes(log_stream: DataFrame, points: str, minutes: str, checkpoint: str, trigger: dict | None = None, merge_every: int = MERGE_BATCHES) -> StreamingQuery:
+    """Keep one row per symbol and minute up to date beside the point table.
+
+    Each batch is added to the points first. The minutes on which its ticks fall are
+    then computed anew from the stored points, so a late tick corrects its minute and
+    a replaced point no longer counts. Only those minutes are written; readers take the
+    newest row of each. A batch that failed in between is done again without repeating
+    its points.
+    """
+    spark, checkpoint = log_stream.sparkSession, _require(checkpoint)
+    point_table = live_table(spark, points, POINT_LOG_SCHEMA, "timestamp")
+    minute_table = live_table(spark, minutes, MINUTE_SCHEMA, "minute")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        writer = query_id(spark, checkpoint)
+        batch = batch.persist()
+        try:
+            point_table.append(batch, writer, batch_id)
+            start = floor_ms("timestamp", MS_PER_MINUTE)
+            low, high = batch.agg(F.min(start), F.max(start) + MS_PER_MINUTE).first()
+            if low is None:
+                return
+            touched = batch.select("symbol", start.alias("_start")).distinct()
+            # One row per day.
+            days = [row[0] for row in batch.select(utc_date("timestamp")).distinct().collect()]
+            near = point_table.read(dates=days).where(F.col("timestamp").between(low, high - 1))
+            due = near.withColumn("_start", start).join(touched, ["symbol", "_start"], "left_semi")
+            rows = minute_rows(dedup_points(due.select(*POINT_LOG_COLUMNS)))
+            minute_table.append(rows.withColumn("written", F.lit(max(minute_table.versions(), default=0)).cast("long")), writer, batch_id)
+        finally:
+            batch.unpersist()
+        if batch_id % merge_every == merge_every - 1:
+            point_table.merge(["symbol", "timestamp"])
+            minute_table.merge(["symbol", "minute"])
+
+    ticks = point_log(ingest.valid_ticks(ingest.decode_ticks(log_stream)))
+    return _start(ticks.writeStream.foreachBatch(handle), checkpoint, trigger, "minutes")
+
+
+def read_minutes(spark: SparkSession, location: str, start_ms: int | None = None, end_ms: int | None = None) -> DataFrame:
+    """The stored minutes that start in [start_ms, end_ms), one row per symbol and minute."""
+    rows = _stored(spark, location, MINUTE_SCHEMA, "minute", start_ms, end_ms)
+    values = [field for field in rows.columns if field not in ("symbol", "minute", "written", "date")]
+    newest = rows.groupBy("symbol", "minute").agg(F.max_by(F.struct(*values), "written").alias("_row"))
+    return newest.select("symbol", "minute", "_row.*")
+
+
 # -- forecasts -------------------------------------------------------------------
 
 FORECAST_LOG_COLUMNS = ["partition", "offset", "symbol", "timestamp", "price", "predicted_price", "trend", "confidence_score"]
 
 
-def start_forecasts(log_stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None, forecast_col=None) -> StreamingQuery:
+def start_forecasts(log_stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None, forecast_col=None, merge_every: int = MERGE_BATCHES) -> StreamingQuery:
     """Valid, timed ticks scored by the volume forecast (or another) into the forecast log."""
     ticks = ingest.valid_ticks(ingest.decode_ticks(log_stream)).where(F.col("timestamp").isNotNull())
     scored = forecast.score(ticks, forecast_col).select(*FORECAST_LOG_COLUMNS)
-    writer = scored.writeStream.format("parquet").option("path", out).outputMode("append")
-    return _start(writer, checkpoint, trigger, "forecasts")
+    table = live_table(log_stream.sparkSession, out, FORECAST_LOG_SCHEMA, "timestamp")
+    handle = _append_batches(table, _require(checkpoint), ["symbol", "timestamp"], merge_every=merge_every)
+    return _start(scored.writeStream.foreachBatch(handle), checkpoint, trigger, "forecasts")
 
 
 def write_forecasts(scored: DataFrame, out: str) -> None:
     """Append scored, timed ticks to the forecast log in one batch."""
-    scored.where(F.col("timestamp").isNotNull()).select(*FORECAST_LOG_COLUMNS).write.mode("append").parquet(out)
+    rows = scored.where(F.col("timestamp").isNotNull()).select(*FORECAST_LOG_COLUMNS)
+    live_table(scored.sparkSession, out, FORECAST_LOG_SCHEMA, "timestamp").append(rows)
 
 
-def read_forecast_points(spark: SparkSession, forecast_log: str) -> DataFrame:
+def read_forecast_points(spark: SparkSession, forecast_log: str, start_ms: int | None = None, end_ms: int | None = None) -> DataFrame:
+    """Stored forecast points; with a time range only its days and row groups are read."""
     from tickforge.plans.forecast import forecast_points_of
 
-    return forecast_points_of(read_written(spark, forecast_log, FORECAST_LOG_SCHEMA))
+    return forecast_points_of(_stored(spark, forecast_log, FORECAST_LOG_SCHEMA, "timestamp", start_ms, end_ms))
 
 
 # -- alerts ----------------------------------------------------------------------
@@ -210,20 +305,33 @@ def latest_state(log_stream: DataFrame) -> DataFrame:
     )
 
 
-def start_latest_price(log_stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Write each symbol's newest price with every batch: one small table, one row per symbol."""
+def newest_prices(rows: DataFrame) -> DataFrame:
+    """One row per symbol: its newest price."""
+    newest = rows.groupBy("symbol").agg(F.max("_key").alias("_key"), F.max_by("price", "_key").alias("price"))
+    return newest.withColumn("date", F.date_from_unix_date(F.lit(0)))
+
+
+def start_latest_price(log_stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None, merge_every: int = MERGE_BATCHES) -> StreamingQuery:
+    """Write the newest price of the symbols that a batch holds ticks of, and of no others.
+
+    The rows of a symbol are merged into one every ``merge_every`` batches, so the
+    table stays one small folder and a few recent ones. The state keeps every symbol, as
+    a late tick must not replace a newer price; readers drop idle symbols by their clock.
+    """
+    table = live_table(log_stream.sparkSession, out, LATEST_SCHEMA)
 
     def write(prices: DataFrame, batch_id: int) -> None:
-        prices.coalesce(1).write.mode("overwrite").parquet(f"{out}/version={batch_id}")
+        table.append(prices.coalesce(1), query_id(table.spark, checkpoint), batch_id)
+        if batch_id % merge_every == merge_every - 1:
+            table.merge(["symbol"], everything=True, reduce=newest_prices)
 
-    writer = latest_state(log_stream).writeStream.outputMode("complete").foreachBatch(write)
+    writer = latest_state(log_stream).writeStream.outputMode("update").foreachBatch(write)
     return _start(writer, checkpoint, trigger, "latest_price")
 
 
 def read_latest_prices(spark: SparkSession, out: str, now_ms: int | None = None, stale_ms: int = 10_000) -> DataFrame:
-    """Latest price per symbol, from the newest table written; with a clock, stale symbols drop out."""
-    current = ServingTable(spark, out, spark.createDataFrame([], LATEST_SCHEMA))
-    newest = current.read()
+    """Latest price per symbol; with a clock, stale symbols drop out."""
+    newest = newest_prices(live_table(spark, out, LATEST_SCHEMA).read())
     ms = event_ms_of_key(F.col("_key"))
     rows = newest.select(
         "symbol",
