@@ -71,5 +71,7 @@ CASES = {
     "alert_backtest": (analysis.alert_backtest, analysis.ALERT_BACKTEST_SQL),
     "forecast_backtest": (analysis.forecast_backtest, analysis.FORECAST_BACKTEST_SQL),
     "candle_publish": (publish.candle_publish, publish.CANDLE_PUBLISH_SQL),
+    "definition_checks": (storage.definition_checks, storage.DEFINITION_CHECKS_SQL),
+    "log_loss": (feed.log_loss, feed.LOG_LOSS_SQL),
     "live_replay": (replay.live_replay, replay.LIVE_REPLAY_SQL),
 }

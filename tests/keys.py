@@ -32,6 +32,7 @@ KEYS = {
     "tick_quarantine": TICK, "feed_health": ["symbol", "log_date"], "candle_indicators": ["symbol", "open_time"],
     "return_correlation": ["symbol_a", "symbol_b"], "alert_backtest": ["rule_id"], "forecast_backtest": ["symbol", "trend"],
     "stream_minutes": ["symbol", "minute"],
+    "definition_checks": ["table_name", "rule", "column_name"], "log_loss": ["partition", "first_offset"],
     "candle_publish": ["version_time", "date"],
     "live_replay": ["output", "symbol"],
 }

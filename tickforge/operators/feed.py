@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickforge.functions.columns import MS_PER_MINUTE, floor_ms, is_finite, ts_to_ms, utc_date
@@ -71,3 +71,35 @@ def feed_health(ticks: DataFrame) -> DataFrame:
     # Ticks of one millisecond only have silences of 0 between them.
     silence = F.coalesce("longest", F.when(F.col("ticks") > 1, F.lit(0).cast("long")))
     return counted.join(longest, day).select(*day, "ticks", "median_delay_ms", "p99_delay_ms", silence.alias("longest_silence_ms"))
+
+
+# Offsets are looked at in blocks, so that no task holds a whole log partition.
+OFFSET_BLOCK = 1_000_000
+
+
+def lost_offsets(log: DataFrame, stopped: Column, readable: Column) -> DataFrame:
+    """The offset ranges that a job can't read any more when it restarts, one row per unbroken range.
+
+    ``stopped`` tells which records the job had read when it stopped, ``readable`` which
+    the log still holds at the restart. A partition is resumed after its greatest
+    read offset, or at 0. From there to its greatest offset, every offset without a readable
+    record is lost, whether it expired or never existed. ``resumes_at`` is the log time
+    of the first record after the range, NULL at the end of a partition.
+    """
+    ends = log.groupBy("partition").agg(
+        (F.coalesce(F.max(F.when(stopped, F.col("offset"))), F.lit(-1)) + 1).alias("start"), F.max("offset").alias("end")
+    )
+    # One row per log partition.
+    left = log.where(readable).select("partition", "offset", "timestamp").join(F.broadcast(ends), "partition").where("offset >= start")
+    block = F.floor(F.col("offset") / OFFSET_BLOCK)
+    run = F.col("offset") - F.dense_rank().over(Window.partitionBy("partition", block).orderBy("offset"))
+    runs = left.select("partition", block.alias("block"), run.alias("run"), "offset", "timestamp").groupBy("partition", "block", "run").agg(
+        F.min("offset").alias("first"), F.max("offset").alias("last"), F.min_by("timestamp", "offset").alias("resumes_at")
+    )
+    after = F.col("end") + 1
+    marks = runs.select("partition", "first", "last", "resumes_at").unionByName(
+        ends.select("partition", after.alias("first"), after.alias("last"), F.lit(None).cast("timestamp").alias("resumes_at"))
+    ).join(F.broadcast(ends.select("partition", "start")), "partition")
+    before = F.coalesce(F.lag("last").over(Window.partitionBy("partition").orderBy("first")), F.col("start") - 1)
+    lost = marks.withColumn("first_offset", before + 1).where("first_offset < first")
+    return lost.select("partition", "first_offset", (F.col("first") - 1).alias("last_offset"), (F.col("first") - F.col("first_offset")).alias("lost"), "resumes_at")

@@ -102,3 +102,34 @@ def momentum_model(price: pd.Series, volume: pd.Series) -> pd.DataFrame:
 def last_value(mean_price: Column) -> Column:
     """Series predictor baseline: the minute's own mean price, to 2 decimals."""
     return round_half_away(mean_price, 2)
+
+
+SMOOTHED_TYPE = "symbol string, minute timestamp, price double, predicted_price double, baseline_price double"
+
+
+def smoothed_forecast(minutes: DataFrame, level_weight: float = 0.5, trend_weight: float = 0.1) -> DataFrame:
+    """Forecast each minute's price from the minutes before it, by exponential smoothing with a trend.
+
+    ``minutes`` has symbol, minute and price, one row per symbol and minute; missing
+    minutes are skipped. A series starts with its first price and no trend, and that
+    minute has no forecast. ``baseline_price`` is the price of the minute before. A symbol's
+    minutes, half a million a year, are walked through in order by one task.
+    """
+
+    def walk(series: pd.DataFrame) -> pd.DataFrame:
+        series = series.sort_values("minute", ignore_index=True)
+        price = series["price"].tolist()
+        level, trend, predicted = price[0], 0.0, []
+        for now in price[1:]:
+            predicted.append(level + trend)
+            before, level = level, level_weight * now + (1 - level_weight) * predicted[-1]
+            trend = trend_weight * (level - before) + (1 - trend_weight) * trend
+        return series.iloc[1:].assign(predicted_price=predicted, baseline_price=price[:-1])
+
+    return minutes.select("symbol", "minute", "price").groupBy("symbol").applyInPandas(walk, SMOOTHED_TYPE)
+
+
+def forecast_errors(forecasts: DataFrame) -> DataFrame:
+    """Each symbol's mean absolute error, of the forecast and of the baseline."""
+    error = lambda column: F.avg(F.abs(F.col(column) - F.col("price")))
+    return forecasts.groupBy("symbol").agg(error("predicted_price").alias("forecast_error"), error("baseline_price").alias("baseline_error"))

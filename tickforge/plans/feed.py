@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickforge import defaults
+from tickforge.functions.columns import MS_PER_DAY, ms_to_ts, to_epoch_ms
 from tickforge.operators import feed, ingest
 from tickforge.plans.ingest import VALID_TICKS_CTE, valid
 from tickforge.sources import tables
 from tickforge.sources.sinks import materialize, read_written
+from tickforge.sources.tables import LOG_SCHEMA, read_table
 from tickforge.workdir import new_run_dir
 
 CHECKED_SCHEMA = (
@@ -41,6 +44,19 @@ def tick_quarantine(spark: SparkSession, base: str) -> DataFrame:
     return quarantined.select("partition", "offset", "log_ts", "reason")
 
 
+def log_loss(
+    spark: SparkSession, base: str, stopped_at="2026-03-20T00:00:00Z", restarted_at=defaults.AS_OF, retention_ms: int = 7 * MS_PER_DAY,
+) -> DataFrame:
+    """What a live job lost that was down from ``stopped_at`` to ``restarted_at`` while the log expired.
+
+    The job itself goes on with the readable records (``failOnDataLoss`` is off in
+    ``sources.log``); this report says what it skipped.
+    """
+    log = read_table(spark, base, "tick_log", LOG_SCHEMA)
+    before = lambda ms: F.col("timestamp") < ms_to_ts(ms)
+    return feed.lost_offsets(log, before(to_epoch_ms(stopped_at)), ~before(to_epoch_ms(restarted_at) - retention_ms))
+
+
 def feed_health(spark: SparkSession, base: str) -> DataFrame:
     return feed.feed_health(valid(spark, base))
 
@@ -72,3 +88,19 @@ timed AS (
 SELECT symbol, CAST(epoch_ms(log_ms) AS DATE) AS log_date, count(*) AS ticks,
   quantile_disc(delay, 0.5) AS median_delay_ms, quantile_disc(delay, 0.99) AS p99_delay_ms, max(silence) AS longest_silence_ms
 FROM timed GROUP BY 1, 2"""
+
+
+LOG_LOSS_SQL = """WITH ends AS (
+  SELECT "partition", coalesce(max("offset") FILTER ("timestamp" < TIMESTAMPTZ '2026-03-20 00:00:00+00'), -1) + 1 AS start, max("offset") AS stop
+  FROM tick_log GROUP BY 1
+),
+held AS (
+  SELECT DISTINCT "partition", "offset", "timestamp" FROM tick_log JOIN ends USING ("partition")
+  WHERE "timestamp" >= TIMESTAMPTZ '2026-03-24 00:00:00+00' AND "offset" >= start
+  UNION ALL SELECT "partition", stop + 1, NULL FROM ends
+),
+gap AS (
+  SELECT "partition", coalesce(lag("offset") OVER (PARTITION BY "partition" ORDER BY "offset") + 1, start) AS first_offset, "offset" - 1 AS last_offset, "timestamp" AS resumes_at
+  FROM held JOIN ends USING ("partition")
+)
+SELECT "partition", first_offset, last_offset, last_offset - first_offset + 1 AS lost, resumes_at FROM gap WHERE first_offset <= last_offset"""

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from tickforge import defaults
 from tickforge.functions.columns import to_epoch_ms
 from tickforge.operators import forecast
-from tickforge.operators.series import price_history
+from tickforge.operators.series import dedup_points, minute_rows, price_history
 from tickforge.plans.ingest import VALID_TICKS_CTE, decoded, valid
 from tickforge.streaming import streams
 from tickforge.workdir import new_run_dir
 from tickforge.plans.series import points_between
-from tickforge.functions.columns import is_finite, ms_to_ts, position_key
+from tickforge.functions.columns import is_finite, ms_to_ts, position_key, round_half_away, ts_to_ms
+from tickforge.sources.sinks import exists, materialize
+from tickforge.sources.tables import table_path
 
 SCORED_COLUMNS = ["partition", "offset", "symbol", "price", "volume", "event_time", "predicted_price", "trend", "confidence_score"]
 
@@ -70,6 +72,36 @@ def forecast_series(spark: SparkSession, base: str, as_of=defaults.AS_OF, lookba
     return history.select("symbol", "bucket_time", "real_price", "predicted_price")
 
 
+def _smoothed(spark: SparkSession, base: str, end_ms: int | None = None) -> DataFrame:
+    """The smoothed forecast over the folder's minute history, or over the minutes of its log."""
+    stored = table_path(base, "market_minutes")
+    minutes = streams.read_minutes(spark, stored, None, end_ms) if exists(spark, stored) else minute_rows(dedup_points(valid(spark, base)))
+    if end_ms is not None:
+        minutes = minutes.where(F.col("minute") < ms_to_ts(end_ms))
+    return forecast.smoothed_forecast(minutes.select("symbol", "minute", F.col("mean_price").alias("price")))
+
+
+def forecast_smoothed(spark: SparkSession, base: str) -> DataFrame:
+    """Each minute's price forecast from the minutes before; prints every symbol's error beside the baseline's."""
+    forecasts = materialize(_smoothed(spark, base), f"{new_run_dir(spark, 'smoothed')}/forecasts")
+    # One row per symbol.
+    print("Mean absolute error of smoothed forecasts")
+    forecast.forecast_errors(forecasts).orderBy("symbol").show(100, truncate=False)
+    return forecasts
+
+
+def smoothed_series(spark: SparkSession, base: str, as_of=defaults.AS_OF, lookback_ms=defaults.SERIES_LOOKBACK_MS) -> DataFrame:
+    """``forecast_series`` with the smoothed forecast as its predictor, for limits on whole minutes.
+
+    A symbol's first minute has no forecast of its own and shows its price.
+    """
+    history = forecast_series(spark, base, as_of, lookback_ms)
+    end = ms_to_ts(ts_to_ms("minute") + defaults.SERIES_STEP_MS)
+    smoothed = _smoothed(spark, base, to_epoch_ms(as_of)).select("symbol", end.alias("bucket_time"), round_half_away("predicted_price", 2).alias("_smoothed"))
+    joined = history.join(smoothed, ["symbol", "bucket_time"], "left")
+    return joined.select("symbol", "bucket_time", "real_price", F.coalesce("_smoothed", "predicted_price").alias("predicted_price"))
+
+
 # Reference SQL (DuckDB) for the forecast queries.
 
 def _round(expr: str, scale: int) -> str:

@@ -7,6 +7,7 @@ checkpoint folder (a fresh run folder each call) and return what they wrote.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tickforge import defaults
 from tickforge.functions.columns import ms_to_ts, to_epoch_ms, ts_to_ms, utc_date
-from tickforge.operators import bars, storage
+from tickforge.operators import bars, definitions, storage
 from tickforge.plans import bars as bars_plans
 from tickforge.plans.ingest import valid
 from tickforge.sources import tables
@@ -121,6 +122,26 @@ def table_conform(spark: SparkSession, base: str, as_of=defaults.AS_OF) -> DataF
     return storage.conform_candles(tables.candle_store(spark, base), to_epoch_ms(as_of))
 
 
+def serving_tables(spark: SparkSession, base: str) -> dict[str, DataFrame]:
+    """The rows of the four serving tables; the statistics are those of the whole log."""
+    stats = bars.stats_from(bars.bar_aggregates(valid(spark, base), defaults.BAR_WIDTHS))
+    return {"candles": tables.candle_store(spark, base), "stats": stats, "profiles": tables.profile_store(spark, base), "alerts": tables.alert_rules(spark, base)}
+
+
+def deliver_conforming(spark: SparkSession, base: str, as_of=defaults.AS_OF) -> dict[str, Conformed]:
+    """The valid and the rejected rows of each serving table, with defaults filled."""
+    return {name: Conformed(*definitions.conform_rows(rows, definitions.SERVING_TABLES[name], to_epoch_ms(as_of))) for name, rows in serving_tables(spark, base).items()}
+
+
+def definition_checks(spark: SparkSession, base: str) -> DataFrame:
+    """How many rows of each serving table break each rule of its definition."""
+    checked = [
+        definitions.check_rows(rows, definitions.SERVING_TABLES[name]).select(F.lit(name).alias("table_name"), "*")
+        for name, rows in serving_tables(spark, base).items()
+    ]
+    return reduce(DataFrame.unionByName, checked)
+
+
 LAKE_DATASETS = (
     "raw/kafka_prices",
     "processed/ohlcv_1h",
@@ -209,3 +230,23 @@ UNION ALL SELECT 'processed/ohlcv_4h', (SELECT count(*) FROM ({bars_plans.OHLCV_
 UNION ALL SELECT 'processed/market_stats_1h', (SELECT count(*) FROM ({bars_plans.OHLCV_1H_SQL}))
 UNION ALL SELECT 'processed/market_stats_4h', (SELECT count(*) FROM ({bars_plans.OHLCV_4H_SQL}))
 UNION ALL SELECT 'processed/symbol_profiles', (SELECT count(*) FROM ({bars_plans.SYMBOL_PROFILES_SQL}))"""
+
+
+def _definition_sql(table: str, source: str, required: tuple, lengths: dict, key: tuple = ()) -> str:
+    quoted = ", ".join(f'"{name}"' for name in key)
+    rows = [("not_null", name, f'"{name}" IS NULL') for name in required]
+    rows += [("max_length", name, f'length("{name}") > {longest}') for name, longest in lengths.items()]
+    rows += [("unique", ", ".join(key), f"repeats > 1 AND ({quoted}) IS NOT NULL AND " + " AND ".join(f'"{name}" IS NOT NULL' for name in key))] if key else []
+    counted = f"SELECT *, count(*) OVER (PARTITION BY {quoted}) AS repeats FROM {source}" if key else f"SELECT * FROM {source}"
+    return "\nUNION ALL\n".join(
+        f"SELECT '{table}' AS table_name, '{rule}' AS rule, '{name}' AS column_name, count(*) AS rows_checked, count(*) FILTER ({failed}) AS violations FROM ({counted})"
+        for rule, name, failed in rows
+    )
+
+
+DEFINITION_CHECKS_SQL = "\nUNION ALL\n".join((
+    _definition_sql("candles", "candle_store", ("symbol", "interval", "open_time"), {"symbol": 20, "interval": 5}, ("symbol", "interval", "open_time")),
+    _definition_sql("stats", f"({bars_plans.STATS_MULTI_INTERVAL_SQL})", ("symbol", "window_label", "window_start"), {"symbol": 20, "window_label": 5}, ("symbol", "window_label", "window_start")),
+    _definition_sql("profiles", "profile_store", ("symbol",), {"symbol": 20}, ("symbol",)),
+    _definition_sql("alerts", "alert_rules", ("symbol", "alert_type", "condition"), {"symbol": 20, "alert_type": 20, "condition": 10}),
+))
