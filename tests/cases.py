@@ -73,5 +73,6 @@ CASES = {
     "candle_publish": (publish.candle_publish, publish.CANDLE_PUBLISH_SQL),
     "definition_checks": (storage.definition_checks, storage.DEFINITION_CHECKS_SQL),
     "log_loss": (feed.log_loss, feed.LOG_LOSS_SQL),
+    "live_counts": (live.live_counts, live.LIVE_COUNTS_SQL),
     "live_replay": (replay.live_replay, replay.LIVE_REPLAY_SQL),
 }

@@ -33,6 +33,7 @@ KEYS = {
     "return_correlation": ["symbol_a", "symbol_b"], "alert_backtest": ["rule_id"], "forecast_backtest": ["symbol", "trend"],
     "stream_minutes": ["symbol", "minute"],
     "definition_checks": ["table_name", "rule", "column_name"], "log_loss": ["partition", "first_offset"],
+    "live_counts": ["job", "log_date"],
     "candle_publish": ["version_time", "date"],
     "live_replay": ["output", "symbol"],
 }

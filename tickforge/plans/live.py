@@ -9,11 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickforge.plans.ingest import DECODED_TICKS_CTE
+from tickforge.plans.alerts import ALERTS_MATCH_SQL
+from tickforge.plans.ingest import DECODED_TICKS_CTE, VALID_TICKS_CTE
 from tickforge.sources.log import stream_file_log
 from tickforge.sources.sinks import is_folder, read_written
 from tickforge.sources.tables import RuleLoader, table_path
 from tickforge.streaming import streams
+from tickforge.streaming.counts import BatchCounter, read_counts
 from tickforge.workdir import new_run_dir
 
 
@@ -40,7 +42,7 @@ def log_stream(spark: SparkSession, base: str) -> DataFrame:
 def stream_ticks(spark: SparkSession, base: str) -> DataFrame:
     run = new_run_dir(spark, "tick_feed")
     _run(streams.start_tick_feed(_log(spark, base), f"{run}/checkpoint", f"{run}/out", streams.CATCH_UP_TRIGGER))
-    return read_written(spark, f"{run}/out", streams.TICK_SCHEMA)
+    return streams.live_table(spark, f"{run}/out", streams.TICK_SCHEMA).read().drop("date")
 
 
 def stream_points(spark: SparkSession, base: str) -> DataFrame:
@@ -75,6 +77,34 @@ def stream_latest_price(spark: SparkSession, base: str) -> DataFrame:
     return streams.read_latest_prices(spark, f"{run}/updates")
 
 
+def live_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Run the point, forecast and alert jobs over the log and return what they counted per log date."""
+    run = new_run_dir(spark, "counted")
+    counter = lambda job: BatchCounter(spark, f"{run}/counts", job)
+    places = lambda job: (f"{run}/{job}", f"{run}/checkpoint-{job}", streams.CATCH_UP_TRIGGER)
+    _run(streams.start_point_ingest(_log(spark, base), *places("points"), counter=counter("points")))
+    _run(streams.start_forecasts(_log(spark, base), *places("forecasts"), counter=counter("forecasts")))
+    messages, checkpoint, trigger = places("alerts")
+    rules = RuleLoader(spark, table_path(base, "alert_rules"))
+    _run(streams.start_alerts(_log(spark, base), rules, streams.file_publisher(messages), checkpoint, trigger, counter("alerts")))
+    return read_counts(spark, f"{run}/counts")
+
+
+LIVE_COUNTS_SQL = f"""WITH {VALID_TICKS_CTE},
+read AS (SELECT CAST(epoch_ms(epoch_ms("timestamp")) AS DATE) AS log_date, count(*) AS n FROM tick_log GROUP BY 1),
+made AS (
+  SELECT job, CAST(epoch_ms(epoch_ms(log_ts)) AS DATE) AS log_date, count(*) AS n, count(*) AS items
+  FROM valid, (VALUES ('points'), ('forecasts')) j(job) WHERE "timestamp" IS NOT NULL GROUP BY ALL
+  UNION ALL
+  SELECT 'alerts', CAST(epoch_ms(epoch_ms(l."timestamp")) AS DATE), count(DISTINCT (l."partition", l."offset")), count(*)
+  FROM ({ALERTS_MATCH_SQL}) m JOIN (SELECT DISTINCT "partition", "offset", "timestamp" FROM tick_log) l ON l."partition" = m."partition" AND l."offset" = m."offset"
+  GROUP BY ALL
+)
+SELECT j.job, read.log_date, read.n AS records_read, coalesce(made.n, 0) AS records_used, coalesce(made.items, 0) AS items
+FROM read CROSS JOIN (VALUES ('points'), ('forecasts'), ('alerts')) j(job)
+LEFT JOIN made ON made.job = j.job AND made.log_date = read.log_date"""
+
+
 # Reference SQL (DuckDB): the tick feed after the whole log has streamed.
 
 STREAM_TICKS_SQL = f"""WITH {DECODED_TICKS_CTE}

@@ -62,6 +62,11 @@ class DatedTable:
         self._fields = spark.createDataFrame([], self.schema).schema
         self._written: set[str] = set()
 
+    @property
+    def columns(self) -> list[str]:
+        """The columns that a writer gives, without the date."""
+        return self._fields.names[:-1]
+
     def _fs(self, path: str):
         return file_system(self.spark, f"{self.location}/{path}")
 

@@ -27,6 +27,7 @@ from tickforge.operators import alerts, forecast, ingest
 from tickforge.operators.series import dedup_points, minute_rows, to_market_points
 from tickforge.sources.dated import DatedTable
 from tickforge.sources.sinks import exists, read_text, read_written
+from tickforge.streaming.counts import BatchCounter
 
 LIVE_TRIGGER = {"processingTime": "2 seconds"}
 CATCH_UP_TRIGGER = {"availableNow": True}
@@ -73,18 +74,21 @@ def show_all(batch: DataFrame, batch_id: int) -> None:
         print(batch_id, *row, sep="\t")
 
 
-def start_tick_feed(log_stream: DataFrame, checkpoint: str, out: str | None = None, trigger: dict | None = None) -> StreamingQuery:
-    """Decoded ticks, unfiltered, shown row by row as they arrive or appended to a table.
+def start_tick_feed(log_stream: DataFrame, checkpoint: str, out: str | None = None, trigger: dict | None = None, show: Callable[[DataFrame, int], None] = show_all) -> StreamingQuery:
+    """Decoded ticks, unfiltered, shown row by row as they arrive; with ``out`` also appended to a table there.
 
     The display fetches one partition at a time, so a large batch neither fills
     the driver's memory nor gets cut.
     """
     ticks = ingest.decode_ticks(log_stream).select("partition", "offset", "symbol", "price", "volume", "timestamp")
-    if out is None:
-        writer = ticks.writeStream.foreachBatch(show_all)
-    else:
-        writer = ticks.writeStream.format("parquet").option("path", out)
-    return _start(writer.outputMode("append"), checkpoint, trigger, "tick_feed")
+    table = None if out is None else live_table(log_stream.sparkSession, out, TICK_SCHEMA)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if table is not None:
+            table.append(batch, query_id(table.spark, checkpoint), batch_id)
+        show(batch, batch_id)
+
+    return _start(ticks.writeStream.foreachBatch(handle), _require(checkpoint), trigger, "tick_feed")
 
 
 # -- point ingest ----------------------------------------------------------------
@@ -96,6 +100,10 @@ def live_table(spark: SparkSession, location: str, schema: str, time: str | None
     return DatedTable(spark, location, schema, time, LIVE_VERSIONS)
 
 
+def _timed(decoded: DataFrame) -> DataFrame:
+    return ingest.valid_ticks(decoded).where(F.col("timestamp").isNotNull())
+
+
 def point_log(ticks: DataFrame) -> DataFrame:
     """Timed ticks as rows of the point table, which lies by date."""
     return ticks.where(F.col("timestamp").isNotNull()).select(*POINT_LOG_COLUMNS)
@@ -106,11 +114,19 @@ def write_points(ticks: DataFrame, out: str) -> None:
     live_table(ticks.sparkSession, out, POINT_LOG_SCHEMA, "timestamp").append(point_log(ticks))
 
 
-def _append_batches(table: DatedTable, checkpoint: str, order: list[str], rows: Callable[[DataFrame], DataFrame] | None = None, merge_every: int = MERGE_BATCHES):
-    """A ``foreachBatch`` handler that adds each non-empty batch once and merges small files now and then."""
+def _append_batches(
+    table: DatedTable, checkpoint: str, order: list[str], rows: Callable[[DataFrame], DataFrame], merge_every: int, counter: BatchCounter | None,
+):
+    """A ``foreachBatch`` handler that adds what ``rows`` makes of each batch once, and merges small files now and then."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        table.append(rows(batch) if rows else batch, query_id(table.spark, checkpoint), batch_id)
+        writer = query_id(table.spark, checkpoint)
+        if counter is not None:
+            batch = batch.persist()
+        table.append(rows(batch).select(table.columns), writer, batch_id)
+        if counter is not None:
+            counter(batch, rows(batch), writer, batch_id)
+            batch.unpersist()
         if batch_id % merge_every == merge_every - 1:
             table.merge(order)
 
@@ -122,12 +138,11 @@ def query_id(spark: SparkSession, checkpoint: str) -> str:
     return json.loads(read_text(spark, f"{checkpoint}/metadata"))["id"]
 
 
-def start_point_ingest(log_stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None, merge_every: int = MERGE_BATCHES) -> StreamingQuery:
+def start_point_ingest(log_stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None, merge_every: int = MERGE_BATCHES, counter: BatchCounter | None = None) -> StreamingQuery:
     """Valid, timed ticks appended to the point log; malformed records are dropped, not fatal."""
-    points = point_log(ingest.valid_ticks(ingest.decode_ticks(log_stream)))
     table = live_table(log_stream.sparkSession, out, POINT_LOG_SCHEMA, "timestamp")
-    handle = _append_batches(table, _require(checkpoint), ["symbol", "timestamp"], merge_every=merge_every)
-    return _start(points.writeStream.foreachBatch(handle), checkpoint, trigger, "point_ingest")
+    handle = _append_batches(table, _require(checkpoint), ["symbol", "timestamp"], _timed, merge_every, counter)
+    return _start(ingest.decode_ticks(log_stream).writeStream.foreachBatch(handle), checkpoint, trigger, "point_ingest")
 
 
 def _stored(spark: SparkSession, location: str, schema: str, time: str, start_ms: int | None = None, end_ms: int | None = None) -> DataFrame:
@@ -216,13 +231,12 @@ def read_minutes(spark: SparkSession, location: str, start_ms: int | None = None
 FORECAST_LOG_COLUMNS = ["partition", "offset", "symbol", "timestamp", "price", "predicted_price", "trend", "confidence_score"]
 
 
-def start_forecasts(log_stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None, forecast_col=None, merge_every: int = MERGE_BATCHES) -> StreamingQuery:
+def start_forecasts(log_stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None, forecast_col=None, merge_every: int = MERGE_BATCHES, counter: BatchCounter | None = None) -> StreamingQuery:
     """Valid, timed ticks scored by the volume forecast (or another) into the forecast log."""
-    ticks = ingest.valid_ticks(ingest.decode_ticks(log_stream)).where(F.col("timestamp").isNotNull())
-    scored = forecast.score(ticks, forecast_col).select(*FORECAST_LOG_COLUMNS)
     table = live_table(log_stream.sparkSession, out, FORECAST_LOG_SCHEMA, "timestamp")
-    handle = _append_batches(table, _require(checkpoint), ["symbol", "timestamp"], merge_every=merge_every)
-    return _start(scored.writeStream.foreachBatch(handle), checkpoint, trigger, "forecasts")
+    score = lambda decoded: forecast.score(_timed(decoded), forecast_col)
+    handle = _append_batches(table, _require(checkpoint), ["symbol", "timestamp"], score, merge_every, counter)
+    return _start(ingest.decode_ticks(log_stream).writeStream.foreachBatch(handle), checkpoint, trigger, "forecasts")
 
 
 def write_forecasts(scored: DataFrame, out: str) -> None:
@@ -261,11 +275,14 @@ def kafka_publisher(servers: str, topic: str, options: dict | None = None) -> Pu
     return publish
 
 
-def alert_batch_handler(load_rules: Callable[[], DataFrame], publish: Publisher, include_inactive: bool = False):
+def alert_batch_handler(
+    load_rules: Callable[[], DataFrame], publish: Publisher, include_inactive: bool = False, count: Callable[[DataFrame, DataFrame, int], None] | None = None,
+):
     """The per-micro-batch alert step: reload rules, match, publish if anything matched.
 
     Errors are not swallowed: a failing batch stops the query, and it is
     replayed from the checkpoint on restart (consumers tolerate repeats).
+    ``count`` gets each batch with its matches.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -273,20 +290,25 @@ def alert_batch_handler(load_rules: Callable[[], DataFrame], publish: Publisher,
             return
         # One reading of the rules serves the size check and the match, so an edit can't fall in between.
         rules = load_rules().persist()
-        messages = alerts.alert_messages(alerts.match_alerts(batch, rules, include_inactive)).persist()
+        matches = alerts.pair_rules(batch, rules, include_inactive).persist()
         try:
-            if not messages.isEmpty():
-                publish(messages, batch_id)
+            if not matches.isEmpty():
+                publish(alerts.alert_messages(matches), batch_id)
+            if count is not None:
+                count(batch, matches, batch_id)
         finally:
-            messages.unpersist()
+            matches.unpersist()
             rules.unpersist()
 
     return handle
 
 
-def start_alerts(log_stream: DataFrame, load_rules: Callable[[], DataFrame], publish: Publisher, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    ticks = ingest.decode_ticks(log_stream)
-    writer = ticks.writeStream.foreachBatch(alert_batch_handler(load_rules, publish))
+def start_alerts(
+    log_stream: DataFrame, load_rules: Callable[[], DataFrame], publish: Publisher, checkpoint: str, trigger: dict | None = None, counter: BatchCounter | None = None,
+) -> StreamingQuery:
+    spark = log_stream.sparkSession
+    count = None if counter is None else lambda batch, matches, batch_id: counter(batch, matches, query_id(spark, checkpoint), batch_id)
+    writer = ingest.decode_ticks(log_stream).writeStream.foreachBatch(alert_batch_handler(load_rules, publish, count=count))
     return _start(writer, checkpoint, trigger, "alerts")
 
 
