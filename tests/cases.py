@@ -74,5 +74,8 @@ CASES = {
     "definition_checks": (storage.definition_checks, storage.DEFINITION_CHECKS_SQL),
     "log_loss": (feed.log_loss, feed.LOG_LOSS_SQL),
     "live_counts": (live.live_counts, live.LIVE_COUNTS_SQL),
+    "market_spikes": (analysis.market_spikes, analysis.MARKET_SPIKES_SQL),
+    "order_flow": (analysis.order_flow, analysis.ORDER_FLOW_SQL),
+    "rules_audit": (alerts.rules_audit, alerts.RULES_AUDIT_SQL),
     "live_replay": (replay.live_replay, replay.LIVE_REPLAY_SQL),
 }

@@ -34,6 +34,7 @@ KEYS = {
     "stream_minutes": ["symbol", "minute"],
     "definition_checks": ["table_name", "rule", "column_name"], "log_loss": ["partition", "first_offset"],
     "live_counts": ["job", "log_date"],
+    "market_spikes": ["symbol", "open_time", "measure"], "order_flow": ["symbol", "hour"], "rules_audit": ["rule_id"],
     "candle_publish": ["version_time", "date"],
     "live_replay": ["output", "symbol"],
 }

@@ -126,3 +126,29 @@ def test_a_custom_model_never_sees_missing_values(spark):
     ticks = spark.createDataFrame([(1.0, 2.0), (None, 2.0), (3.0, None), (4.0, 1.0)], "price double, volume double")
     rows = forecast.score(ticks, forecast.model_forecast(strict)()).collect()
     assert [(r.predicted_price, r.trend) for r in rows] == [(2.0, "UP"), (None, "UNKNOWN"), (3.0, "UNKNOWN"), (5.0, "UP")]
+
+
+def test_each_worker_loads_a_model_once(spark, tmp_path):
+    """Many small batches in many tasks, run twice: as many loads as worker processes."""
+    import os
+    import uuid
+
+    log = tmp_path / "loads"
+    log.mkdir()
+
+    def load():
+        (log / uuid.uuid4().hex).write_text(str(os.getpid()))
+        return forecast.momentum_model
+
+    ticks = spark.range(4000).selectExpr("id", "id + 1.0D AS price", "IF(id % 10 = 0, NULL, 2.0D) AS volume").repartition(16)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
+    try:
+        column = forecast.loaded_forecast("counted model", load)
+        for _ in range(2):
+            rows = {r.id: r for r in forecast.score(ticks, column()).collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    expected = {r.id: r for r in forecast.score(ticks, forecast.model_forecast(forecast.momentum_model)()).collect()}
+    assert rows == expected and rows[0].trend == "UNKNOWN"
+    workers = [path.read_text() for path in log.iterdir()]
+    assert 0 < len(workers) == len(set(workers))

@@ -80,6 +80,7 @@ def test_a_timestamp_beyond_spark_has_no_event_time(spark):
     rows = decoded.select("timestamp", F.unix_millis("event_time").alias("ms")).collect()
     assert [tuple(r) for r in rows] == [(9223372036854775807, None), (9223372036854775, 9223372036854775)]
     assert [r.timestamp for r in ingest.valid_ticks(decoded).select("timestamp").collect()] == [None, 9223372036854775]
+    assert [r.timestamp for r in ingest.usable_ticks(decoded).select("timestamp").collect()] == [r.timestamp for r in decoded.select("timestamp").collect()]
 
 
 def test_event_time_keeps_milliseconds_in_any_session_zone(spark):

@@ -58,10 +58,12 @@ def is_string(value: Column) -> Column:
 def typed(value: Column, json_type: str) -> Column:
     """A VARIANT value when it has the JSON type wanted, else NULL.
 
-    json_type is 'string', 'number' (read as double) or 'integer' (read as long).
+    json_type is 'string', 'boolean', 'number' (read as double) or 'integer' (read as long).
     """
     if json_type == "string":
         return F.when(is_string(value), F.try_variant_get(value, "$", "string"))
+    if json_type == "boolean":
+        return F.when(kind(value) == "BOOLEAN", F.try_variant_get(value, "$", "boolean"))
     if json_type == "number":
         return F.when(is_number(value), F.try_variant_get(value, "$", "double"))
     if json_type == "integer":

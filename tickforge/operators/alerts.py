@@ -10,7 +10,7 @@ shuffle join salted on the tick side, so one hot symbol is split over
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickforge.functions.json import json_object
@@ -109,3 +109,28 @@ def matches_of(matches: DataFrame, alert_type: str, condition: str, measure: str
     return matches.where((F.col("alert_type") == alert_type) & (F.col("condition") == condition)).select(
         "partition", "offset", "rule_id", "symbol", measure, "target_value"
     )
+
+
+def faulty_rules(rules: DataFrame, watch: DataFrame) -> DataFrame:
+    """Rules that can never fire or only repeat another: (rule_id, user_id, symbol, reason, suggested_symbol).
+
+    ``reason`` is the first that holds: 'no_such_alert' (an unknown type and condition),
+    'no_target', 'spelling' (the symbol is tracked once trimmed and upper-cased, see
+    ``suggested_symbol``), 'untracked', or 'repeat' (the user has the same rule with a
+    smaller id). Inactive rules are left out.
+    """
+    kind = F.concat_ws(" ", "alert_type", "condition")
+    # The tracked symbols are a short list, joined once for each way to spell the rule's.
+    tracked = watch.select(F.upper("symbol").alias("_tracked")).distinct()
+    meant = F.upper(F.trim("symbol"))
+    same = Window.partitionBy("user_id", "symbol", "alert_type", "condition", "target_value")
+    judged = active_rules(rules).withColumn("_first", F.min("id").over(same)).join(tracked, meant == F.col("_tracked"), "left")
+    reason = (
+        F.when(~kind.isin("PRICE UP", "PRICE DOWN", "VOLUME UP"), "no_such_alert")
+        .when(F.col("target_value").isNull() | F.isnan("target_value"), "no_target")
+        .when(F.col("_tracked").isNull(), "untracked")
+        .when(F.col("symbol") != F.col("_tracked"), "spelling")
+        .when(F.col("user_id").isNotNull() & (F.col("_first") < F.col("id")), "repeat")
+    )
+    found = judged.withColumn("reason", reason).where("reason is not null")
+    return found.select(F.col("id").alias("rule_id"), "user_id", "symbol", "reason", F.when(F.col("reason") == "spelling", F.col("_tracked")).alias("suggested_symbol"))

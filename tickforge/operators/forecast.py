@@ -3,12 +3,12 @@
 The built-in volume forecast is plain column arithmetic, so it stays inside
 whole-stage code generation. A caller's own model runs as a struct-returning
 pandas UDF: Arrow batches in, one (predicted_price, trend, confidence_score)
-row per tick out, the model loaded once per Python worker.
+row per tick out.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -18,6 +18,8 @@ from pyspark.sql.functions import pandas_udf
 
 from tickforge.functions.columns import col_of, round_half_away
 
+# (price, volume) -> predicted_price, trend and confidence_score of each row.
+PriceModel = Callable[[pd.Series, pd.Series], pd.DataFrame]
 FORECAST_TYPE = "predicted_price double, trend string, confidence_score double"
 
 
@@ -56,31 +58,65 @@ def score(ticks: DataFrame, forecast: Column | None = None) -> DataFrame:
     return ticks.withColumn("_f", forecast).select("*", "_f.*").drop("_f")
 
 
-def model_forecast(model: Callable[[pd.Series, pd.Series], pd.DataFrame]) -> Callable[[Column, Column], Column]:
+def _known_rows_scored(model: PriceModel, price: pd.Series, volume: pd.Series) -> pd.DataFrame:
+    """The model's rows, and NULLs where price or volume is NULL: Spark runs a UDF on every row, also on those whose result a condition discards."""
+    columns = ["predicted_price", "trend", "confidence_score"]
+    known = (price.notna() & volume.notna()).to_numpy()
+    out = pd.DataFrame(None, index=range(len(price)), columns=columns).astype({"predicted_price": float, "trend": object, "confidence_score": float})
+    if known.any():
+        scored = model(price[known].reset_index(drop=True), volume[known].reset_index(drop=True))
+        for column in columns:
+            out.loc[known, column] = scored[column].to_numpy()
+    return out
+
+
+def _or_fallback(apply) -> Callable[[Column, Column], Column]:
+    def forecast(price: str | Column = "price", volume: str | Column = "volume") -> Column:
+        price, volume = col_of(price), col_of(volume)
+        return F.when(price.isNull() | volume.isNull(), fallback(price)).otherwise(apply(price, volume))
+
+    return forecast
+
+
+def model_forecast(model: PriceModel) -> Callable[[Column, Column], Column]:
     """Wrap a pandas model ``model(price, volume) -> DataFrame`` as a forecast column.
 
     The model returns predicted_price, trend and confidence_score per row.
-    Rows with a NULL price or volume get the fallback without calling it.
+    Rows with a NULL price or volume get the fallback without calling it. The model
+    travels with each task; see ``loaded_forecast`` for a large one.
     """
 
-    columns = ["predicted_price", "trend", "confidence_score"]
-
     @pandas_udf(FORECAST_TYPE)
-    def _apply(price: pd.Series, volume: pd.Series) -> pd.DataFrame:
-        # Spark runs a UDF on every row, also on those whose result a condition discards.
-        known = (price.notna() & volume.notna()).to_numpy()
-        out = pd.DataFrame(None, index=range(len(price)), columns=columns).astype({"predicted_price": float, "trend": object, "confidence_score": float})
-        if known.any():
-            scored = model(price[known].reset_index(drop=True), volume[known].reset_index(drop=True))
-            for column in columns:
-                out.loc[known, column] = scored[column].to_numpy()
-        return out
+    def apply(price: pd.Series, volume: pd.Series) -> pd.DataFrame:
+        return _known_rows_scored(model, price, volume)
 
-    def forecast(price: str | Column = "price", volume: str | Column = "volume") -> Column:
-        price, volume = col_of(price), col_of(volume)
-        return F.when(price.isNull() | volume.isNull(), fallback(price)).otherwise(_apply(price, volume))
+    return _or_fallback(apply)
 
-    return forecast
+
+# The models that this Python worker has loaded, by name.
+_LOADED: dict[str, PriceModel] = {}
+
+
+def _loaded(name: str, load: Callable[[], PriceModel]) -> PriceModel:
+    if name not in _LOADED:
+        _LOADED[name] = load()
+    return _LOADED[name]
+
+
+def loaded_forecast(name: str, load: Callable[[], PriceModel]) -> Callable[[Column, Column], Column]:
+    """Like ``model_forecast``, for a model that each Python worker loads once, with ``load()``.
+
+    A worker keeps the model for all batches and tasks that it runs, under ``name``;
+    a new version of a model needs a new name.
+    """
+
+    @pandas_udf(FORECAST_TYPE)
+    def apply(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        model = _loaded(name, load)
+        for price, volume in batches:
+            yield _known_rows_scored(model, price, volume)
+
+    return _or_fallback(apply)
 
 
 def momentum_model(price: pd.Series, volume: pd.Series) -> pd.DataFrame:

@@ -69,3 +69,26 @@ def return_correlation(returns: DataFrame) -> DataFrame:
     correlation = F.try_divide("together", F.col("sx") * F.col("sy"))
     bounded = F.when(moving, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), correlation)))
     return both.where(F.col("buckets") >= MIN_BUCKETS).select("symbol_a", "symbol_b", "buckets", bounded.alias("correlation"))
+
+
+SPIKE_CANDLES = 24
+SPIKE_SCORE = 3.0
+
+
+def spikes(candles: DataFrame, before: int = SPIKE_CANDLES, least_score: float = SPIKE_SCORE) -> DataFrame:
+    """Candles whose volume or price move lies far above the symbol's own recent habit.
+
+    Each candle is held against the ``before`` existing ones ahead of it: the score is
+    its distance from their mean in population standard deviations. A symbol's first
+    candles and measures that didn't vary are never flagged, nor are small values.
+    """
+    ordered = Window.partitionBy("symbol").orderBy("open_time")
+    recent = ordered.rowsBetween(-before, -1)
+    move = F.try_divide(F.abs(F.col("close") - F.col("open")), F.col("open"))
+    measured = candles.select("symbol", "open_time", F.coalesce("volume", F.lit(0.0)).alias("volume"), move.alias("move"), F.row_number().over(ordered).alias("_place"))
+    measures = ("volume", "move")
+    habits = {f"_{kind}_{name}": function(name).over(recent) for name in measures for kind, function in (("mean", F.avg), ("sd", F.stddev_pop))}
+    facts = [F.struct(F.lit(name).alias("measure"), F.col(name).alias("value"), F.col(f"_mean_{name}").alias("usual"), F.col(f"_sd_{name}").alias("_sd")) for name in measures]
+    long = measured.withColumns(habits).where(F.col("_place") > before).select("symbol", "open_time", F.inline(F.array(*facts)))
+    score = F.when(F.col("_sd") > 0, (F.col("value") - F.col("usual")) / F.col("_sd"))
+    return long.withColumn("score", score).where(F.col("score") >= least_score).select("symbol", "open_time", "measure", "value", "usual", "score")

@@ -60,17 +60,22 @@ def decode_ticks(log: DataFrame, *keep: str) -> DataFrame:
     return decoded.select("partition", "offset", "symbol", "price", "volume", "timestamp", ms_to_ts(event_ms).alias("event_time"), "log_ts", *keep)
 
 
-def valid_ticks(decoded: DataFrame) -> DataFrame:
+def usable_ticks(decoded: DataFrame) -> DataFrame:
     """Ticks usable for analytics: a symbol and a finite price.
 
-    Zero and negative prices pass. A NaN or infinite volume becomes NULL, and
-    so does a timestamp that has no event time. Ticks without a time pass;
-    time-keyed operators drop them themselves.
+    Zero and negative prices pass. A NaN or infinite volume becomes NULL. All else
+    stays as it was decoded.
+    """
+    return decoded.where(F.col("symbol").isNotNull() & is_finite("price")).withColumn("volume", F.when(is_finite("volume"), F.col("volume")))
+
+
+def valid_ticks(decoded: DataFrame) -> DataFrame:
+    """Usable ticks whose timestamp is NULL unless it has an event time.
+
+    Ticks without a time pass; time-keyed operators drop them, and need to look
+    at the timestamp only.
     """
-    return decoded.where(F.col("symbol").isNotNull() & is_finite("price")).withColumns({
-        "volume": F.when(is_finite("volume"), F.col("volume")),
-        "timestamp": F.when(F.col("event_time").isNotNull(), F.col("timestamp")),
-    })
+    return usable_ticks(decoded).withColumn("timestamp", F.when(F.col("event_time").isNotNull(), F.col("timestamp")))
 
 
 def lookback(ticks: DataFrame, as_of_ms: int, minutes: int) -> DataFrame:
@@ -127,15 +132,17 @@ def _trade_number(name: str) -> Column:
     return F.when(is_num, num).when((k == "STRING") & text.rlike(_DECIMAL_TEXT), from_text)
 
 
-def normalize_trades(frames: DataFrame) -> DataFrame:
+def normalize_trades(frames: DataFrame, *keep: str, members: dict[str, str] | None = None) -> DataFrame:
     """Exchange trade frames to ticks, dropping frames with no usable trade.
 
     The frame must be a JSON object whose ``data`` member is a non-empty
     object with a parsable price ``p`` and quantity ``q``. ``s`` becomes the
     symbol (NULL unless a string) and ``E`` the epoch-ms time (NULL unless an
-    integer). Replayed frames stay; nothing identifies a trade.
+    integer). Replayed frames stay. ``keep`` names columns to carry along, ``members``
+    further members of ``data`` to read, with their JSON types.
     """
-    staged = frames.select("received_at", read_object("message", "data")["data"].alias("_data"))
+    members = members or {}
+    staged = frames.select("received_at", *keep, read_object("message", "data")["data"].alias("_data"))
     data = F.col("_data")
     # Facts come out of a one-element inline(), so the filter below cannot be
     # pushed under it and re-parse each frame once per predicate.
@@ -145,10 +152,11 @@ def normalize_trades(frames: DataFrame) -> DataFrame:
         typed(member(data, "E"), "integer").alias("timestamp"),
         *_member_facts(data, "p"),
         *_member_facts(data, "q"),
+        *[typed(member(data, name), json_type).alias(name) for name, json_type in members.items()],
     )
-    exploded = staged.select("received_at", F.inline(F.array(facts)))
+    exploded = staged.select("received_at", *keep, F.inline(F.array(facts)))
     trades = exploded.where(F.col("data_kind").startswith("OBJECT<") & (F.col("data_kind") != "OBJECT<>")).select(
-        "received_at", "symbol", _trade_number("p").alias("price"), _trade_number("q").alias("volume"), "timestamp"
+        "received_at", "symbol", _trade_number("p").alias("price"), _trade_number("q").alias("volume"), "timestamp", *keep, *members
     )
     return trades.where(F.col("price").isNotNull() & F.col("volume").isNotNull())
 

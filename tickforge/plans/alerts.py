@@ -40,6 +40,11 @@ def alert_messages(spark: SparkSession, base: str) -> DataFrame:
     return streams.read_alert_messages(spark, out)
 
 
+def rules_audit(spark: SparkSession, base: str) -> DataFrame:
+    """The alert rules that can never fire or only repeat another, with the reason."""
+    return alerts.faulty_rules(tables.alert_rules(spark, base), tables.symbol_watch(spark, base))
+
+
 # Reference SQL (DuckDB) for the alert queries.
 
 RULES_SCAN_SQL = "SELECT id, user_id, symbol, alert_type, \"condition\", target_value, is_active, created_at FROM alert_rules"
@@ -64,3 +69,18 @@ ALERTS_PRICE_DOWN_SQL = f"""SELECT "partition", "offset", rule_id, symbol, price
 WHERE alert_type = 'PRICE' AND "condition" = 'DOWN'"""
 ALERTS_VOLUME_UP_SQL = f"""SELECT "partition", "offset", rule_id, symbol, volume, target_value FROM ({ALERTS_MATCH_SQL})
 WHERE alert_type = 'VOLUME' AND "condition" = 'UP'"""
+
+
+RULES_AUDIT_SQL = """WITH tracked AS (SELECT DISTINCT upper(symbol) AS s FROM symbol_watch),
+r AS (SELECT * FROM alert_rules WHERE coalesce(is_active, true)),
+judged AS (
+  SELECT r.id AS rule_id, r.user_id, r.symbol, CASE
+    WHEN (r.alert_type, r."condition") NOT IN (('PRICE', 'UP'), ('PRICE', 'DOWN'), ('VOLUME', 'UP')) THEN 'no_such_alert'
+    WHEN r.target_value IS NULL OR isnan(r.target_value) THEN 'no_target'
+    WHEN r.symbol NOT IN (SELECT s FROM tracked) AND upper(trim(r.symbol)) IN (SELECT s FROM tracked) THEN 'spelling'
+    WHEN r.symbol NOT IN (SELECT s FROM tracked) THEN 'untracked'
+    WHEN EXISTS (SELECT 1 FROM r o WHERE o.id < r.id AND o.user_id = r.user_id AND o.symbol = r.symbol AND o.alert_type = r.alert_type
+      AND o."condition" = r."condition" AND o.target_value = r.target_value) THEN 'repeat' END AS reason
+  FROM r
+)
+SELECT *, CASE WHEN reason = 'spelling' THEN upper(trim(symbol)) END AS suggested_symbol FROM judged WHERE reason IS NOT NULL"""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickforge.functions.columns import MS_PER_MINUTE, ms_to_ts, to_epoch_ms
-from tickforge.operators import backtest, bars, indicators, price_model, series
+from tickforge.operators import backtest, bars, flow, indicators, price_model, series
 from tickforge.plans.bars import OHLCV_1H_SQL, OHLCV_4H_SQL
 from tickforge.plans.ingest import VALID_TICKS_CTE, valid
 from tickforge.plans.series import POINTS_CTE
@@ -21,6 +21,16 @@ def candle_indicators(spark: SparkSession, base: str) -> DataFrame:
     return indicators.candle_indicators(bars.candles(valid(spark, base), 60))
 
 
+def market_spikes(spark: SparkSession, base: str) -> DataFrame:
+    """The hours in which a symbol's volume or price moved far beyond its own recent habit."""
+    return indicators.spikes(bars.candles(valid(spark, base), 60))
+
+
+def order_flow(spark: SparkSession, base: str) -> DataFrame:
+    """What eager buyers and eager sellers spent per symbol and hour."""
+    return flow.order_flow(tables.trade_frames(spark, base))
+
+
 def return_correlation(spark: SparkSession, base: str) -> DataFrame:
     """Which symbols move together, by their four-hour returns."""
     returns = indicators.candle_returns(bars.candles(valid(spark, base), 240), 240)
@@ -78,6 +88,32 @@ SELECT symbol, open_time, "close", CASE WHEN n >= 20 THEN mean END AS sma_20,
   list_reduce(closes, lambda e, x: e + 2.0::DOUBLE / 13 * (x - e)) - list_reduce(closes, lambda e, x: e + 2.0::DOUBLE / 27 * (x - e)) AS macd
 FROM sums"""
 
+MARKET_SPIKES_SQL = f"""WITH c AS (
+  SELECT symbol, open_time, coalesce(volume, 0) AS volume, CASE WHEN "open" <> 0 THEN abs("close" - "open") / "open" END AS move FROM ({OHLCV_1H_SQL})
+),
+m AS (
+  SELECT symbol, open_time, 'volume' AS measure, volume AS value FROM c UNION ALL SELECT symbol, open_time, 'move', move FROM c
+),
+h AS (
+  SELECT *, avg(value) OVER recent AS usual, stddev_pop(value) OVER recent AS sd, row_number() OVER (PARTITION BY symbol, measure ORDER BY open_time) AS n
+  FROM m WINDOW recent AS (PARTITION BY symbol, measure ORDER BY open_time ROWS BETWEEN 24 PRECEDING AND 1 PRECEDING)
+)
+SELECT symbol, open_time, measure, value, usual, (value - usual) / sd AS score FROM h WHERE n > 24 AND sd > 0 AND (value - usual) / sd >= 3"""
+
+ORDER_FLOW_SQL = """WITH f AS (SELECT received_at, message, CASE WHEN json_valid(message) THEN message::JSON END AS j FROM trade_frames),
+d AS (
+  SELECT received_at, message, j->'$.data' AS d, TRY_CAST(trim(j->>'$.data.p') AS DOUBLE) AS price, TRY_CAST(trim(j->>'$.data.q') AS DOUBLE) AS volume FROM f
+),
+t AS (
+  SELECT received_at, message, d->>'$.s' AS symbol, CAST(d->>'$.t' AS BIGINT) AS trade, CAST(d->>'$.E' AS BIGINT) AS ms, d->>'$.m' = 'true' AS seller, price * volume AS worth
+  FROM d WHERE isfinite(price) AND isfinite(volume) AND json_type(d, '$.s') = 'VARCHAR' AND json_type(d, '$.t') IN ('UBIGINT', 'BIGINT')
+    AND json_type(d, '$.E') IN ('UBIGINT', 'BIGINT') AND json_type(d, '$.m') = 'BOOLEAN'
+),
+once AS (SELECT * FROM t QUALIFY row_number() OVER (PARTITION BY symbol, trade ORDER BY received_at, message) = 1)
+SELECT symbol, epoch_ms((ms // 3600000) * 3600000) AS hour, count(*) AS trades, coalesce(sum(worth) FILTER (NOT seller), 0) AS bought,
+  coalesce(sum(worth) FILTER (seller), 0) AS sold, bought / nullif(bought + sold, 0) AS buy_share
+FROM once GROUP BY symbol, ms // 3600000"""
+
 RETURN_CORRELATION_SQL = f"""WITH c AS ({OHLCV_4H_SQL}),
 r AS (
   SELECT c.symbol, c.open_time, c."close" / p."close" - 1 AS r

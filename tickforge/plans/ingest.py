@@ -35,7 +35,7 @@ def tick_event_time(spark: SparkSession, base: str) -> DataFrame:
 
 
 def tick_valid(spark: SparkSession, base: str) -> DataFrame:
-    return valid(spark, base)
+    return ingest.usable_ticks(decoded(spark, base))
 
 
 def tick_lookback(spark: SparkSession, base: str, as_of=defaults.AS_OF, minutes: int = defaults.LOOKBACK_MINUTES) -> DataFrame:
