@@ -78,3 +78,11 @@ def test_blocks_of_broken_html():
     assert read("plain <b>bold</b> text") == ["plain bold text"]
     assert read("<p>cut <a hre") == ["cut"]
     assert len(read("<div>" * 500 + "deep" + "<p>x</p>" * 2000)) == 2001
+
+
+def test_a_head_ends_where_the_page_begins():
+    read = lambda html: [b.text for b in leaf_blocks(html)]
+    for start in ("<head><title>T</title>", "<html><head><meta charset=utf-8><title>T</title><script>x</script>", "<head><title>T</title></head><body>"):
+        assert read(f"{start}<p>One <b>two</b><p>Three") == ["One two", "Three"]
+        assert read(f"{start}Bare text<div>more</div>") == ["Bare text", "more"]
+    assert read("<head><title>T</title><style>p {}</style> <link rel=x></head>") == []

@@ -93,6 +93,16 @@ def test_items_changed_at_an_end_are_found():
     assert far > 0
 
 
+def test_a_card_number_is_found_before_other_digits(spark):
+    """Made-up card numbers with an expiry date or a security code behind them."""
+    card = "4111 1111 1111 1111"
+    rows = [(1, card), (2, f"{card} 12/26"), (3, f"{card} 123"), (4, "4111-1111-1111-1111-9"), (5, "4111 1111 1111 1112 12/26")]
+    found = {r.doc_id: (r.text, r.replaced) for r in pseudonyms.replace_personal_data(_table(spark, rows), "one").collect()}
+    new = found[1][0]
+    assert new != card and found[2] == (f"{new} 12/26", 1) and found[3] == (f"{new} 123", 1)
+    assert found[4] == (f"{new.replace(' ', '-')}-9", 1) and found[5] == (rows[4][1], 0)
+
+
 def test_pseudonyms_keep_the_format_and_link_equal_values(spark):
     # Numbers and addresses made up for the test.
     rows = [(1, "Card 4111 1111 1111 1111, 4111111111111111; not 4111111111111112."), (2, "Call +1 (938) 555-6477 or 938-555-6477"),

@@ -8,6 +8,8 @@ from html.parser import HTMLParser
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HIDDEN = frozenset("head script style noscript template svg math iframe object select textarea title".split())
+# What a head may hold; anything else ends it, with or without its end tag.
+HEAD_PARTS = frozenset("base link meta title noscript script style template".split())
 INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
 )
@@ -56,7 +58,13 @@ class _Reader(HTMLParser):
                 break
         return -1
 
+    def end_head(self):
+        if self.open and self.open[-1][0] == "head":
+            self.pop(len(self.open) - 1)
+
     def handle_starttag(self, tag, attrs):
+        if tag not in HEAD_PARTS:
+            self.end_head()
         if tag not in INLINE:
             self.flush()
             if (at := self.last(("p",), LISTS)) >= 0:
@@ -85,6 +93,8 @@ class _Reader(HTMLParser):
             self.pop(at)
 
     def handle_data(self, data):
+        if data.strip():
+            self.end_head()
         if not self.hidden:
             self.parts.append(data)
             if self.links:

@@ -115,6 +115,25 @@ def _address(found: Column, key: str) -> Column:
     return F.when(F.forall(parts, lambda p: p.cast("int") < 256), shown).otherwise(found)
 
 
+def _card(found: Column, key: str) -> Column:
+    """The card number at the beginning of a run of digits; what follows it, such as an expiry date, stays.
+
+    It is the longest beginning that ends with a group of digits, has 13 digits or more,
+    and fits its check digit.
+    """
+    digits = lambda part: F.regexp_replace(part, r"\D", "")
+    sound = lambda number: (F.length(number) >= 13) & (F.right(number, F.lit(1)) == _check_digit(F.substring(number, F.lit(1), F.length(number) - 1)))
+    ends = F.filter(F.sequence(F.lit(13), F.length(found)), lambda at: F.substring(found, at + 1, F.lit(1)).isin("", " ", "-") & _let(digits(F.substring(found, F.lit(1), at)), sound))
+
+    def replaced(part: Column) -> Column:
+        number = digits(part)
+        new = F.concat(F.substring(number, 1, 1), permute(F.substring(number, F.lit(2), F.length(number) - 2), key))
+        return _refill(part, _let(new, lambda body: F.concat(body, _check_digit(body))))
+
+    rest = lambda at: F.substring(found, at + 1, F.length(found))
+    return _let(F.array_max(ends), lambda at: F.when(at.isNull(), found).otherwise(F.concat(_let(F.substring(found, F.lit(1), at), replaced), rest(at))))
+
+
 def pseudonym(found: Column, key: str) -> Column:
     """The pseudonym of one match of PERSONAL; a match that is not valid stays as it is."""
     digits = F.regexp_replace(found, r"\D", "")
@@ -127,9 +146,6 @@ def pseudonym(found: Column, key: str) -> Column:
     phone = F.concat(F.when(F.length(digits) == 11, "1").otherwise(""), _walk(national, key, lambda v: dialled(v) == dialled(national)))
     country = F.regexp_extract(digits, COUNTRY, 0)
     abroad = F.concat(country, permute(F.substring(digits, F.length(country) + 1, F.length(digits)), key))
-    body = F.substring(digits, F.lit(1), F.length(digits) - 1)
-    new_body = F.concat(F.substring(digits, 1, 1), permute(F.substring(body, F.lit(2), F.length(body)), key))
-    card = _let(new_body, lambda new: F.concat(new, _check_digit(new)))
     return (
         F.when(found.contains("@"), email)
         .when(whole(SSN), F.when(real_ssn(digits), _refill(found, _walk(digits, key, real_ssn))).otherwise(found))
@@ -137,8 +153,7 @@ def pseudonym(found: Column, key: str) -> Column:
         .when(whole(IPV4), _address(found, key))
         .when(whole(PHONE), _refill(found, phone))
         .when(whole(ABROAD), _refill(found, abroad))
-        .when(F.right(digits, F.lit(1)) == _check_digit(body), _refill(found, card))
-        .otherwise(found)
+        .otherwise(_card(found, key))
     )
 
 
