@@ -25,10 +25,18 @@ def test_repeated_windows_go_except_at_their_first_place(spark):
 
 
 def test_a_passage_pasted_into_other_paragraphs_goes(spark):
-    passage = "One thing is said here. Then another one! Does a third follow? It does."
-    rows = [(1, f"Start. {passage} End."), (2, f"Other words. {passage}\nNext line."), (3, f"{passage} More.\n\nLast."), (4, "It does. One thing is said here.")]
+    passage = "One thing is said here. Then another one came! Does a third one follow? It does so now."
+    rows = [(1, f"This is the start. {passage} This is the end."), (2, f"Here are other words. {passage}\nNext line."), (3, f"{passage} There is more here.\n\nLast."),
+            (4, "It does so now. One thing is said here.")]
     found = {r.doc_id: (r.text, r.removed_lines) for r in line_dedup.remove_repeated_lines(_table(spark, rows)).collect()}
-    assert found == {1: (rows[0][1], 0), 2: ("Other words.\nNext line.", 4), 3: ("More.\n\nLast.", 4), 4: (rows[3][1], 0)}
+    assert found == {1: (rows[0][1], 0), 2: ("Here are other words.\nNext line.", 4), 3: ("There is more here.\n\nLast.", 4), 4: (rows[3][1], 0)}
+
+
+def test_names_and_short_phrases_stay(spark):
+    phrases = ["We like Mr. J. R. R. Tolkien a lot.", "Yes. I am sure. Thank you.", "No. Why? Go on! Ask J. R. R. Tolkien."]
+    rows = [(10 * n + k, text) for n, phrase in enumerate(phrases) for k, text in enumerate((phrase, f"Word {n} comes before. {phrase}", f"{phrase} And {n} comes after it.", phrase))]
+    found = line_dedup.remove_repeated_lines(_table(spark, rows)).collect()
+    assert {r.doc_id: r.text for r in found} == dict(rows)
 
 
 def test_a_passage_pasted_into_the_middle_of_a_sentence_goes(spark):
@@ -48,7 +56,9 @@ def test_a_passage_pasted_into_the_middle_of_a_sentence_goes(spark):
 
 def test_line_dedup_equals_a_plain_search(spark):
     rng = random.Random(5)
-    rows = [(k, "".join(rng.choice("abc") + rng.choice([". ", "\n", "\n\n"]) for _ in range(rng.randint(0, 12)))) for k in range(60)]
+    # Sentences of four to seven words are lines of their own.
+    sentences = ["a b c d", "e f g h i", "j k l m n o p"]
+    rows = [(k, "".join(rng.choice(sentences) + rng.choice([". ", "\n", "\n\n"]) for _ in range(rng.randint(0, 12)))) for k in range(60)]
     seen, expected = set(), {}
     for doc, text in rows:
         lines = [x.strip() for x in re.split(r"(?<=\.) |\n", text) if x.strip()]

@@ -5,10 +5,12 @@ consecutive lines that occur twice were copied. Every window of three lines is
 hashed, windows that occur again anywhere in the corpus are found, and all lines
 that a later occurrence covers are removed; overlapping windows merge.
 
-Many texts keep a whole paragraph, or everything, on one line. So a line also
-ends after a sentence, and inside long sentences at places that only the words
-around them choose. A copied passage thus falls into the same lines wherever it
-was pasted, and one of 50 words nearly always holds three whole ones.
+Many texts keep a whole paragraph, or everything, on one line. So lines also end
+inside it, at places that only the words around them choose, and after a sentence
+rather than elsewhere. A copied passage thus falls into the same lines wherever it
+was pasted, and one of 50 words nearly always holds three whole ones. These lines
+have several words each, so that a name or a greeting that many texts share is no
+window.
 """
 
 from __future__ import annotations
@@ -26,9 +28,10 @@ from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 from tickforge.sources.tables import read_table
 
 WINDOW = 3
-APART = 3                   # lines end inside a sentence at least so many words from any other end; sentences of up to twice that stay whole
+APART = 3                   # words between the end of a line inside a paragraph and any other end, at least
 TAIL = 8                    # characters before a gap between words that say how well a line may end there
 SPACE, STOP = 1, 2
+INSIDE = np.uint64(1 << 63)  # set in the rank of gaps that follow no sentence
 # Kinds of characters by code; no white space has a higher code than the last.
 KINDS = np.array([SPACE if chr(c).isspace() else STOP if chr(c) in ".!?" else 0 for c in range(0x3002)], np.uint8)
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -43,30 +46,32 @@ CHECK = np.array([0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD, 0xC4CEB9FE1A85EC53], n
 def line_ends(text: str) -> np.ndarray:
     """Places of the white space characters that end lines, in a text that begins and ends with BETWEEN.
 
-    Lines end at line breaks, after sentences, and at each gap between words whose
-    hash is the smallest among its ``APART`` neighbours on both sides.
+    Lines end at line breaks and at each gap between words that ranks lowest among
+    its ``APART`` neighbours on both sides. Line breaks rank lowest, then gaps after
+    a sentence, then others; among equals a hash of the characters before decides.
     """
     chars = np.frombuffer(text.encode("utf-32-le"), np.uint32)
     kinds = KINDS.take(chars, mode="clip")
     spaces = np.flatnonzero(kinds[1:] == SPACE) + 1
     before = kinds[spaces - 1]
-    ends = (chars[spaces] == ord("\n")) | (before == STOP)
+    breaks = chars[spaces] == ord("\n")
     # Of several spaces in a row the first is the gap.
-    gap = np.flatnonzero(ends | (before != SPACE))
-    places, ends = spaces[gap], ends[gap]
+    gap = np.flatnonzero(breaks | (before != SPACE))
+    places, breaks, stops = spaces[gap], breaks[gap], before[gap] == STOP
     pairs = np.ndarray(len(chars) - 1, np.uint64, chars, strides=(4,))
     rank = np.zeros(len(places), np.uint64)
     for k in range(2, TAIL + 1, 2):
         rank = (rank ^ rank >> np.uint64(29)) * MIX + pairs[np.maximum(places - k, 0)]
     rank *= MIX
     rank ^= rank >> np.uint64(32)
-    rank[ends] = 0
+    rank = np.where(stops, rank & ~INSIDE, rank | INSIDE)
+    rank[breaks] = 0
     least = np.ones(len(places), bool)
     for k in range(1, APART + 1):
         lower = rank[k:] < rank[:-k]
         least[k:] &= lower
         least[:-k] &= ~lower
-    return places[ends | least]
+    return places[breaks | least]
 
 
 class Windows:
