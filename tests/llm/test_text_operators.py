@@ -1,5 +1,6 @@
 """Line dedup, decontamination, pseudonyms, licences, fingerprints and BPE on small made-up rows."""
 
+import math
 import os
 import random
 import re
@@ -158,6 +159,68 @@ def test_licences_come_from_notices_then_from_the_nearest_directory(spark):
     assert licences.scan_licences(files.limit(0)).count() == 0
 
 
+GNU = """{0} is free software: you can redistribute it and/or modify
+it under the terms of the GNU {1} as published by
+the Free Software Foundation, either version {2} of the License, or
+(at your option) any later version.
+
+{0} is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU {1} for more details."""
+HEADERS = {
+    "GPL-3.0": GNU.format("This program", "General Public License", "3"),
+    "GPL-2.0": GNU.format("This program", "General Public License", "2").replace("software: you", "software; you"),
+    "LGPL-2.1": GNU.format("This library", "Lesser General Public\nLicense", "2.1"),
+    "LGPL-3.0": GNU.format("This program", "Lesser General Public License", "3"),
+    "AGPL-3.0": GNU.format("This program", "Affero General Public License", "3"),
+    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at http://mozilla.org/MPL/2.0/.""",
+    "Apache-2.0": """Licensed to the Apache Software Foundation (ASF) under one or more
+contributor license agreements.  See the NOTICE file distributed with
+this work for additional information regarding copyright ownership.
+The ASF licenses this file to You under the Apache License, Version 2.0
+(the "License"); you may not use this file except in compliance with
+the License.  You may obtain a copy of the License at
+
+   http://www.apache.org/licenses/LICENSE-2.0""",
+}
+
+
+@pytest.mark.parametrize("name", HEADERS)
+def test_standard_file_headers_are_recognised(name):
+    matcher = licences.LicenceMatcher()
+    for mark in ("", "# ", " * "):
+        header = "\n".join(mark + line for line in f"Copyright (C) 2021 A. Writer\n\n{HEADERS[name]}".split("\n"))
+        assert matcher.scan(f"{header}\n\nimport os\n")[1] == name
+        assert matcher.scan(header.replace(f"Writer\n{mark}\n", "Writer\n"))[1] == name
+
+
+def test_spdx_lines_are_recognised():
+    scan = licences.LicenceMatcher().scan
+    tags = {"MIT": "MIT", "Apache-2.0": "Apache-2.0", "GPL-2.0-or-later": "GPL-2.0", "GPL-3.0-only": "GPL-3.0", "LGPL-2.1-only": "LGPL-2.1", "BSD-3-Clause": "BSD-3-Clause", "CC-BY-SA-4.0": "CC-BY-SA-4.0"}
+    for tag, name in tags.items():
+        assert scan(f"#!/bin/sh\n# SPDX-License-Identifier: {tag}\necho")[1] == name
+    assert scan("// SPDX-License-Identifier: Zlib") == (0.0, None)
+
+
+def test_cosines_equal_a_plain_computation():
+    templates = {"A": ["red green blue", "red red licence"], "B": ["green licence 2"]}
+    matcher = licences.LicenceMatcher(templates)
+    pairs = lambda text: text.split() + list(zip(text.split(), text.split()[1:]))
+    notices = [(name, pairs(text)) for name, texts in templates.items() for text in texts]
+    weight = lambda term: 1 + math.log(3 / max(1, sum(term in terms for _, terms in notices)))
+    for passage in ("red green", "a red licence 2", "green licence 2", "red red red blue", "nothing here"):
+        own, cosines = pairs(passage), []
+        for name, terms in notices:
+            dot = sum(own.count(t) * terms.count(t) * weight(t) ** 2 for t in set(own) & set(terms))
+            norm = lambda side: math.sqrt(sum((side.count(t) * weight(t)) ** 2 for t in set(side)))
+            cosines.append((dot / norm(own) / norm(terms), name))
+        best = max(cosines, key=lambda pair: pair[0])
+        assert matcher.compare(passage) == (pytest.approx(best[0]), best[1] if best[0] else None)
+
+
 AS_IS = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"
 AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE
 IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE

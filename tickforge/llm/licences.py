@@ -20,7 +20,9 @@ from tickforge.llm.licence_templates import TEMPLATES, YIELDS_TO
 THRESHOLD = 0.75
 TERMS = re.compile(r"[a-z]+|\d+")
 LICENCE_FILE = r"(?i)(^|/)(licen[sc]e|copying|notice|unlicense)([.-][^/]*)?$"
-# Every notice holds one of these; texts without them are not compared.
+# A line without letters or digits, such as an empty comment line, separates paragraphs.
+BLANK = r"\n(?:[^\w\n]*\n)+"
+# Every notice holds one of these; paragraphs without them are not compared.
 SIGNS = r"(?i)licen[sc]|rights reserved|public domain|permission|redistribution|creative commons|\bcc0\b"
 
 
@@ -59,12 +61,12 @@ class LicenceMatcher:
         return min(1.0, scores[best] / math.sqrt(size)), self.names[best]
 
     def scan(self, text: str | None, threshold: float = THRESHOLD) -> tuple[float, str | None]:
-        """The best match of at least ``threshold`` among all lines and paragraphs that speak of a licence."""
+        """The best match of at least ``threshold`` among paragraphs that speak of a licence, and their lines."""
         best = {}
-        for paragraph in re.split(r"\n\s*\n", text or ""):
+        for paragraph in re.split(BLANK, text or ""):
             if re.search(SIGNS, paragraph):
                 lines = paragraph.split("\n")
-                for passage in [line for line in lines if re.search(SIGNS, line)] + [paragraph] * (len(lines) > 1):
+                for passage in lines + [paragraph] * (len(lines) > 1):
                     score, name = self.compare(passage)
                     if score >= threshold and score > best.get(name, 0):
                         best[name] = score
