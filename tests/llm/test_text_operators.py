@@ -79,11 +79,14 @@ def test_benchmark_items_are_found_in_any_dress(spark):
     changed = item.replace("word30 ", "other ")
     half = " ".join(item.split()[:30])
     rows = [(1, f"before {item} after"), (2, item.upper().replace(" ", ",\n")), (3, f"x {changed} y"), (4, half), (5, None), (6, ""), (7, "this is Too SHORT!"), (8, "filler " * 50_000 + item)]
-    leaks = decontaminate.leaks(decontaminate.benchmark_indexes(benchmark))
+    leaks = decontaminate.leaks(decontaminate.benchmark_index(benchmark))
     found = {r.doc_id: [x.item_id for x in r.found] for r in _table(spark, rows).select("doc_id", leaks.alias("found")).collect()}
     assert found == {1: [1], 2: [1], 3: [1], 4: [], 5: [], 6: [], 7: [2], 8: [1]}
-    kept = decontaminate.remove_leaks(_table(spark, rows), benchmark)
-    assert sorted(r.doc_id for r in kept.collect()) == [4, 5, 6]
+    for index_chars in (decontaminate.INDEX_CHARS, 100):        # one index, then several
+        kept = decontaminate.remove_leaks(_table(spark, rows), benchmark, index_chars)
+        assert sorted(r.doc_id for r in kept.collect()) == [4, 5, 6]
+        leaks = decontaminate.find_leaks(_table(spark, rows), benchmark, index_chars)
+        assert sorted((r.doc_id, r.item_id) for r in leaks.collect()) == [(1, 1), (2, 1), (3, 1), (7, 2), (8, 1)]
     assert decontaminate.remove_leaks(_table(spark, rows), benchmark.limit(0)).count() == len(rows)
 
 
@@ -104,6 +107,31 @@ def test_items_changed_at_an_end_are_found():
     assert far > 0
 
 
+def test_benchmark_search_finds_what_a_search_over_all_windows_finds():
+    rng = random.Random(11)
+    common = ["".join(rng.choices("abcdefgh", k=rng.randint(1, 7))) for _ in range(400)]
+    words = lambda n: [common[int(400 * rng.random() ** 3)] for _ in range(n)]
+    items = [words(rng.randint(8, 90)) for _ in range(200)]
+    index = decontaminate.BenchmarkIndex((n, " ".join(item)) for n, item in enumerate(items))
+    expected, found = set(), set()
+    for doc in range(400):
+        item = list(items[doc % 200])
+        for _ in range(rng.randint(0, 1 + len(item) // 40)):
+            place = rng.randrange(len(item))
+            item[place:place + rng.randint(0, 2)] = words(rng.randint(0, 2))
+        text = words(rng.randint(0, 30)) + item[rng.choice([0, 0, len(item) // 12]):] + words(rng.randint(0, 30))
+        found |= {(doc, n) for n, _, _ in index.leaks(" ".join(text))}
+        for n in {doc % 200, *rng.sample(range(200), 5)}:
+            own, size = decontaminate.shingles(items[n]), len(items[n])
+            windows = (decontaminate.shingles(text[k:k + size]) for k in range(max(1, len(text) - size + 1)))
+            if any((seen & own).total() >= 0.8 * (seen | own).total() for seen in windows):
+                expected.add((doc, n))
+    assert len(expected) > 150 and len(expected & found) >= 0.98 * len(expected)
+    assert {n for doc, n in found} <= set(range(200)) and all(doc % 200 == n for doc, n in found)
+    index.by_block.clear()
+    assert not index.leaks(" ".join(items[0]))
+
+
 def test_a_card_number_is_found_before_other_digits(spark):
     """Made-up card numbers with an expiry date or a security code behind them."""
     card = "4111 1111 1111 1111"

@@ -1,21 +1,24 @@
 """Benchmark decontamination: documents that contain a benchmark item.
 
-An item can only be similar enough to a stretch of text if they share a word
-shingle. So each shared shingle places a window as long as its item over the
-text, aligned with it. The window is compared with that item, whatever their
-fingerprints, and with all items whose SimHash fingerprints are within the bit
-radius, looked up through Hamming blocks. The weighted similarity of the shingles
-decides. Windows with too few shingles of any item to reach it are passed over.
-
-The lookup by fingerprint is complete: with radius r the 64 bits are cut into r + 1 blocks, and
+Windows as long as an item are laid over the text, and their SimHash fingerprints
+are looked up among those of the items. What the lookup finds is compared by the
+weighted similarity of word shingles, which decides. Besides the whole window, its
+halves have fingerprints: a change at one end leaves the other half as it was.
+
+The lookup is complete: with radius r the 64 bits are cut into r + 1 blocks, and
 two fingerprints within r bits agree on at least one whole block.
+
+Most places need no window. An item can only be similar enough to a stretch of text
+that shares many of its shingles with the benchmark, so windows start where a shared
+shingle would put an item's first word.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -23,12 +26,14 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickforge.sources.sinks import materialize
 from tickforge.sources.tables import read_table
+from tickforge.workdir import new_run_dir
 
 SHINGLE = 5
 SIMILARITY = 0.8
-RADIUS = 11                     # for items that did not place the window; those that did need no near fingerprint
-INDEX_CHARS = 20_000_000        # benchmark text per index; larger benchmarks take several, one after the other
+RADIUS = 11                     # bits in which the fingerprints of a window and an item, or of their halves, may differ
+INDEX_CHARS = 4_000_000         # benchmark text per index; larger benchmarks take several, one after the other
 WORDS = re.compile(r"\w+")
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -51,32 +56,41 @@ def fingerprint(words: list[str]) -> int:
     return int.from_bytes(np.packbits(2 * ones > len(words)).tobytes(), "big")
 
 
+def fingerprints(words: list[str], half: int) -> list[int | None]:
+    """The fingerprints of the words and of those before and from ``half``; null where there are none."""
+    return [fingerprint(part) if part else None for part in (words, words[:half], words[half:])]
+
+
 class BenchmarkIndex:
-    """Benchmark items, found by shared shingles and by fingerprints."""
+    """Benchmark items by the blocks of their fingerprints."""
 
     def __init__(self, items: Iterable[tuple[int, str]], radius: int = RADIUS, similarity: float = SIMILARITY):
         self.radius, self.similarity = radius, similarity
         self.items = [(item_id, words) for item_id, text in items if (words := words_of(text))]
-        self.shingles = [shingles(words) for _, words in self.items]
-        self.prints = [fingerprint(words) for _, words in self.items]
+        self.prints = [fingerprints(words, len(words) // 2) for _, words in self.items]
         edges = [round(k * 64 / (radius + 1)) for k in range(radius + 2)]
         self.blocks = [(a, (1 << b - a) - 1) for a, b in zip(edges, edges[1:])]
-        self.by_block = [defaultdict(list) for _ in self.blocks]
+        self.by_block = defaultdict(list)
         self.vocabulary: dict[str, int] = {}
         places = defaultdict(set)
         for n, (_, words) in enumerate(self.items):
-            for (shift, mask), table in zip(self.blocks, self.by_block):
-                table[self.prints[n] >> shift & mask].append(n)
+            for key in self._keys(len(words), self.prints[n]):
+                self.by_block[key].append(n)
             numbers = [self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words]
             for offset, code in enumerate(self._codes(np.array(numbers, np.uint64)).tolist()):
-                places[code].add((len(words), offset, n))
+                places[code].add((len(words), offset))
         self.places = dict(places)
         self.codes = np.array(sorted(places), np.uint64)
-        # Items shorter than a shingle are looked up as they are.
-        self.short = defaultdict(list)
-        for n, (_, words) in enumerate(self.items):
-            if len(words) < SHINGLE:
-                self.short[tuple(words)].append(n)
+        # Items shorter than a shingle: where their words stand, there is a window.
+        self.short = {tuple(words) for _, words in self.items if len(words) < SHINGLE}
+
+    def _keys(self, size: int, prints: list[int | None]) -> Iterator[tuple[int, int, int, int]]:
+        """One key per fingerprint and block: (words, which part, which block, its bits)."""
+        for part, print_ in enumerate(prints):
+            if print_ is None:
+                continue
+            for block, (shift, mask) in enumerate(self.blocks):
+                yield size, part, block, print_ >> shift & mask
 
     @staticmethod
     def _codes(numbers: np.ndarray) -> np.ndarray:
@@ -91,10 +105,10 @@ class BenchmarkIndex:
             known &= numbers[k:k + n] > 0
         return np.where(known, codes, np.uint64(0))
 
-    def near(self, print_: int) -> set[int]:
-        """Every item whose fingerprint differs in at most ``radius`` bits."""
-        found = {n for (shift, mask), table in zip(self.blocks, self.by_block) for n in table.get(print_ >> shift & mask, ())}
-        return {n for n in found if (self.prints[n] ^ print_).bit_count() <= self.radius}
+    def near(self, size: int, prints: list[int | None]) -> list[int]:
+        """Every item of ``size`` words with a fingerprint at most ``radius`` bits from the one of the same part."""
+        found = {(n, key[1]) for key in self._keys(size, prints) for n in self.by_block.get(key, ())}
+        return sorted({n for n, part in found if (self.prints[n][part] ^ prints[part]).bit_count() <= self.radius})
 
     def leaks(self, text: str | None) -> list[tuple[int, float, int]]:
         """(item_id, similarity, first word) for each item the text contains, at its best place."""
@@ -105,62 +119,82 @@ class BenchmarkIndex:
         at = np.searchsorted(self.codes, codes)
         known = (codes > 0) & (self.codes[np.minimum(at, len(self.codes) - 1)] == codes) if len(self.codes) else np.zeros(len(codes), bool)
         before = [0, *np.cumsum(known).tolist()]
-        windows = defaultdict(set)
+        windows = set()
         for p in np.flatnonzero(known).tolist():
-            for size, offset, n in self.places[int(codes[p])]:
-                start = max(0, p - offset)
-                stop = min(start + size - SHINGLE + 1, len(codes))
-                if before[stop] - before[start] >= self.similarity * (stop - start) - 1e-9:
-                    windows[start, size].add(n)
+            for size, offset in self.places[int(codes[p])]:
+                # A window may begin before the text or end after it, where an item is cut off.
+                start, full = p - offset, size - SHINGLE + 1
+                if before[min(start + full, len(codes))] - before[max(0, start)] >= self.similarity * full - 1e-9:
+                    windows.add((start, size))
         for size in {len(key) for key in self.short}:
-            for p in range(len(words) - size + 1):
-                if items := self.short.get(tuple(words[p:p + size])):
-                    windows[p, size].update(items)
-        for (start, size), placed in sorted(windows.items()):
-            window = words[start:start + size]
+            windows.update((p, size) for p in range(len(words) - size + 1) if tuple(words[p:p + size]) in self.short)
+        for start, size in sorted(windows):
+            first = max(0, start)
+            window = words[first:start + size]
             seen = shingles(window)
-            for n in placed | self.near(fingerprint(window)):
-                shared = sum((seen & self.shingles[n]).values())
-                alike = shared / (sum(seen.values()) + sum(self.shingles[n].values()) - shared)
+            for n in self.near(size, fingerprints(window, max(0, start + size // 2 - first))):
+                item = shingles(self.items[n][1])
+                shared = (seen & item).total()
+                alike = shared / (seen.total() + item.total() - shared)
                 if alike >= self.similarity and alike > best.get(n, (0, 0))[0]:
-                    best[n] = (alike, start)
-        return [(self.items[n][0], alike, start) for n, (alike, start) in sorted(best.items())]
+                    best[n] = (alike, first)
+        return [(self.items[n][0], alike, first) for n, (alike, first) in sorted(best.items())]
+
 
+def index_count(benchmark: DataFrame, index_chars: int = INDEX_CHARS) -> int:
+    """How many indexes of about ``index_chars`` characters ``benchmark`` takes."""
+    return 1 + (benchmark.agg(F.sum(F.length("text"))).first()[0] or 0) // index_chars
 
-def benchmark_indexes(benchmark: DataFrame) -> list[BenchmarkIndex]:
-    """Index ``benchmark`` (item_id, text) in pieces of about INDEX_CHARS characters each."""
-    filled = benchmark.where("text is not null").select("item_id", "text")
-    size = filled.agg(F.sum(F.length("text"))).first()[0] or 0
-    pieces = 1 + size // INDEX_CHARS
-    piece = F.pmod(F.xxhash64("item_id", "text"), F.lit(pieces))
-    return [BenchmarkIndex(map(tuple, filled.where(piece == k).orderBy("item_id", "text").collect())) for k in range(pieces)]
 
+def benchmark_index(benchmark: DataFrame, number: int = 0, count: int = 1) -> BenchmarkIndex:
+    """Index the given one of ``count`` parts of ``benchmark`` (item_id, text)."""
+    part = benchmark.where("text is not null").where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == number)
+    return BenchmarkIndex(map(tuple, part.select("item_id", "text").orderBy("item_id", "text").collect()))
 
-def leaks(indexes: list[BenchmarkIndex], text: str | Column = "text") -> Column:
-    """The benchmark items that a text contains, as an array of (item_id, similarity, first_word).
+
+def leaks(index: BenchmarkIndex, text: str | Column = "text") -> Column:
+    """The indexed items that a text contains, as an array of (item_id, similarity, first_word).
 
     Null, empty and unrelated texts give an empty array. Letter case, punctuation
     and white space do not matter. Items without words are never found.
     """
 
-    def one(index: BenchmarkIndex) -> Column:
-        @F.pandas_udf("array<struct<item_id: long, similarity: double, first_word: int>>")
-        def found(texts: pd.Series) -> pd.Series:
-            rows = [index.leaks(t) for t in texts]
-            return pd.Series([[{"item_id": i, "similarity": s, "first_word": w} for i, s, w in row] for row in rows], dtype=object)
+    @F.pandas_udf("array<struct<item_id: long, similarity: double, first_word: int>>")
+    def found(texts: pd.Series) -> pd.Series:
+        rows = [index.leaks(t) for t in texts]
+        return pd.Series([[{"item_id": i, "similarity": s, "first_word": w} for i, s, w in row] for row in rows], dtype=object)
+
+    return found(text)
+
 
-        return found(text)
+def find_leaks(docs: DataFrame, benchmark: DataFrame, index_chars: int = INDEX_CHARS) -> DataFrame:
+    """Benchmark items found in ``docs`` (doc_id, text): (doc_id, item_id, similarity, first_word).
+
+    Each index takes one pass over the texts. Its findings are written before the next
+    one is built, so driver and tasks hold one index however large the benchmark is.
+    Repeated documents and items have repeated findings; null ids stay null.
+    """
+    count, parts = index_count(benchmark, index_chars), []
+    for number in range(count):
+        leak = F.explode(leaks(benchmark_index(benchmark, number, count))).alias("leak")
+        found = docs.select("doc_id", leak).select("doc_id", "leak.*")
+        parts.append(materialize(found, new_run_dir(docs.sparkSession, "leaks")) if number < count - 1 else found)
+    return reduce(DataFrame.unionByName, parts)
 
-    return F.concat(*[one(index) for index in indexes])
 
+def remove_leaks(docs: DataFrame, benchmark: DataFrame, index_chars: int = INDEX_CHARS) -> DataFrame:
+    """The documents that contain no benchmark item, with the columns they came with.
 
-def remove_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that contain no benchmark item, with the columns they came with."""
-    return docs.where(F.size(leaks(benchmark_indexes(benchmark))) == 0)
+    As in ``find_leaks``, each index takes one pass, over the documents that the last one left.
+    """
+    count = index_count(benchmark, index_chars)
+    for number in range(count):
+        docs = docs.where(F.size(leaks(benchmark_index(benchmark, number, count))) == 0)
+        if number < count - 1:
+            docs = materialize(docs, new_run_dir(docs.sparkSession, "leaks"))
+    return docs
 
 
 def document_leaks(spark: SparkSession, base: str) -> DataFrame:
     """Benchmark items found in the documents table: (doc_id, item_id, similarity, first_word)."""
-    indexes = benchmark_indexes(read_table(spark, base, "benchmark"))
-    found = read_table(spark, base, "documents").select("doc_id", F.explode(leaks(indexes)).alias("leak"))
-    return found.select("doc_id", "leak.*")
+    return find_leaks(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"))
