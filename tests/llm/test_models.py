@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tickforge.llm import html_text, language, quality
 from tickforge.llm.html_blocks import leaf_blocks
@@ -50,7 +51,7 @@ def test_chunks_cover_every_byte():
 def test_language_of_held_out_and_odd_documents(spark):
     rng = random.Random(4)
     rows = [(k, _prose(rng, lang), lang) for k in range(120) for lang in ("xx", "yy")] + [(None, None, "xx"), (1, "text", None)]
-    model = language.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    model = language.train(spark.createDataFrame(rows, "doc_id long, text string, lang string").withColumns({"size": F.lit("other"), "n": F.lit(0)}))
     fresh = [(_prose(rng, lang), lang) for _ in range(50) for lang in ("xx", "yy")] + [(None, "und"), ("", "und"), ("12 !? 3", "und")]
     found = spark.createDataFrame(fresh, "text string, lang string").select("lang", language.identify(model).alias("f")).collect()
     assert np.mean([r.f.lang == r.lang for r in found]) > 0.97 and all(0 <= r.f.score <= 1 for r in found)

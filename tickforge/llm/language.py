@@ -101,7 +101,7 @@ def train(labelled: DataFrame) -> LanguageModel:
     SAMPLE_PER_LANGUAGE documents of each language, drawn by a hash of their id,
     and are clustered in one task per language.
     """
-    usable = labelled.where("lang is not null and text is not null")
+    usable = labelled.select("doc_id", "text", "lang").where("lang is not null and text is not null")
     idf = inverse_document_frequency(usable)
     sizes = usable.groupBy("lang").agg(F.count(F.lit(1)).alias("size"))
     draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / float(1 << 30)

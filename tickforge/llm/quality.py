@@ -25,8 +25,7 @@ STEP = 448                  # from one chunk's start to the next
 WIDTH, STRIDE = 8, 2        # bytes a filter sees, and from one position to the next
 EMBED, FILTERS, HIDDEN = 8, 32, 16
 ROWS_AT_ONCE = 128          # chunks scored together
-SAMPLE_PER_CLASS = 1_500    # labelled documents of each class used to fit
-CHUNKS_PER_DOCUMENT = 4     # excerpts of each of them, spread over the whole text
+SAMPLE_PER_CLASS = 1_500    # labelled documents of each class used to fit, with their whole texts
 STEPS, BATCH, RATE = 600, 128, 0.01
 ACCEPT = 0.7                # documents scored below this are rejected
 
@@ -85,9 +84,10 @@ class QualityNetwork:
             "hidden": peaks.T @ back_hidden, "hidden_bias": back_hidden.sum(0), "out": hidden.T @ error, "out_bias": error.sum(0),
         }
 
-    def fit(self, chunks: np.ndarray, labels: np.ndarray, steps: int = STEPS, seed: int = 7) -> "QualityNetwork":
-        """Train with Adam on batches that hold as many chunks of either label, as far as both occur.
+    def fit(self, documents: list[np.ndarray], labels: np.ndarray, steps: int = STEPS, seed: int = 7) -> "QualityNetwork":
+        """Train with Adam on batches that hold as many documents of either label, as far as both occur.
 
+        Each time a document is drawn, so is a chunk from anywhere in it.
         A third of the good chunks are cut to a random length, from one byte on:
         being short is no fault, though a short text excites few filters.
         """
@@ -97,7 +97,7 @@ class QualityNetwork:
         classes = [rows for rows in (np.flatnonzero(labels == 0), np.flatnonzero(labels == 1)) if len(rows)]
         for step in range(1, steps + 1):
             rows = np.concatenate([rng.choice(rows, BATCH // len(classes)) for rows in classes])
-            batch = chunks[rows]
+            batch = np.stack([documents[row][rng.integers(len(documents[row]))] for row in rows])
             length = np.where((labels[rows] == 1) & (rng.random(len(rows)) < 1 / 3), CHUNK ** rng.random(len(rows)), CHUNK)
             batch[np.arange(CHUNK) >= np.ceil(length)[:, None]] = 0
             for k, g in self.gradients(batch, labels[rows]).items():
@@ -135,34 +135,30 @@ class QualityNetwork:
         return 1 / (1 + np.exp(-sums / np.array(count)))
 
 
-def labelled_excerpts(docs: DataFrame, labels: DataFrame, held_out: int = 2, folds: int = 4) -> pd.DataFrame:
-    """Excerpts of a bounded sample of labelled documents outside the held-out fold.
+def labelled_texts(docs: DataFrame, labels: DataFrame, held_out: int = 2, folds: int = 4) -> pd.DataFrame:
+    """(doc_id, quality, text) of a bounded sample of labelled documents outside the held-out fold.
 
-    At most SAMPLE_PER_CLASS documents per label, chosen by a hash of their id,
-    each with CHUNKS_PER_DOCUMENT excerpts spread evenly from its start to its end.
+    At most SAMPLE_PER_CLASS labels of each kind, chosen by a hash of their document's id. Of
+    documents with the same id and text one is used.
     """
     usable = labels.where(fold("doc_id", folds) != held_out).select("doc_id", F.col("quality").cast("int").alias("quality"))
     chosen = None
     for label in (0, 1):
         some = usable.where(F.col("quality") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_PER_CLASS)
         chosen = some if chosen is None else chosen.unionByName(some)
-    room = F.greatest(F.length("text") - CHUNK, F.lit(0))
-    excerpts = F.array_distinct(F.transform(
-        F.sequence(F.lit(0), F.lit(CHUNKS_PER_DOCUMENT - 1)),
-        lambda k: F.substring("text", (room * k / (CHUNKS_PER_DOCUMENT - 1)).cast("int") + 1, F.lit(CHUNK)),
-    ))
     # 2 * SAMPLE_PER_CLASS ids at most.
     joined = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id")
-    return joined.select("doc_id", "quality", F.explode(excerpts).alias("excerpt")).toPandas()
+    return joined.select("doc_id", "quality", "text").distinct().toPandas()
 
 
 def train(docs: DataFrame, labels: DataFrame) -> QualityNetwork:
     """Fit a network; with no usable labels it stays as initialised, scoring near 0.5."""
-    sample = labelled_excerpts(docs, labels).sort_values(["doc_id", "excerpt"])
+    sample = labelled_texts(docs, labels).sort_values(["doc_id", "quality", "text"])
     network = QualityNetwork()
     if len(sample):
-        chunks = np.stack([chunk_matrix(e)[0] for e in sample["excerpt"]])
-        network.fit(chunks, sample["quality"].to_numpy(np.float32))
+        # Every run of CHUNK bytes in each text, without copying it.
+        data = [np.frombuffer(text.encode().ljust(CHUNK, b"\0"), np.uint8) for text in sample["text"]]
+        network.fit([sliding_window_view(one, CHUNK) for one in data], sample["quality"].to_numpy(np.float32))
     return network
 
 
