@@ -161,3 +161,16 @@ def test_live_ingest_merges_its_small_files(spark, tmp_path):
     _run(streams.start_point_ingest(log, out, str(tmp_path / "ckpt"), streams.CATCH_UP_TRIGGER, merge_every=3))
     table = streams.live_table(spark, out, streams.POINT_LOG_SCHEMA, "timestamp")
     assert table.files()["2024-01-01"][0] < 6 and streams.read_points(spark, out).count() == 6
+
+
+def test_ticks_are_shown_in_full_on_their_way_to_the_table(spark, tmp_path, capfd):
+    part = pa.RecordBatch.from_pylist([{"symbol": "X" * 5000, "price": 1.5}, {"symbol": None, "price": None}])
+    assert list(streams.print_rows(iter([part]), 7)) == [part]
+    assert capfd.readouterr().out == f"7\t{'X' * 5000}\t1.5\n7\tNone\tNone\n"
+    logdir, out = tmp_path / "log", str(tmp_path / "out")
+    logdir.mkdir()
+    _write_log(logdir, "a.parquet", TICKS)
+    # What the display passes on is what the table gets, so the log is read once.
+    show = lambda batch, batch_id: streams.show_all(batch, batch_id).where("offset > 5")
+    _run(streams.start_tick_feed(stream_file_log(spark, str(logdir)), str(tmp_path / "ckpt"), out, streams.CATCH_UP_TRIGGER, show))
+    assert spark.read.parquet(out).count() == len(TICKS) - 5

@@ -13,7 +13,7 @@ from tickforge.plans.alerts import ALERTS_MATCH_SQL
 from tickforge.plans.ingest import DECODED_TICKS_CTE, VALID_TICKS_CTE
 from tickforge.sources.log import stream_file_log
 from tickforge.sources.sinks import is_folder, read_written
-from tickforge.sources.tables import RuleLoader, table_path
+from tickforge.sources.tables import LOG_SCHEMA, RuleLoader, read_table, table_path, tasks_needed
 from tickforge.streaming import streams
 from tickforge.streaming.counts import BatchCounter, read_counts
 from tickforge.workdir import new_run_dir
@@ -21,10 +21,10 @@ from tickforge.workdir import new_run_dir
 
 def _log(spark: SparkSession, base: str) -> DataFrame:
     """The stored log as a stream: a folder is streamed file by file, a single file as one arrival."""
-    path, cores = table_path(base, "tick_log"), spark.sparkContext.defaultParallelism
+    path, tasks = table_path(base, "tick_log"), tasks_needed(read_table(spark, base, "tick_log", LOG_SCHEMA))
     if is_folder(spark, path):
-        return stream_file_log(spark, path, spread_to=cores)
-    return stream_file_log(spark, base, glob="tick_log.parquet", spread_to=cores)
+        return stream_file_log(spark, path, spread_to=tasks)
+    return stream_file_log(spark, base, glob="tick_log.parquet", spread_to=tasks)
 
 
 def _run(query) -> None:

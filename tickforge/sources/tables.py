@@ -45,6 +45,20 @@ SMALL_SPLIT = 256 << 10
 LARGE_SPLIT = 64 << 20
 
 
+def tasks_needed(df: DataFrame, min_partitions: int | None = None) -> int | None:
+    """Over how many tasks to deal a scan before decoding, or None if its own splits suffice.
+
+    A log of many files, or of more than LARGE_SPLIT bytes per core, is left
+    alone: its shuffle would cost more than idle cores.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    if size > target * LARGE_SPLIT:
+        return None
+    tasks = min(target, -(-size // SMALL_SPLIT))
+    return tasks if len(df.inputFiles()) < tasks else None
+
+
 def spread(df: DataFrame, order: tuple[str, ...], min_partitions: int | None = None) -> DataFrame:
     """Split a small scan over all cores.
 
@@ -53,15 +67,10 @@ def spread(df: DataFrame, order: tuple[str, ...], min_partitions: int | None = N
     of splits Spark plans. Rows are range partitioned in log order, so each
     task still holds a contiguous stretch of time: bucketed aggregates
     pre-aggregate better on the map side and date-partitioned writes produce few
-    files per task. A log of many files, or of more than LARGE_SPLIT bytes per
-    core, is left alone: its shuffle would cost more than idle cores.
+    files per task.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    if size > target * LARGE_SPLIT:
-        return df
-    tasks = min(target, -(-size // SMALL_SPLIT))
-    return df.repartitionByRange(tasks, *order) if len(df.inputFiles()) < tasks else df
+    tasks = tasks_needed(df, min_partitions)
+    return df.repartitionByRange(tasks, *order) if tasks else df
 
 
 def tick_log(spark: SparkSession, base: str) -> DataFrame:

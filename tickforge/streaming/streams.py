@@ -16,8 +16,9 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -68,25 +69,34 @@ def start_log_tail(log_stream: DataFrame, out: str, checkpoint: str, trigger: di
     return _start(records.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint, trigger, "log_tail")
 
 
-def show_all(batch: DataFrame, batch_id: int) -> None:
-    """Print every row of a micro-batch in full."""
-    for row in batch.toLocalIterator():
-        print(batch_id, *row, sep="\t")
+def print_rows(parts: Iterator[pa.RecordBatch], batch_id: int) -> Iterator[pa.RecordBatch]:
+    """Print each row in full and pass it on. Tasks share an output, so every line is written in one piece."""
+    for part in parts:
+        for row in zip(*(column.to_pylist() for column in part.columns)):
+            print("\t".join(map(str, (batch_id, *row))) + "\n", end="", flush=True)
+        yield part
 
 
-def start_tick_feed(log_stream: DataFrame, checkpoint: str, out: str | None = None, trigger: dict | None = None, show: Callable[[DataFrame, int], None] = show_all) -> StreamingQuery:
+def show_all(batch: DataFrame, batch_id: int) -> DataFrame:
+    """The same rows, printed by the tasks that make them: all are shown, and none passes through the driver."""
+    return batch.mapInArrow(lambda parts: print_rows(parts, batch_id), batch.schema)
+
+
+def start_tick_feed(log_stream: DataFrame, checkpoint: str, out: str | None = None, trigger: dict | None = None, show: Callable[[DataFrame, int], DataFrame] = show_all) -> StreamingQuery:
     """Decoded ticks, unfiltered, shown row by row as they arrive; with ``out`` also appended to a table there.
 
-    The display fetches one partition at a time, so a large batch neither fills
-    the driver's memory nor gets cut.
+    ``show`` gets each batch and returns its rows, which it shows when they are read. They
+    are read once, on their way to the table. The default prints on the executors.
     """
     ticks = ingest.decode_ticks(log_stream).select("partition", "offset", "symbol", "price", "volume", "timestamp")
     table = None if out is None else live_table(log_stream.sparkSession, out, TICK_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if table is not None:
-            table.append(batch, query_id(table.spark, checkpoint), batch_id)
-        show(batch, batch_id)
+        shown = show(batch, batch_id)
+        if table is None:
+            shown.write.format("noop").mode("overwrite").save()
+        else:
+            table.append(shown, query_id(table.spark, checkpoint), batch_id)
 
     return _start(ticks.writeStream.foreachBatch(handle), _require(checkpoint), trigger, "tick_feed")
 
