@@ -174,3 +174,16 @@ def test_ticks_are_shown_in_full_on_their_way_to_the_table(spark, tmp_path, capf
     show = lambda batch, batch_id: streams.show_all(batch, batch_id).where("offset > 5")
     _run(streams.start_tick_feed(stream_file_log(spark, str(logdir)), str(tmp_path / "ckpt"), out, streams.CATCH_UP_TRIGGER, show))
     assert spark.read.parquet(out).count() == len(TICKS) - 5
+
+
+def test_latest_price_reads_its_state_in_separate_tasks(spark, tmp_path, monkeypatch):
+    logdir, plans, append = tmp_path / "log", [], streams.DatedTable.append
+    logdir.mkdir()
+
+    def noted(table, rows, *batch):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return append(table, rows, *batch)
+
+    monkeypatch.setattr(streams.DatedTable, "append", noted)
+    _catch_up(spark, streams.start_latest_price, logdir, "a.parquet", TICKS, str(tmp_path / "latest"), str(tmp_path / "ckpt"))
+    assert plans and not any("Repartition 1, false" in plan for plan in plans)

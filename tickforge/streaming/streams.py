@@ -353,7 +353,8 @@ def start_latest_price(log_stream: DataFrame, out: str, checkpoint: str, trigger
     table = live_table(log_stream.sparkSession, out, LATEST_SCHEMA)
 
     def write(prices: DataFrame, batch_id: int) -> None:
-        table.append(prices.coalesce(1), query_id(table.spark, checkpoint), batch_id)
+        # One file, yet a task for each part of the state: a coalesce would have one task hold them all.
+        table.append(prices.repartition(1), query_id(table.spark, checkpoint), batch_id)
         if batch_id % merge_every == merge_every - 1:
             table.merge(["symbol"], everything=True, reduce=newest_prices)
 
