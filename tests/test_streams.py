@@ -187,3 +187,25 @@ def test_latest_price_reads_its_state_in_separate_tasks(spark, tmp_path, monkeyp
     monkeypatch.setattr(streams.DatedTable, "append", noted)
     _catch_up(spark, streams.start_latest_price, logdir, "a.parquet", TICKS, str(tmp_path / "latest"), str(tmp_path / "ckpt"))
     assert plans and not any("Repartition 1, false" in plan for plan in plans)
+
+
+def test_jobs_that_share_a_log_count_as_they_do_alone(spark, tmp_path):
+    from tickforge.streaming.counts import BatchCounter, read_counts
+
+    logdir, ckpt, counts, cached = tmp_path / "log", str(tmp_path / "ckpt"), str(tmp_path / "counts"), []
+    logdir.mkdir()
+    rule = rules(spark, [(1, 1, "BTCUSDT", "PRICE", "UP", 110.0, True), (2, 1, "BTCUSDT", "PRICE", "UP", 120.0, True)])
+    counter = lambda job: BatchCounter(spark, counts, job)
+    jobs = [
+        streams.point_job(spark, str(tmp_path / "points"), ckpt, counter=counter("points")),
+        lambda batch, batch_id: cached.append(batch.storageLevel.useMemory),
+        streams.forecast_job(spark, str(tmp_path / "forecasts"), ckpt, counter=counter("forecasts")),
+        lambda batch, batch_id: cached.append(batch.storageLevel.useMemory),
+        streams.alert_job(spark, lambda: rule, streams.file_publisher(str(tmp_path / "messages")), ckpt, counter("alerts")),
+    ]
+    for name, ticks in (("a.parquet", TICKS[:4]), ("b.parquet", TICKS[4:])):
+        _write_log(logdir, name, ticks)
+        _run(streams.start_together(stream_file_log(spark, str(logdir)), jobs, ckpt, streams.CATCH_UP_TRIGGER))
+    assert {row.job: tuple(row)[2:] for row in read_counts(spark, counts).collect()} == {"points": (12, 10, 10), "forecasts": (12, 10, 10), "alerts": (12, 2, 3)}
+    assert cached == [True] * 4  # decoded once for all jobs
+    assert streams.read_points(spark, str(tmp_path / "points")).count() == 9

@@ -80,13 +80,14 @@ def stream_latest_price(spark: SparkSession, base: str) -> DataFrame:
 def live_counts(spark: SparkSession, base: str) -> DataFrame:
     """Run the point, forecast and alert jobs over the log and return what they counted per log date."""
     run = new_run_dir(spark, "counted")
-    counter = lambda job: BatchCounter(spark, f"{run}/counts", job)
-    places = lambda job: (f"{run}/{job}", f"{run}/checkpoint-{job}", streams.CATCH_UP_TRIGGER)
-    _run(streams.start_point_ingest(_log(spark, base), *places("points"), counter=counter("points")))
-    _run(streams.start_forecasts(_log(spark, base), *places("forecasts"), counter=counter("forecasts")))
-    messages, checkpoint, trigger = places("alerts")
+    checkpoint, counter = f"{run}/checkpoint", lambda job: BatchCounter(spark, f"{run}/counts", job)
     rules = RuleLoader(spark, table_path(base, "alert_rules"))
-    _run(streams.start_alerts(_log(spark, base), rules, streams.file_publisher(messages), checkpoint, trigger, counter("alerts")))
+    jobs = [
+        streams.point_job(spark, f"{run}/points", checkpoint, counter=counter("points")),
+        streams.forecast_job(spark, f"{run}/forecasts", checkpoint, counter=counter("forecasts")),
+        streams.alert_job(spark, rules, streams.file_publisher(f"{run}/alerts"), checkpoint, counter("alerts")),
+    ]
+    _run(streams.start_together(_log(spark, base), jobs, checkpoint, streams.CATCH_UP_TRIGGER))
     return read_counts(spark, f"{run}/counts")
 
 

@@ -32,7 +32,8 @@ class BatchCounter:
         rows = counted.orderBy("log_date").collect()
         for row in rows:
             print(f"{self.job}, batch {batch_id}, {row.log_date}: {row.records_read} records read, {row.records_used} used, {row['items']} items")
-        self.table.append(self.table.spark.createDataFrame(rows, COUNT_SCHEMA).coalesce(1), writer, batch_id)
+        # Jobs that run as one query share its id.
+        self.table.append(self.table.spark.createDataFrame(rows, COUNT_SCHEMA).coalesce(1), f"{writer} {self.job}", batch_id)
 
 
 def read_counts(spark: SparkSession, location: str) -> DataFrame:

@@ -131,11 +131,14 @@ def _append_batches(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         writer = query_id(table.spark, checkpoint)
-        if counter is not None:
+        # A batch that several jobs share is kept by whoever deals it out.
+        own = counter is not None and not batch.is_cached
+        if own:
             batch = batch.persist()
         table.append(rows(batch).select(table.columns), writer, batch_id)
         if counter is not None:
             counter(batch, rows(batch), writer, batch_id)
+        if own:
             batch.unpersist()
         if batch_id % merge_every == merge_every - 1:
             table.merge(order)
@@ -148,11 +151,36 @@ def query_id(spark: SparkSession, checkpoint: str) -> str:
     return json.loads(read_text(spark, f"{checkpoint}/metadata"))["id"]
 
 
+Job = Callable[[DataFrame, int], None]
+
+
+def start_together(log_stream: DataFrame, jobs: list[Job], checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Run several jobs over the decoded log as one query, which reads and decodes each batch once for all.
+
+    ``jobs`` are made by ``point_job``, ``forecast_job`` and ``alert_job`` with the same
+    checkpoint. If one fails, the batch is given to all of them again.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            for job in jobs:
+                job(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    return _start(ingest.decode_ticks(log_stream).writeStream.foreachBatch(handle), _require(checkpoint), trigger, "jobs")
+
+
+def point_job(spark: SparkSession, out: str, checkpoint: str, merge_every: int = MERGE_BATCHES, counter: BatchCounter | None = None) -> Job:
+    """Adds the valid, timed ticks of each decoded batch to the point log."""
+    return _append_batches(live_table(spark, out, POINT_LOG_SCHEMA, "timestamp"), _require(checkpoint), ["symbol", "timestamp"], _timed, merge_every, counter)
+
+
 def start_point_ingest(log_stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None, merge_every: int = MERGE_BATCHES, counter: BatchCounter | None = None) -> StreamingQuery:
     """Valid, timed ticks appended to the point log; malformed records are dropped, not fatal."""
-    table = live_table(log_stream.sparkSession, out, POINT_LOG_SCHEMA, "timestamp")
-    handle = _append_batches(table, _require(checkpoint), ["symbol", "timestamp"], _timed, merge_every, counter)
-    return _start(ingest.decode_ticks(log_stream).writeStream.foreachBatch(handle), checkpoint, trigger, "point_ingest")
+    job = point_job(log_stream.sparkSession, out, checkpoint, merge_every, counter)
+    return _start(ingest.decode_ticks(log_stream).writeStream.foreachBatch(job), checkpoint, trigger, "point_ingest")
 
 
 def _stored(spark: SparkSession, location: str, schema: str, time: str, start_ms: int | None = None, end_ms: int | None = None) -> DataFrame:
@@ -241,12 +269,16 @@ def read_minutes(spark: SparkSession, location: str, start_ms: int | None = None
 FORECAST_LOG_COLUMNS = ["partition", "offset", "symbol", "timestamp", "price", "predicted_price", "trend", "confidence_score"]
 
 
+def forecast_job(spark: SparkSession, out: str, checkpoint: str, forecast_col=None, merge_every: int = MERGE_BATCHES, counter: BatchCounter | None = None) -> Job:
+    """Adds the scored ticks of each decoded batch to the forecast log."""
+    score = lambda decoded: forecast.score(_timed(decoded), forecast_col)
+    return _append_batches(live_table(spark, out, FORECAST_LOG_SCHEMA, "timestamp"), _require(checkpoint), ["symbol", "timestamp"], score, merge_every, counter)
+
+
 def start_forecasts(log_stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None, forecast_col=None, merge_every: int = MERGE_BATCHES, counter: BatchCounter | None = None) -> StreamingQuery:
     """Valid, timed ticks scored by the volume forecast (or another) into the forecast log."""
-    table = live_table(log_stream.sparkSession, out, FORECAST_LOG_SCHEMA, "timestamp")
-    score = lambda decoded: forecast.score(_timed(decoded), forecast_col)
-    handle = _append_batches(table, _require(checkpoint), ["symbol", "timestamp"], score, merge_every, counter)
-    return _start(ingest.decode_ticks(log_stream).writeStream.foreachBatch(handle), checkpoint, trigger, "forecasts")
+    job = forecast_job(log_stream.sparkSession, out, checkpoint, forecast_col, merge_every, counter)
+    return _start(ingest.decode_ticks(log_stream).writeStream.foreachBatch(job), checkpoint, trigger, "forecasts")
 
 
 def write_forecasts(scored: DataFrame, out: str) -> None:
@@ -313,13 +345,17 @@ def alert_batch_handler(
     return handle
 
 
+def alert_job(spark: SparkSession, load_rules: Callable[[], DataFrame], publish: Publisher, checkpoint: str, counter: BatchCounter | None = None) -> Job:
+    """Matches each decoded batch against the current rules and publishes the messages."""
+    count = None if counter is None else lambda batch, matches, batch_id: counter(batch, matches, query_id(spark, checkpoint), batch_id)
+    return alert_batch_handler(load_rules, publish, count=count)
+
+
 def start_alerts(
     log_stream: DataFrame, load_rules: Callable[[], DataFrame], publish: Publisher, checkpoint: str, trigger: dict | None = None, counter: BatchCounter | None = None,
 ) -> StreamingQuery:
-    spark = log_stream.sparkSession
-    count = None if counter is None else lambda batch, matches, batch_id: counter(batch, matches, query_id(spark, checkpoint), batch_id)
-    writer = ingest.decode_ticks(log_stream).writeStream.foreachBatch(alert_batch_handler(load_rules, publish, count=count))
-    return _start(writer, checkpoint, trigger, "alerts")
+    job = alert_job(log_stream.sparkSession, load_rules, publish, checkpoint, counter)
+    return _start(ingest.decode_ticks(log_stream).writeStream.foreachBatch(job), checkpoint, trigger, "alerts")
 
 
 def read_alert_messages(spark: SparkSession, directory: str) -> DataFrame:
