@@ -22,6 +22,26 @@ from tickforge.functions.columns import MS_PER_MINUTE, floor_ms, ms_to_ts, posit
 from tickforge.operators.forecast import last_value
 
 
+# About how many bytes of rows, as stored, one task aggregates by point, in at most POINT_TASKS tasks.
+POINT_BYTES = 16 << 20
+POINT_TASKS = 10_000
+# Spark gives rows that lie in no table a size near the largest long.
+UNKNOWN_SIZE = 1 << 60
+
+
+def deal_points(keyed: DataFrame, *keys: str) -> DataFrame:
+    """Deal the rows of a large table by their point over as many tasks as its size needs.
+
+    Nearly every row is a point of its own, so aggregating them before the shuffle saves
+    nothing, and takes memory in proportion to a task's rows. Small tables, and rows of
+    unknown size, stay as they are.
+    """
+    size = int(keyed._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    tasks = min(size // POINT_BYTES, POINT_TASKS)
+    large = size < UNKNOWN_SIZE and tasks > keyed.sparkSession.sparkContext.defaultParallelism
+    return keyed.repartition(tasks, *keys) if large else keyed
+
+
 def dedup_points(ticks: DataFrame) -> DataFrame:
     """One point per (symbol, millisecond); the greatest (partition, offset) wins.
 
@@ -31,7 +51,7 @@ def dedup_points(ticks: DataFrame) -> DataFrame:
     keyed = ticks.where(F.col("timestamp").isNotNull()).select(
         "symbol", F.col("timestamp").alias("event_ms"), "price", "volume", position_key().alias("_pos")
     )
-    return keyed.groupBy("symbol", "event_ms").agg(
+    return deal_points(keyed, "symbol", "event_ms").groupBy("symbol", "event_ms").agg(
         F.max_by("price", "_pos").alias("price"), F.max_by("volume", "_pos").alias("volume")
     ).select("symbol", "event_ms", ms_to_ts("event_ms").alias("event_time"), "price", "volume")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickforge import defaults
 from tickforge.functions.columns import to_epoch_ms
 from tickforge.operators import forecast
-from tickforge.operators.series import dedup_points, minute_rows, price_history
+from tickforge.operators.series import deal_points, dedup_points, minute_rows, price_history
 from tickforge.plans.ingest import VALID_TICKS_CTE, decoded, valid
 from tickforge.streaming import streams
 from tickforge.workdir import new_run_dir
@@ -49,7 +49,7 @@ def forecast_points_of(scored: DataFrame) -> DataFrame:
         "symbol", "trend", F.col("timestamp").alias("_ms"), "price", "predicted_price", "confidence_score",
         position_key().alias("_pos"),
     )
-    agg = keyed.groupBy("symbol", "trend", "_ms").agg(
+    agg = deal_points(keyed, "symbol", "trend", "_ms").groupBy("symbol", "trend", "_ms").agg(
         F.max_by("price", "_pos").alias("current_price"),
         F.max_by("predicted_price", "_pos").alias("predicted_price"),
         F.max_by("confidence_score", "_pos").alias("confidence"),
