@@ -28,9 +28,9 @@ def find_repeats(records: DataFrame) -> DataFrame:
     """Give good records the reason 'repeat' if an earlier one has the same value.
 
     Earlier is the order (log time, partition, offset). Values are compared by
-    SHA-256. Only values that occur more than once take part in the join.
+    SHA-256, in bytes, as every record's digest is shuffled. Only values that occur more than once take part in the join.
     """
-    place, digest = F.struct("log_ts", "partition", "offset"), F.when(F.col("reason").isNull(), F.sha2("value", 256))
+    place, digest = F.struct("log_ts", "partition", "offset"), F.when(F.col("reason").isNull(), F.unhex(F.sha2("value", 256)))
     seen = records.where("reason is null").groupBy(digest.alias("_digest")).agg(F.min(place).alias("_first"), F.count(F.lit(1)).alias("_n"))
     marked = records.withColumn("_value_digest", digest).join(seen.where("_n > 1"), F.col("_value_digest") == F.col("_digest"), "left")
     repeat = F.when(F.col("_first").isNotNull() & (place != F.col("_first")), "repeat")

@@ -31,7 +31,7 @@ def audit_log(spark: SparkSession, log: DataFrame, location: str) -> tuple[DataF
     read = materialize(feed.find_defects(ingest.decode_ticks(log, "value")), f"{location}/decoded")
     bad = F.col("reason").isNotNull()
     marked = feed.find_repeats(read).withColumn("value", F.when(bad, F.col("value"))).withColumn("state", F.when(bad, "quarantine").otherwise("clean"))
-    marked.write.partitionBy("state").parquet(f"{location}/checked")
+    marked.write.option("compression", "zstd").partitionBy("state").parquet(f"{location}/checked")
     checked = read_written(spark, f"{location}/checked", CHECKED_SCHEMA)
     clean = checked.where("state = 'clean'").drop("value", "reason", "state")
     quarantined = checked.where("state = 'quarantine'").drop("state")

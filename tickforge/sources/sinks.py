@@ -44,7 +44,7 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     ``path`` must be on shared storage (a run folder under spark.checkpoint.dir),
     so the result outlives any executor.
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").option("compression", "zstd").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
